@@ -9,9 +9,8 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType
 from ordersieve.functions.money import money_sum
 from ordersieve.functions.times import utc_date
 from ordersieve.schema import ORDER, ORDER_COLUMNS, pick, struct_of
-from ordersieve.sources.files import Scratch
 from ordersieve.sources.tables import PartitionedTable
-from ordersieve.sources.workspace import materialize, shared_folder
+from ordersieve.sources.workspace import stored
 
 # Where a clean row came from.
 ARCHIVE = "archive"
@@ -67,14 +66,11 @@ class DailySales:
     A narrow ledger of the counted events keeps a re-sent event from being counted twice.
     """
 
+    COLUMNS = ("event_id", "product_category", "total_amount", "event_time")
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
         self.totals = PartitionedTable(spark, f"{path}/daily_sales", _DAILY_SALES, "event_date")
-        self.ledger = CleanTable(
-            spark,
-            f"{path}/counted_events",
-            ("event_id", "product_category", "total_amount", "event_time"),
-        )
+        self.ledger = CleanTable(spark, f"{path}/counted_events", self.COLUMNS)
 
     def rebuild(self, clean: DataFrame) -> None:
         """Compute the dates that the archive's clean orders cover from scratch."""
@@ -87,8 +83,7 @@ class DailySales:
         The ledger is extended last. A run that fails earlier thus finds the same events unseen
         the next time, and writes the same totals again.
         """
-        with Scratch(shared_folder(self.spark), "unseen") as scratch:
-            unseen = materialize(self.ledger.unseen(self.ledger.as_rows(clean, TOPIC)), scratch.path)
+        with stored(self.ledger.unseen(self.ledger.as_rows(clean, TOPIC))) as unseen:
             # One value per folder that is about to be rewritten; as constants they prune the scan.
             dates = [row.event_date for row in unseen.select("event_date").distinct().collect()]
             if dates:

@@ -26,6 +26,14 @@ def quarantine_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, QUARANTINED_ORDER)
 
 
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """A quarantine's rows, whether it is a versioned table or a folder of plain Parquet files."""
+    table = quarantine_table(spark, path)
+    if table.live_folders():
+        return table.read()
+    return spark.read.schema(QUARANTINED_ORDER).parquet(path).select(*QUARANTINED_ORDER.names)
+
+
 def route_orders(
     orders: DataFrame, valid_path: str, quarantine_path: str, rules: Sequence[Rule] = ORDER_RULES
 ) -> Routes:

@@ -19,6 +19,16 @@ from ordersieve.sources.workspace import materialize
 
 SCORING_PERIOD = timedelta(hours=72)
 
+_ORDER_COLUMNS = (
+    "arrived_at",
+    "event_type",
+    "customer_id",
+    "product_category",
+    "total_amount",
+    "payment_method",
+    "payment_status",
+    "event_time",
+)
 _TEXT_FEATURES = ("payment_method", "product_category", "event_type", "time_of_day")
 _NUMBER_FEATURES = ("log_amount", "amount_unknown", "customer_risk")
 
@@ -39,7 +49,8 @@ def score_recent_payments(
     are reported for evaluation, but never reach the model or its features.
     """
     latest = orders.agg(F.unix_micros(F.max("arrived_at"))).first()[0] or 0
-    payments = materialize(_payments(clean_orders(orders, rules), latest - micros(period)))
+    clean = clean_orders(orders, _ORDER_COLUMNS, rules)
+    payments = materialize(_payments(clean, latest - micros(period)))
     past = F.col("past")
     count, failures = payments.where(past).agg(F.count("*"), F.count_if("failed")).first()
     overall_rate = (failures + 0.5) / (count + 1)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.rules import ORDER_RULES, Rule
 from ordersieve.operators.validation import valid_orders
+from ordersieve.schema import ORDER_COLUMNS
 
 
 def first_per_key(
@@ -15,19 +16,22 @@ def first_per_key(
     """Each key's row with the lowest `order`. Rows that tie on it must be copies.
 
     This is an aggregate, not a ranking window: every task drops its own copies before the
-    shuffle, so a key that is re-sent endlessly costs one row per task. Each column is
-    aggregated on its own, which lets the optimizer prune those that nobody asks for.
+    shuffle, so a key that is re-sent endlessly costs one row per task.
     """
-    others = [column for column in rows.columns if column not in keys]
-    # Spark sorts to aggregate text, and ids that share a long prefix compare slowly.
-    sorts_fast = F.xxhash64(*keys)
-    firsts = rows.groupBy(sorts_fast, *keys).agg(*[F.min_by(c, order).alias(c) for c in others])
-    return firsts.select(*rows.columns)
+    others = F.struct(*[column for column in rows.columns if column not in keys])
+    return rows.groupBy(*keys).agg(F.min_by(others, order).alias("first")).select(*keys, "first.*")
 
 
-def clean_orders(orders: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:
-    """Each event's first valid row. Validation comes first, so a bad copy hides no good one."""
-    return first_per_key(valid_orders(orders, rules))
+def clean_orders(
+    orders: DataFrame, columns: Sequence[str] = ORDER_COLUMNS, rules: Sequence[Rule] = ORDER_RULES
+) -> DataFrame:
+    """`event_id`, `msg_offset` and `columns` of each event's first valid row.
+
+    Validation comes first, so a bad copy never hides a good one. All that is asked for gets
+    shuffled, so name only the columns that are needed.
+    """
+    kept = dict.fromkeys(("event_id", "msg_offset", *columns))
+    return first_per_key(valid_orders(orders, rules).select(*kept))
 
 
 def distinct_messages(archive: DataFrame, *columns: str) -> DataFrame:

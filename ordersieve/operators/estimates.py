@@ -66,7 +66,8 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float = 0.01) -> Data
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # Spark cannot combine zero sketches. With a constant key, no input means no group.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

@@ -76,6 +76,11 @@ FAILED_PAYMENTS = FailureReport("failed_payments", "payment_method", "count")
 SALES_REPORTS = (CATEGORY_SALES, CITY_SALES, FAILED_PAYMENTS)
 
 
+def report_columns(reports: Sequence[Report] = SALES_REPORTS) -> list[str]:
+    """The order columns that `reports` read."""
+    return list(dict.fromkeys(column for report in reports for column in report.columns))
+
+
 def revenue_by(orders: DataFrame, key: str, alias: str = "total_sales") -> DataFrame:
     """Revenue per value of `key`; null is a group."""
     return orders.groupBy(key).agg(money_sum("total_amount").alias(alias))
@@ -235,7 +240,7 @@ def revenue_breakdown(orders: DataFrame, rules: Sequence[Rule] = ORDER_RULES) ->
         )
     )
     clean = (
-        clean_orders(orders, rules)
+        clean_orders(orders, ("product_category", "total_amount", "payment_status"), rules)
         .withColumn("amount", exact("total_amount"))
         .select(
             "product_category",

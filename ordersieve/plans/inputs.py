@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.operators.dedup import clean_orders
 from ordersieve.operators.wire import parse_orders, with_event_time
-from ordersieve.sources.dataset import read_table, table_path, use_all_cores
+from ordersieve.schema import ORDER_COLUMNS
+from ordersieve.sources.dataset import leaves_cores_idle, read_table, table_path, use_all_cores
 from ordersieve.sources.topics import FileTopic
 
 # Bounds a micro-batch, and with it the work that is repeated after a failure.
@@ -16,9 +17,9 @@ def archived_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_event_time(read_table(spark, data_dir, "order_events"))
 
 
-def clean_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archived event's first valid row."""
-    return clean_orders(archived_orders(spark, data_dir))
+def clean_archive(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Each archived event's first valid row: its id and `columns`, or all of the order's."""
+    return clean_orders(archived_orders(spark, data_dir), columns or ORDER_COLUMNS)
 
 
 def recorded_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,9 @@ def recorded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_in_any_order(spark: SparkSession, path: str) -> FileTopic:
     """A topic read in micro-batches of bounded size, for jobs that do not care where they end."""
-    return FileTopic(path, _MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores if leaves_cores_idle(FileTopic(path).read(spark)) else None
+    return FileTopic(path, cores * _MICRO_BATCH_BYTES_PER_CORE, tasks)
 
 
 def recorded_topic(spark: SparkSession, data_dir: str) -> FileTopic:

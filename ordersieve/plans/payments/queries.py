@@ -16,7 +16,8 @@ from ordersieve.streaming.payments import FailureBursts, OrderStatus, PendingSet
 
 def payment_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly failure rate and failed amount of each payment method, over clean orders."""
-    return hourly_failure_rate(clean_archive(spark, data_dir))
+    columns = "event_time", "payment_method", "payment_status", "total_amount"
+    return hourly_failure_rate(clean_archive(spark, data_dir, *columns))
 
 
 def orders_lost_to_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

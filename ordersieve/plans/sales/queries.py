@@ -13,6 +13,7 @@ from ordersieve.plans.inputs import (
     recorded_orders,
     recorded_topic,
 )
+from ordersieve.sources.replay import EVERY_DELIVERY
 from ordersieve.sources.workspace import new_workspace
 from ordersieve.streaming.analytics import ORDERS_PER_MINUTE, OrderAnalytics
 from ordersieve.streaming.clean_sales import CleanSales, SlidingSales
@@ -21,22 +22,26 @@ from ordersieve.streaming.raw_sales import RawCategorySales, RawSalesHistory, Ra
 
 def backfill_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category, city and failed-payment reports over the archive's clean orders."""
-    return sales.report_figures(sales.report_totals(clean_archive(spark, data_dir)))
+    clean = clean_archive(spark, data_dir, *sales.report_columns())
+    return sales.report_figures(sales.report_totals(clean))
 
 
 def top_cities_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten best cities by clean revenue."""
-    return sales.top_cities_per_day(clean_archive(spark, data_dir))
+    clean = clean_archive(spark, data_dir, "event_time", "shipping_city", "total_amount")
+    return sales.top_cities_per_day(clean)
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean revenue by date, category and city with all subtotals, as one table for dashboards."""
-    return sales.revenue_cube(clean_archive(spark, data_dir))
+    dimensions = "event_time", "product_category", "shipping_city"
+    measures = "quantity", "total_amount", "payment_status"
+    return sales.revenue_cube(clean_archive(spark, data_dir, *dimensions, *measures))
 
 
 def orders_per_minute_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders per minute against the quarter hour before, to show rushes and slumps."""
-    return sales.minute_trend(clean_archive(spark, data_dir))
+    return sales.minute_trend(clean_archive(spark, data_dir, "event_time"))
 
 
 def revenue_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +62,8 @@ def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def restate_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's daily category sales, then add the topic's new and late orders."""
     daily = DailySales(spark, new_workspace(spark, "daily-sales"))
-    daily.rebuild(clean_archive(spark, data_dir))
-    daily.restate(clean_orders(recorded_orders(spark, data_dir)))
+    daily.rebuild(clean_archive(spark, data_dir, *DailySales.COLUMNS))
+    daily.restate(clean_orders(recorded_orders(spark, data_dir), DailySales.COLUMNS))
     return daily.totals.read()
 
 
@@ -77,7 +82,7 @@ def stream_raw_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the running raw category revenue showed after each delivery."""
     job = RawSalesHistory(spark, new_workspace(spark, "sales-history"))
-    return job.replay(recorded_messages(spark, data_dir), max_steps=None).result()
+    return job.replay(recorded_messages(spark, data_dir), EVERY_DELIVERY).result()
 
 
 def stream_clean_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:

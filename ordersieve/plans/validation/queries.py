@@ -58,7 +58,8 @@ def field_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean orders whose amount is not finite or not quantity times price; no rule stops them."""
-    return amount_problems(clean_archive(spark, data_dir))
+    columns = "order_id", "quantity", "unit_price", "total_amount"
+    return amount_problems(clean_archive(spark, data_dir, *columns))
 
 
 def stream_quarantine_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The input tables: Parquet files or folders named `<table>.parquet` in one data folder."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, TimestampType
 
@@ -46,16 +48,17 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def use_all_cores(table: DataFrame, unique_column: str) -> DataFrame:
-    """Spread a table of a few small files over all cores, ahead of costly work on each row.
-
-    A table that is large enough to keep the cores busy is returned as it is, with no shuffle.
-    """
+def leaves_cores_idle(table: DataFrame) -> bool:
+    """Whether the table consists of a few small files, too few for a task on every core."""
     spark = table.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = table.inputFiles()
-    if len(files) >= cores:
-        return table
-    if sum(Location(spark, file).size() for file in files) >= cores * _ROW_GROUP_BYTES:
-        return table
-    return table.repartition(cores, unique_column)
+    sizes = (Location(spark, unquote(file)).size() for file in files)
+    return 0 < len(files) < cores and sum(sizes) < cores * _ROW_GROUP_BYTES
+
+
+def use_all_cores(table: DataFrame, unique_column: str) -> DataFrame:
+    """Spread a small table over all cores ahead of costly work; a large one is not shuffled."""
+    if leaves_cores_idle(table):
+        return table.repartition(table.sparkSession.sparkContext.defaultParallelism, unique_column)
+    return table

@@ -1,5 +1,6 @@
 """Replaying a recorded topic in the order of its deliveries."""
 
+import sys
 from collections import deque
 from typing import Self
 
@@ -8,11 +9,17 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.numbers import floor_div
 from ordersieve.schema import MESSAGE
+from ordersieve.sources.dataset import use_all_cores
 from ordersieve.sources.files import Scratch
 from ordersieve.sources.topics import FileTopic
 from ordersieve.sources.workspace import shared_folder
 
-DEFAULT_MAX_STEPS = 32
+EVERY_DELIVERY = sys.maxsize
+
+# Each micro-batch has a fixed cost, so a step should keep every core busy for a while. Even a
+# short recording gets a beginning, a middle and an end, so that a job can be stopped in between.
+_MESSAGES_PER_CORE_AND_STEP = 1_000_000
+_MIN_STEPS = 3
 
 
 class Replay:
@@ -20,14 +27,15 @@ class Replay:
 
     The files of a recording are in no particular order, but deduplication and lateness depend
     on the order of arrival. The messages are therefore sorted into one folder per step, in a
-    single pass without a shuffle. A step holds whole, consecutive deliveries in as many files
-    as it takes, and releasing it is one rename.
+    single pass. A step holds whole, consecutive deliveries in as many files as it takes, and
+    releasing it is one rename.
 
-    The first delivery is always a step of its own. With `max_steps=None`, every delivery is.
+    The first delivery is always a step of its own. The number of steps follows from the size
+    of the recording unless `max_steps` is given; `EVERY_DELIVERY` makes one step of each.
     Use it in a `with` block, which removes the sorted copy at the end.
     """
 
-    def __init__(self, messages: DataFrame, max_steps: int | None = DEFAULT_MAX_STEPS) -> None:
+    def __init__(self, messages: DataFrame, max_steps: int | None = None) -> None:
         if max_steps is not None and max_steps < 2:
             raise ValueError("a replay needs at least two steps")
         self._scratch = Scratch(shared_folder(messages.sparkSession), "replay")
@@ -36,7 +44,8 @@ class Replay:
         self._released.make_folder()
         self.topic = FileTopic(self._released.path)
 
-        in_steps = messages.select(*MESSAGE.names, _step(messages, max_steps).alias("step"))
+        step = _step(messages, max_steps).alias("step")
+        in_steps = use_all_cores(messages, "msg_offset").select(*MESSAGE.names, step)
         in_steps.write.partitionBy("step").parquet(self._waiting.path)
         folders = [name for name in self._waiting.names() if name.startswith("step=")]
         self._folders = deque(sorted(folders, key=lambda name: int(name.removeprefix("step="))))
@@ -60,10 +69,10 @@ class Replay:
 
 
 def _step(messages: DataFrame, max_steps: int | None) -> Column:
-    if max_steps is None:
-        return F.col("batch_id")
-    first, last = messages.agg(F.min("batch_id"), F.max("batch_id")).first()
+    count, first, last = messages.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
     if first == last:
         return F.col("batch_id")
-    ids_per_step = -((first - last) // (max_steps - 1))
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    steps = max_steps or max(_MIN_STEPS, count // (cores * _MESSAGES_PER_CORE_AND_STEP))
+    ids_per_step = (last - first - 1) // (steps - 1) + 1
     return floor_div(F.col("batch_id") - first - 1, ids_per_step) + 1

@@ -105,11 +105,12 @@ class FileTopic:
     """A topic kept as Parquet files; each publication appears at once, as a new subfolder.
 
     `max_bytes_per_trigger` limits the size of a micro-batch, at the price of cutting through
-    deliveries.
+    deliveries. `tasks` spreads each micro-batch over that many tasks, for topics with few files.
     """
 
     path: str
     max_bytes_per_trigger: int | None = None
+    tasks: int | None = None
 
     @property
     def whole_deliveries(self) -> bool:
@@ -124,6 +125,8 @@ class FileTopic:
         Location(spark, self.path).make_folder()
         reader = _folder_reader(spark, self.max_bytes_per_trigger)
         messages = reader.schema(MESSAGE).parquet(self.path)
+        if self.tasks:
+            messages = messages.repartition(self.tasks, "msg_offset")
         skip_through = self._starting_point(spark, start, checkpoint_dir)
         if skip_through is None:
             return messages

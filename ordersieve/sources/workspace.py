@@ -1,6 +1,8 @@
 """Working folders on storage that every executor can reach and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +42,10 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     path = path or new_workspace(spark, "intermediate")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def stored(rows: DataFrame, parent: Location | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, in `parent` if given, but the copy is removed after the block."""
+    with Scratch(parent or shared_folder(rows.sparkSession), "intermediate") as scratch:
+        yield materialize(rows, scratch.path)

@@ -19,6 +19,7 @@ from ordersieve.operators.sales import (
     SALES_REPORTS,
     Report,
     per_window,
+    report_columns,
     report_figures,
     report_totals,
     single_report,
@@ -27,9 +28,10 @@ from ordersieve.operators.validation import valid_orders
 from ordersieve.operators.wire import parse_orders
 from ordersieve.schema import WINDOW, struct_of
 from ordersieve.sources.tables import KeyedTable, VersionedTable
+from ordersieve.sources.workspace import stored
 from ordersieve.streaming.dedup import first_arrivals
 from ordersieve.streaming.job import StreamJob
-from ordersieve.streaming.sinks import cached, for_each_batch, time_range
+from ordersieve.streaming.sinks import for_each_batch, time_range
 
 _REPORT_TOTALS = struct_of(output_name=StringType(), group_key=StringType(), total=EXACT_AMOUNT)
 _WINDOW_KEY = struct_of(WINDOW, product_category=StringType())
@@ -41,7 +43,7 @@ class RunningReports:
 
     def __init__(self, job: StreamJob, reports: Sequence[Report]) -> None:
         self.reports = reports
-        self.columns = list(dict.fromkeys(c for report in reports for c in report.columns))
+        self.columns = report_columns(reports)
         self._job = job
         self._table = VersionedTable(job.spark, job.output("reports"), _REPORT_TOTALS)
 
@@ -118,21 +120,21 @@ class SlidingSales(CleanOrderJob):
         return "event_time", "product_category", "total_amount"
 
     def accept(self, new_orders: DataFrame, number: int) -> None:
-        added = per_window(
+        additions = per_window(
             new_orders.withColumn("amount", exact("total_amount")),
             ["product_category"],
             [F.count("*").alias("orders_count"), exact_sum("amount").alias("total")],
             self.window,
             self.slide,
         )
-        with cached(added):
+        with stored(additions, self.checkpoints) as added:
             in_range = F.col("window_start").between(*time_range(added, "window_start"))
-            stored = self.table.read(
+            before = self.table.read(
                 before=number,
                 narrow=lambda rows: rows.where(in_range).join(added, self.table.keys, "left_semi"),
             )
             revised = (
-                stored.unionByName(added)
+                before.unionByName(added)
                 .groupBy(*self.table.keys)
                 .agg(F.sum("orders_count").alias("orders_count"), exact_sum("total").alias("total"))
             )

@@ -2,14 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
-from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.rules import LATENESS_ALLOWANCE
-from ordersieve.functions.times import interval_text
 from ordersieve.schema import ARRIVAL_ORDER
 
 _MICRO_BATCH = "_micro_batch"
@@ -53,21 +49,3 @@ def contest_winners(orders: DataFrame, contests: Mapping[str, Contest]) -> DataF
         .select(*contests)
         .dropna("all")
     )
-
-
-def drop_copies(
-    orders: DataFrame,
-    keys: Sequence[str] = ("event_id",),
-    allowance: timedelta = LATENESS_ALLOWANCE,
-    memory: Literal["forever", "expiring"] = "forever",
-) -> DataFrame:
-    """Drop late rows and copies with Spark's own watermark, for queries composed by hand.
-
-    The result is an append stream that can feed further aggregates, such as windows that close.
-    It suits senders whose copies are identical and none too many: of the copies within one
-    micro-batch Spark keeps any one, after moving all of them to the same task.
-    """
-    watermarked = orders.withWatermark("event_time", interval_text(allowance))
-    if memory == "expiring":
-        return watermarked.dropDuplicatesWithinWatermark(list(keys))
-    return watermarked.dropDuplicates(list(keys))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from ordersieve.functions.times import interval_text
 from ordersieve.session import defaults, streaming_defaults
 from ordersieve.sources.files import Location
-from ordersieve.sources.replay import DEFAULT_MAX_STEPS, Replay
+from ordersieve.sources.replay import Replay
 from ordersieve.sources.topics import MessageSource, Start
 from ordersieve.streaming.sinks import Console
 
@@ -122,7 +122,7 @@ class StreamJob(ABC):
         self.start(source, start, available_now=True).wait()
         return self
 
-    def replay(self, messages: DataFrame, max_steps: int | None = DEFAULT_MAX_STEPS) -> Self:
+    def replay(self, messages: DataFrame, max_steps: int | None = None) -> Self:
         """Run over a table of recorded messages as if its deliveries were arriving live."""
         with Replay(messages, max_steps) as replay, self.start(replay.topic) as running:
             running.feed(replay)

@@ -38,8 +38,9 @@ _ID_ESTIMATES = struct_of(
 
 @dataclass(kw_only=True)
 class QualityMonitor(StreamJob):
-    """Record nine quality counters for every delivery, and keep the latest in `metrics.json`.
+    """Record nine quality counters for every delivery.
 
+    The latest are also kept in `metrics.json`, and in `metrics.prom` for Prometheus to collect.
     By default the monitor skips what the topic holds at its first start. A retried micro-batch
     replaces its own rows, and an empty one changes nothing.
 
@@ -60,10 +61,6 @@ class QualityMonitor(StreamJob):
     def table(self) -> KeyedTable:
         return metrics_table(self.spark, self.output("metrics"))
 
-    @cached_property
-    def snapshot(self) -> Location:
-        return Location(self.spark, self.output("metrics.json"))
-
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         flagged = with_quality_flags(parse_orders(messages), self.flags)
         return {"metrics": for_each_batch(flagged.select(*_FLAGGED_MESSAGE.names), self.record)}
@@ -76,11 +73,16 @@ class QualityMonitor(StreamJob):
             latest = metrics.orderBy(F.desc("batch_id")).first()
             if latest is not None:
                 self.show("metrics", number, self.table.upsert(metrics))
-                self.snapshot.write_json({counter: latest[counter] for counter in COUNTERS})
+                self._publish_latest({counter: latest[counter] for counter in COUNTERS})
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _publish_latest(self, counters: dict[str, int]) -> None:
+        gauges = "".join(f"# TYPE {name} gauge\n{name} {value}\n" for name, value in counters.items())
+        Location(self.spark, self.output("metrics.json")).write_json(counters)
+        Location(self.spark, self.output("metrics.prom")).write_text(gauges)
+
     @cached_property
     def _parts(self) -> VersionedTable:
         return VersionedTable(self.spark, self.state("flagged_messages"), _FLAGGED_MESSAGE)

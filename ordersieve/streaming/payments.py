@@ -24,9 +24,10 @@ from ordersieve.operators.skew import join_lookup
 from ordersieve.operators.wire import parse_orders
 from ordersieve.schema import RECEIVED_ORDER, pick, struct_of
 from ordersieve.sources.tables import KeyedTable, VersionedTable
+from ordersieve.sources.workspace import stored
 from ordersieve.streaming.clean_sales import CleanOrderJob
 from ordersieve.streaming.job import StreamJob
-from ordersieve.streaming.sinks import cached, for_each_batch, time_range
+from ordersieve.streaming.sinks import for_each_batch, time_range
 
 _STATUS_FIELDS = ("event_id", "order_id", "payment_status", "event_timestamp")
 _STATUS_EVENT = pick(
@@ -140,7 +141,7 @@ class FailureBursts(CleanOrderJob):
         return "customer_id", "payment_status", "event_time"
 
     def accept(self, new_orders: DataFrame, number: int) -> None:
-        with cached(failure_spans(new_orders, self.gap)) as spans:
+        with stored(failure_spans(new_orders, self.gap), self.checkpoints) as spans:
             neighbours = self._runs_near(spans, number)
             runs = (
                 merge_spans(neighbours.unionByName(spans), self.gap)
