@@ -26,7 +26,8 @@ class Commands:
         self.subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(self, name: str, action: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
-        command = self.subparsers.add_parser(name, help=summary(action), description=summary(action))
+        purpose = summary(action)
+        command = self.subparsers.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(action=action)
         return command
 

@@ -24,6 +24,7 @@ JOBS: dict[str, type[StreamJob]] = {
     "explained-quarantine": ingest.ExplainedQuarantine,
     "raw-category-sales": raw_sales.RawCategorySales,
     "raw-minute-sales": raw_sales.RawWindowedSales,
+    "closed-minute-sales": raw_sales.ClosedWindowSales,
     "raw-sales-history": raw_sales.RawSalesHistory,
     "clean-sales": clean_sales.CleanSales,
     "sliding-sales": clean_sales.SlidingSales,
@@ -52,6 +53,9 @@ def add_commands(commands: Commands) -> None:
     stream.add_argument(
         "--allowance", type=_seconds, default=LATENESS_ALLOWANCE, help="seconds a message may lag"
     )
+    stream.add_argument(
+        "--max-lead", type=_seconds, help="seconds by which a sender's clock may run ahead"
+    )
     stream.add_argument("--available-now", action="store_true", help="stop when caught up")
     stream.add_argument("--console", action="store_true", help="print what the job emits")
     add_rule_options(stream)
@@ -75,6 +79,7 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
         "console": Console() if args.console else None,
         "rules": chosen_rules(spark, args),
         "allowance": args.allowance,
+        "max_lead": args.max_lead,
         "flags": monitor_flags(args.statuses, tolerance=args.allowance),
     }
     accepted = {field.name for field in fields(job_class)}

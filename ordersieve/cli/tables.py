@@ -75,7 +75,7 @@ def restate_sales(spark: SparkSession, args: Namespace) -> None:
 
 
 def recheck(spark: SparkSession, args: Namespace) -> None:
-    """Judge the quarantine by new rules, and move what passes to the clean table."""
+    """Check the quarantine against new rules, and move what passes to the clean table."""
     outcomes = quarantine.recheck_quarantine(
         quarantine.quarantine_table(spark, args.quarantine),
         CleanTable(spark, args.clean),

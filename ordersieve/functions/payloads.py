@@ -24,12 +24,14 @@ def decode_utf8(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """A JSON object as a struct.
+def object_fields(text: Column, schema: StructType) -> Column:
+    """A JSON object as one column per field of `schema`, for use in a `select`.
 
     A value of the wrong type nulls its own field. Text that is not a complete object nulls all.
     """
-    return F.from_json(text, schema, _READ_OPTIONS)
+    # The optimizer would copy a plain projection into every predicate of a later filter, and
+    # parse the text once for each. It does not look through a generator.
+    return F.inline(F.array(F.from_json(text, schema, _READ_OPTIONS)))
 
 
 def is_json_object(text: Column) -> Column:

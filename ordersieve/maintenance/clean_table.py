@@ -16,6 +16,7 @@ from ordersieve.sources.workspace import stored
 ARCHIVE = "archive"
 TOPIC = "topic"
 QUARANTINE = "quarantine"
+LATE = "late"
 
 _DAILY_SALES = struct_of(
     event_date=DateType(),

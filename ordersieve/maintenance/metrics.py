@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, TimestampType
 
+from ordersieve.functions.payloads import is_json_object
 from ordersieve.functions.rules import MONITOR_FLAGS, Rule
 from ordersieve.operators.dedup import distinct_messages
 from ordersieve.operators.quality import COUNTED_COLUMNS, quality_counters, with_quality_flags
@@ -39,9 +40,8 @@ def load_snapshots(snapshots: DataFrame, history_path: str, unreadable_path: str
     that is to be loaded. The rows of other monitors stay as they are.
     """
     spark = snapshots.sparkSession
-    parsed = parse_snapshots(snapshots.distinct())
     unreadable = KeyedTable(spark, unreadable_path, snapshots.schema, ["snapshot_id"])
-    unreadable.upsert(parsed.where(~F.col("readable")))
+    unreadable.upsert(snapshots.where(~is_json_object(F.col("body"))).distinct())
     history = KeyedTable(spark, history_path, _HISTORY, _BATCH_OF_RUN.names)
-    history.upsert(batch_history(parsed))
+    history.upsert(batch_history(parse_snapshots(snapshots)))
     return history.read()

@@ -12,7 +12,7 @@ from ordersieve.maintenance.clean_table import QUARANTINE, CleanTable
 from ordersieve.operators.dedup import first_per_key
 from ordersieve.operators.validation import Routes, split, with_verdict
 from ordersieve.schema import QUARANTINED_ORDER, RECEIVED_ORDER, struct_of
-from ordersieve.sources.files import Location
+from ordersieve.sources.files import Draft, Location
 from ordersieve.sources.tables import PartitionedTable, VersionedTable
 from ordersieve.sources.workspace import materialize
 
@@ -49,14 +49,17 @@ def route_orders(
 def recheck_quarantine(
     quarantine: VersionedTable, clean: CleanTable, rules: Sequence[Rule]
 ) -> DataFrame:
-    """Judge the quarantine by new `rules`, and move what they let through to the clean table.
+    """Check the quarantine against new `rules`, and move what they let through to the clean table.
 
     Returns each message's `outcome`: admitted, duplicate (valid now, but its event is already
     clean or has an earlier valid message) or rejected. Only rejected rows stay in quarantine.
-    The clean table is written first, so a failure in between loses nothing.
+    The clean table is written first, so a failure in between loses nothing. A job that writes to
+    the quarantine must be stopped meanwhile.
     """
-    judged = with_verdict(quarantine.read(), rules)
-    valid, rejected = split(judged)
+    if not quarantine.live_folders():
+        raise ValueError(f"{quarantine.root.path} is not a versioned table, so it cannot shrink")
+    validated = with_verdict(quarantine.read(), rules)
+    valid, rejected = split(validated)
     admitted = materialize(
         first_per_key(valid).join(clean.read().select("event_id"), "event_id", "left_anti")
     )
@@ -66,7 +69,7 @@ def recheck_quarantine(
         .otherwise("duplicate")
     )
     outcomes = materialize(
-        judged.select("msg_offset", "event_id", "is_bad_record")
+        validated.select("msg_offset", "event_id", "is_bad_record")
         .distinct()
         .join(admitted.select("msg_offset", F.lit(True).alias("admitted")), "msg_offset", "left")
         .select("msg_offset", "event_id", outcome.alias("outcome"))
@@ -88,7 +91,7 @@ def compact_by_arrival_date(table: DataFrame, target_path: str) -> DataFrame:
     if target.exists():
         raise FileExistsError(target_path)
     schema = struct_of(table.schema, arrival_date=DateType())
-    with target.drafted() as draft:
+    with Draft(target) as draft:
         copy = PartitionedTable(spark, draft.path, schema, "arrival_date")
         copy.append(table.withColumn("arrival_date", utc_date("arrived_at")))
         if fingerprint(copy.read().select(*table.columns)) != fingerprint(table):

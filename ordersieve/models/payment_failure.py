@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.numbers import is_finite
@@ -23,18 +23,21 @@ _ORDER_COLUMNS = (
     "arrived_at",
     "event_type",
     "customer_id",
-    "product_category",
     "total_amount",
     "payment_method",
     "payment_status",
     "event_time",
 )
-_TEXT_FEATURES = ("payment_method", "product_category", "event_type", "time_of_day")
+_TEXT_FEATURES = ("payment_method", "event_type", "time_of_day")
 _NUMBER_FEATURES = ("log_amount", "amount_unknown", "customer_risk")
 
 # Text is hashed, so the model's size does not depend on the data and unseen text is harmless.
 _FEATURE_SLOTS = 2**12
+
+# Numbers are coarsened, so the count of distinct examples stops growing with the data.
 _HOURS_PER_TIME_OF_DAY = 3
+_LOG_AMOUNT_STEP = 0.2
+_RISK_STEP = 0.02
 
 # A customer's own failure rate weighs as much as the overall rate after this many payments.
 _PRIOR_PAYMENTS = 15
@@ -63,25 +66,28 @@ def score_recent_payments(
         outputCol="features",
         numFeatures=_FEATURE_SLOTS,
     )
-    examples = hasher.transform(materialize(_with_customer_risk(payments, overall_rate)))
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-5).fit(
-        examples.where(past).select("features", F.col("failed").cast("double").alias("label"))
+    examples = _with_customer_risk(payments, overall_rate)
+    # Each iteration of the fit reads the training set, so equal examples are counted up first.
+    counted = examples.where(past).groupBy(*hasher.getInputCols(), "failed").count()
+    model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-5).fit(
+        hasher.transform(materialize(counted)).withColumn("label", F.col("failed").cast("double"))
     )
+    scored = model.transform(hasher.transform(examples.where(~past)))
     probability = vector_to_array(F.col("probability"))[1].alias("failure_probability")
-    return model.transform(examples.where(~past)).select("event_id", "failed", probability)
+    return scored.select("event_id", "failed", probability)
 
 
 def _payments(clean: DataFrame, scored_from_micros: int) -> DataFrame:
     amount_known = is_finite("total_amount") & (F.col("total_amount") > 0)
+    log_amount = _in_steps(F.log1p("total_amount"), _LOG_AMOUNT_STEP)
     time_of_day = F.floor(utc_hour("event_time") / _HOURS_PER_TIME_OF_DAY)
     return clean.select(
         "event_id",
         "customer_id",
         "payment_method",
-        "product_category",
         "event_type",
         time_of_day.cast("string").alias("time_of_day"),
-        F.when(amount_known, F.log1p("total_amount")).otherwise(0.0).alias("log_amount"),
+        F.when(amount_known, log_amount).otherwise(0.0).alias("log_amount"),
         F.when(amount_known, 0.0).otherwise(1.0).alias("amount_unknown"),
         (F.col("payment_status") == FAILED).alias("failed"),
         (F.unix_micros("arrived_at") < scored_from_micros).alias("past"),
@@ -104,4 +110,8 @@ def _with_customer_risk(payments: DataFrame, overall_rate: float) -> DataFrame:
     other_payments = F.col("payments") - past.cast("int")
     other_failures = F.col("failures") - past_failure.cast("int")
     excess = (other_failures - overall_rate * other_payments) / (other_payments + _PRIOR_PAYMENTS)
-    return with_history.withColumn("customer_risk", excess).drop("payments", "failures")
+    return with_history.withColumn("customer_risk", _in_steps(excess, _RISK_STEP))
+
+
+def _in_steps(number: Column, step: float) -> Column:
+    return F.rint(number / step) * step

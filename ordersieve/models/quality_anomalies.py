@@ -1,17 +1,21 @@
 """Scoring batches against what is normal for their own monitor."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.operators.quality import FLAG_COUNTERS
 from ordersieve.operators.skew import with_group_aggregates
-from ordersieve.sources.workspace import materialize
 
 PROBLEM_COUNTERS = ("duplicate_events_count", *FLAG_COUNTERS.values())
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _NORMAL_QUARTILE_RANGE = 1.349
 
+# Quantiles are found to within a thousandth of the ranks.
+_QUANTILE_ACCURACY = 1000
+
 
 def score_batches(parsed: DataFrame) -> DataFrame:
     """Score each readable, non-empty snapshot by how unusual its mix of counters is.
@@ -24,53 +28,56 @@ def score_batches(parsed: DataFrame) -> DataFrame:
     `leading_counter` is that counter. `is_anomaly` needs no hand-set threshold: it marks scores
     above the largest that chance would produce among as many values as the monitor has.
     """
-    batches = materialize(
-        parsed.select(
-            "monitor", "snapshot_id", "batch_id", "written_at", F.inline(F.array("counters"))
-        )
-        .where(F.col("raw_record_count") > 0)
-        .distinct()
-    )
-    noise = 1 / (4.0 * F.col("raw_record_count") + 2)
-    quartiles = [
-        F.percentile_approx(_steady_share(counter), [0.25, 0.5, 0.75]).alias(f"{counter}_quartiles")
-        for counter in PROBLEM_COUNTERS
-    ]
+    has_counters = (F.col("raw_record_count") > 0) & F.coalesce(*PROBLEM_COUNTERS).isNotNull()
+    batches = parsed.where(has_counters).distinct()
     with_norms = with_group_aggregates(
         batches,
         ["monitor"],
-        [*quartiles, F.percentile_approx(noise, 0.5).alias("usual_noise"), F.count("*").alias("n")],
+        [F.count("*").alias("batches"), *map(_norm, PROBLEM_COUNTERS)],
         spread_by="snapshot_id",
     )
+    scores = {f"{counter}_score": _deviation(counter) for counter in PROBLEM_COUNTERS}
+    score = F.greatest(*scores)
 
-    def deviation(counter: str) -> Column:
-        low, middle, high = (F.col(f"{counter}_quartiles")[index] for index in range(3))
-        spread = ((high - low) / _NORMAL_QUARTILE_RANGE) ** 2
-        variance = F.greatest(spread - F.col("usual_noise"), F.lit(0.0)) + noise
-        score = F.abs(_steady_share(counter) - middle) / F.sqrt(variance)
-        return F.struct(
-            score.alias("anomaly_score"),
-            F.lit(counter).alias("leading_counter"),
-            (100.0 * F.col(counter) / F.col("raw_record_count")).alias("observed_pct"),
-            (100 * F.sin(middle) ** 2).alias("usual_pct"),
-        )
-
-    by_chance = F.sqrt(2 * F.log(F.col("n") * len(PROBLEM_COUNTERS)))
-    return (
-        with_norms.withColumn("worst", F.greatest(*map(deviation, PROBLEM_COUNTERS)))
-        .select(
-            "monitor",
-            "snapshot_id",
-            "batch_id",
-            "written_at",
-            "raw_record_count",
-            "worst.*",
-            (F.col("worst.anomaly_score") > by_chance).alias("is_anomaly"),
-        )
-        .where(F.isnotnull("anomaly_score"))
+    def of_leading_counter(value: Callable[[str], Column]) -> Column:
+        leads = [F.when(F.col(f"{c}_score") == score, value(c)) for c in PROBLEM_COUNTERS]
+        return F.coalesce(*leads)
+
+    usual_level = of_leading_counter(lambda counter: F.col(f"{counter}_norm.level"))
+    by_chance = F.sqrt(2 * F.log(F.col("batches") * len(PROBLEM_COUNTERS)))
+    return with_norms.withColumns(scores).select(
+        "monitor",
+        "snapshot_id",
+        "batch_id",
+        "written_at",
+        "raw_record_count",
+        score.alias("anomaly_score"),
+        of_leading_counter(F.lit).alias("leading_counter"),
+        (100.0 * of_leading_counter(F.col) / F.col("raw_record_count")).alias("observed_pct"),
+        (100 * F.sin(usual_level) ** 2).alias("usual_pct"),
+        (score > by_chance).alias("is_anomaly"),
     )
 
 
+def _norm(counter: str) -> Column:
+    """Aggregate: the counter's usual `level`, and its `variance` beyond what chance explains."""
+    quartiles = F.percentile_approx(_steady_share(counter), [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
+    observed = ((quartiles[2] - quartiles[0]) / _NORMAL_QUARTILE_RANGE) ** 2
+    by_chance = F.percentile_approx(_chance_variance(), 0.5, _QUANTILE_ACCURACY)
+    variance = F.greatest(observed - by_chance, F.lit(0.0))
+    norm = F.struct(quartiles[1].alias("level"), variance.alias("variance"))
+    return norm.alias(f"{counter}_norm")
+
+
+def _deviation(counter: str) -> Column:
+    norm = F.col(f"{counter}_norm")
+    return F.abs(_steady_share(counter) - norm.level) / F.sqrt(norm.variance + _chance_variance())
+
+
+def _chance_variance() -> Column:
+    return 1 / (4.0 * F.col("raw_record_count") + 2)
+
+
 def _steady_share(counter: str) -> Column:
     """Anscombe's arcsine transform, after which chance variation depends on batch size alone.
 

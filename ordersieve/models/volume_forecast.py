@@ -51,7 +51,9 @@ def forecast_latest_day(archive: DataFrame) -> DataFrame:
 def forecast_day(history: DataFrame, target_day: int) -> DataFrame:
     """`forecast_count` per `hour` and category, from a `count` per day, hour and category."""
     hourly = [F.sum(F.when(F.col("hour") == hour, F.col("count")).otherwise(0)) for hour in _HOURS]
-    days = history.groupBy("day").agg(F.array(*hourly).alias("hours"), F.sum("count").alias("total"))
+    days = history.groupBy("day").agg(
+        F.array(*hourly).alias("hours"), F.sum("count").alias("total")
+    )
     typical_shares = F.array(*[F.median(F.col("hours")[hour] / F.col("total")) for hour in _HOURS])
     shares, messages, last_day = days.agg(typical_shares, F.sum("total"), F.max("day")).first()
 

@@ -1,8 +1,9 @@
 """Time series of the gauges that were scraped from the quality monitors."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.numbers import floor_div, is_finite
@@ -71,26 +72,50 @@ def scrape_gaps(samples: DataFrame, interval: timedelta = SCRAPE_INTERVAL) -> Da
 
 
 def stale_runs(samples: DataFrame, at_least: timedelta = MINUTE) -> DataFrame:
-    """The stretches in which a gauge kept one value; failed scrapes do not interrupt them."""
-    gauge = ["monitor", "metric"]
-    runs = with_run_number(
-        usable_samples(samples).distinct(),
-        keys=gauge,
-        order=["scraped_at"],
-        chunk=period_number("scraped_at", HOUR),
-        value="reading",
-        starts_run=lambda previous, current: current != previous,
+    """The stretches in which a gauge kept one value; failed scrapes do not interrupt them.
+
+    Runs are found hour by hour. Only the first and the last of an hour can go on in another, so
+    just those two are brought together per gauge, and short ones in between are dropped at once.
+    """
+    gauge = ("monitor", "metric")
+    long_enough = micros_between("run_start", "run_end") >= micros(at_least)
+    single_samples = (
+        usable_samples(samples)
+        .distinct()
+        .withColumns(
+            {
+                "hour": period_number("scraped_at", HOUR),
+                "run_start": F.col("scraped_at"),
+                "run_end": F.col("scraped_at"),
+                "sample_count": F.lit(1),
+            }
+        )
     )
+    hourly = _join_runs(single_samples, (*gauge, "hour"), may_join=F.lit(True))
+
+    opens_hour = F.col("run_no") == 0
+    closes_hour = F.col("run_no") == F.max("run_no").over(Window.partitionBy(*gauge, "hour"))
+    candidates = hourly.withColumns(
+        {"opens_hour": opens_hour, "inside_hour": F.when(~opens_hour & ~closes_hour, F.col("hour"))}
+    ).where(F.isnull("inside_hour") | long_enough)
+    runs = _join_runs(candidates, (*gauge, "inside_hour"), may_join=F.col("opens_hour"))
+    return runs.where(long_enough).select(*gauge, "run_start", "run_end", "reading", "sample_count")
+
+
+def _join_runs(runs: DataFrame, keys: Sequence[str], may_join: Column) -> DataFrame:
+    """Join each run that `may_join` to the one before it, if their readings are equal."""
+    in_order = Window.partitionBy(*keys).orderBy("run_start")
+    apart = (F.col("reading") != F.lag("reading").over(in_order)) | ~may_join
     return (
-        runs.groupBy(*gauge, "run_no")
+        runs.withColumn("apart", apart)
+        .withColumn("run_no", F.count_if("apart").over(in_order))
+        .groupBy(*keys, "run_no")
         .agg(
-            F.min("scraped_at").alias("run_start"),
-            F.max("scraped_at").alias("run_end"),
+            F.min("run_start").alias("run_start"),
+            F.max("run_end").alias("run_end"),
             F.min("reading").alias("reading"),
-            F.count("*").alias("sample_count"),
+            F.sum("sample_count").alias("sample_count"),
         )
-        .where(micros_between("run_start", "run_end") >= micros(at_least))
-        .drop("run_no")
     )
 
 
@@ -100,7 +125,10 @@ def high_bad_data_episodes(samples: DataFrame, above_pct: float = BAD_DATA_ALERT
         usable_samples(samples)
         .where(F.col("metric").isin("bad_record_count", "raw_record_count"))
         .groupBy("monitor", "scraped_at")
-        .agg(reading_of("bad_record_count").alias("bad"), reading_of("raw_record_count").alias("raw"))
+        .agg(
+            reading_of("bad_record_count").alias("bad"),
+            reading_of("raw_record_count").alias("raw"),
+        )
         .where(F.isnotnull("bad") & (F.col("raw") > 0))
     )
     bad_minutes = (

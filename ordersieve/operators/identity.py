@@ -73,7 +73,7 @@ def resend_delays(archive: DataFrame, buckets: Sequence[int] = RESEND_BUCKETS) -
         spread_by="msg_offset",
         having=F.col("messages") > 1,
     )
-    copies = resent.where(F.col("msg_offset") > F.col("original_offset"))
+    copies = resent.where(~F.equal_null("msg_offset", "original_offset"))
     delay = F.greatest(micros_between("original_arrival", "arrived_at"), F.lit(0))
     at_or_beyond = [F.count_if(delay >= start * 1_000_000) for start in buckets] + [F.lit(0)]
     histogram = [

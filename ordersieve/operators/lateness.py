@@ -20,9 +20,9 @@ from ordersieve.sources.workspace import materialize
 CANDIDATE_DELAYS = (0, 30, 60, 120, 600, 3600, 86400)
 
 
-def message_flow(judged: DataFrame, allowance: timedelta = LATENESS_ALLOWANCE) -> DataFrame:
+def message_flow(validated: DataFrame, allowance: timedelta = LATENESS_ALLOWANCE) -> DataFrame:
     """Account for every message of each delivery as quarantined, late, duplicate or clean."""
-    messages = _with_lag(judged)
+    messages = _with_lag(validated)
     valid, late = ~F.col("is_bad_record"), _is_late(allowance)
     deliveries = messages.groupBy("batch_id").agg(
         F.count("*").alias("received"),
@@ -49,7 +49,7 @@ def message_flow(judged: DataFrame, allowance: timedelta = LATENESS_ALLOWANCE) -
 
 
 def losses_per_allowance(
-    judged: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_DELAYS
+    validated: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_DELAYS
 ) -> DataFrame:
     """For each allowance, the valid messages it finds late and the events it loses entirely.
 
@@ -57,7 +57,7 @@ def losses_per_allowance(
     """
     late_counts = {f"late_{index}": delay for index, delay in enumerate(delays_seconds)}
     events = (
-        _with_lag(judged)
+        _with_lag(validated)
         .where(~F.col("is_bad_record"))
         .groupBy("event_id")
         .agg(
@@ -84,13 +84,13 @@ def _is_late(allowance: timedelta) -> Column:
     return F.coalesce(F.col("lag") >= micros(allowance), F.lit(False))
 
 
-def _with_lag(judged: DataFrame) -> DataFrame:
+def _with_lag(validated: DataFrame) -> DataFrame:
     """Add `lag`, the microseconds by which a message trails the time that sets its cut-off.
 
     The few columns needed are stored first, so that payloads are parsed only once.
     """
     messages = materialize(
-        judged.select("msg_offset", "batch_id", "event_id", "event_time", "is_bad_record")
+        validated.select("msg_offset", "batch_id", "event_id", "event_time", "is_bad_record")
     )
     valid_time = F.when(~F.col("is_bad_record"), F.col("event_time"))
     deliveries = messages.groupBy("batch_id").agg(F.max(valid_time).alias("highest"))

@@ -57,10 +57,10 @@ def status_events(orders: DataFrame) -> DataFrame:
 
 def current_status(events: DataFrame) -> DataFrame:
     """Each order's status event with the latest `event_time`, whenever it arrived."""
-    latest = F.max(F.struct("event_time", "msg_offset", "event_id", "payment_status", "total_amount"))
+    event = F.struct("event_time", "msg_offset", "event_id", "payment_status", "total_amount")
     return (
         events.groupBy("order_id")
-        .agg(latest.alias("latest"), F.min("event_time").alias("first_event_time"))
+        .agg(F.max(event).alias("latest"), F.min("event_time").alias("first_event_time"))
         .select(
             "order_id",
             "latest.msg_offset",

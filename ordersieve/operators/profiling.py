@@ -49,7 +49,7 @@ def daily_field_profile(orders: DataFrame) -> DataFrame:
 
 
 def payload_key_usage(messages: DataFrame) -> DataFrame:
-    """The top-level keys and JSON types that senders use, judged against the order schema.
+    """The top-level keys and JSON types that senders use, compared with the order schema.
 
     Payloads that are not JSON objects share one row with a null `field_name`.
     """

@@ -1,8 +1,8 @@
 """Looking at neighbouring rows of a long series without sorting it in one task.
 
 A window over a whole key puts that key's entire history into a single task. Here the series is
-cut into chunks that are sorted independently. One summary row per chunk then carries across the
-seams what each chunk has to know about the others.
+cut into chunks that are sorted independently. What a chunk has to know about the others is worked
+out from one summary row per chunk, and handed to it as one extra row, its messenger.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,24 +18,29 @@ def with_next_position(
 ) -> DataFrame:
     """Add `next_position`, the next higher `position` of the same key, or null after the last.
 
-    Positions are integers and unique within a key; keys are not null. `chunk_widths` ascend:
-    rows are chunked by the first, the chunks' lowest positions by the second, and so on.
+    Positions are integers and unique within a key. `chunk_widths` ascend: rows are chunked by
+    the first, the chunks' lowest positions by the second, and so on.
     """
     if not chunk_widths:
         series = Window.partitionBy(*keys).orderBy(position)
         return rows.withColumn("next_position", F.lead(position).over(series))
 
-    chunk = floor_div(F.col(position), chunk_widths[0]).alias("_chunk")
-    chunk_keys = [*keys, "_chunk"]
-    heads = rows.groupBy(*keys, chunk).agg(F.min(position).alias(position)).drop("_chunk")
-    seams = with_next_position(heads, keys, position, chunk_widths[1:]).select(
-        *keys, chunk, F.col("next_position").alias("_next_head")
+    chunk = floor_div(F.col(position), chunk_widths[0])
+    chunked = rows.withColumn("_chunk", chunk)
+    heads = chunked.groupBy(*keys, "_chunk").agg(F.min(position).alias(position)).drop("_chunk")
+    # A messenger stands at the lowest position of the next chunk, so it sorts last in its own.
+    messengers = (
+        with_next_position(heads, keys, position, chunk_widths[1:])
+        .where(F.isnotnull("next_position"))
+        .select(*keys, chunk.alias("_chunk"), F.col("next_position").alias(position))
+        .withColumn("_messenger", F.lit(True))
     )
-    next_in_chunk = F.lead(position).over(Window.partitionBy(*chunk_keys).orderBy(position))
+    within = Window.partitionBy(*keys, "_chunk").orderBy(position)
     return (
-        rows.select("*", chunk)
-        .join(seams, chunk_keys)
-        .select(*rows.columns, F.coalesce(next_in_chunk, "_next_head").alias("next_position"))
+        chunked.unionByName(messengers, allowMissingColumns=True)
+        .withColumn("next_position", F.lead(position).over(within))
+        .where(F.isnull("_messenger"))
+        .drop("_chunk", "_messenger")
     )
 
 
@@ -49,25 +54,31 @@ def with_run_number(
 ) -> DataFrame:
     """Add `run_no`, which starts at 1 for each key and rises wherever a new run starts.
 
-    `starts_run(previous, current)` compares the `value` of two neighbouring rows. `order` must
-    be unique within a key, and `chunk` must never fall as `order` rises. Keys are not null.
+    `starts_run(previous, current)` compares the `value` of two neighbouring rows, and must not be
+    true for a null. `order` is unique within a key, and `chunk` never falls as `order` rises.
     """
-    chunk_keys = [*keys, "_chunk"]
-    chunked = rows.withColumn("_chunk", chunk)
-    within = Window.partitionBy(*chunk_keys).orderBy(*order)
-    counted = chunked.withColumn(
-        "_starts", starts_run(F.lag(value).over(within), F.col(value))
-    ).withColumn("_starts", F.count_if("_starts").over(within))
+    within = Window.partitionBy(*keys, "_chunk").orderBy(*order)
+    across = Window.partitionBy(*keys).orderBy("_chunk")
+    starts_here = starts_run(F.lag(value).over(within), F.col(value))
 
-    summaries = counted.groupBy(*chunk_keys).agg(
-        F.min_by(value, F.struct(*order)).alias("first"),
-        F.max_by(value, F.struct(*order)).alias("last"),
-        F.max("_starts").alias("inside"),
+    chunked = rows.withColumn("_chunk", chunk)
+    summaries = (
+        chunked.withColumn("_starts", starts_here)
+        .groupBy(*keys, "_chunk")
+        .agg(
+            F.min_by(value, F.struct(*order)).alias("first"),
+            F.max_by(value, F.struct(*order)).alias("last"),
+            F.count_if("_starts").alias("inside"),
+        )
+        .withColumn("at_seam", starts_run(F.lag("last").over(across), F.col("first")))
     )
-    across = Window.partitionBy(*keys).orderBy("_chunk")
-    seams = summaries.withColumn("at_seam", starts_run(F.lag("last").over(across), F.col("first")))
+    # A messenger brings the number of its chunk's first run. Its order is null, so it sorts first.
     earlier = F.count_if("at_seam").over(across) + F.sum("inside").over(across) - F.col("inside")
-    offsets = seams.select(*chunk_keys, earlier.alias("_earlier_starts"))
-
-    run_no = 1 + F.col("_earlier_starts") + F.col("_starts")
-    return counted.join(offsets, chunk_keys).select(*rows.columns, run_no.alias("run_no"))
+    messengers = summaries.select(*keys, "_chunk", (1 + earlier).alias("_first_run"))
+    return (
+        chunked.unionByName(messengers, allowMissingColumns=True)
+        .withColumn("_starts", starts_here)
+        .withColumn("run_no", F.max("_first_run").over(within) + F.count_if("_starts").over(within))
+        .where(F.isnull("_first_run"))
+        .drop("_chunk", "_starts", "_first_run")
+    )

@@ -66,4 +66,7 @@ def _measured_bytes(rows: DataFrame) -> int:
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     """The salt is a hash, not a random number, so a task that is run again picks the same."""
     salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
+    # If Spark thought the salt could be null, it would add a filter to one side of the join. The
+    # sides would then differ, and could no longer share the shuffles that lead up to `rows`.
+    return rows.withColumn(_SALT, F.coalesce(salt, F.lit(0)))

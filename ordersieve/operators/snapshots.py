@@ -6,39 +6,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.numbers import floor_div
-from ordersieve.functions.payloads import is_json_object, parse_object
+from ordersieve.functions.payloads import is_json_object, object_fields
 from ordersieve.functions.times import HOUR, micros, period_number, period_start
 from ordersieve.operators.quality import SCRAPE_INTERVAL
 from ordersieve.operators.sequences import with_next_position, with_run_number
 from ordersieve.schema import COUNTER_SET, COUNTERS
+from ordersieve.sources.workspace import materialize
 
 _WRITE_ORDER = ("written_at", "snapshot_id")
 _TICKS_PER_CHUNK = 10_000
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Add `readable`, true if `body` is a complete JSON object, and the struct `counters`.
+    """Replace `body` by the nine counters and `readable`, true if it is a complete JSON object.
 
     A counter is null where its key is missing or holds no integer.
     """
     body = F.col("body")
-    return snapshots.withColumns(
-        {"readable": is_json_object(body), "counters": parse_object(body, COUNTER_SET)}
-    )
-
-
-def counter_values(counters: str = "counters") -> list[Column]:
-    """The nine counters of the struct as a gauge shows them, with 0 for a missing one."""
-    return [F.coalesce(f"{counters}.{name}", F.lit(0)).alias(name) for name in COUNTERS]
+    # Finding any counter proves the body readable, which saves nearly all a second parse.
+    readable = F.coalesce(*COUNTERS).isNotNull() | is_json_object(body)
+    parsed = snapshots.select("*", object_fields(body, COUNTER_SET))
+    return parsed.withColumn("readable", readable).drop("body")
 
 
 def latest_gauges(parsed: DataFrame) -> DataFrame:
     """Nine gauges per monitor from its newest readable snapshot; zeros if it has none."""
-    newest = F.max(F.when(F.col("readable"), F.struct(*_WRITE_ORDER, "counters")))
+    newest = F.max(F.when(F.col("readable"), F.struct(*_WRITE_ORDER, *COUNTERS)))
+    monitors = parsed.groupBy("monitor").agg(newest.alias("newest")).select("monitor", "newest.*")
     return (
-        parsed.groupBy("monitor")
-        .agg(newest.alias("newest"))
-        .select("monitor", "newest.written_at", *counter_values("newest.counters"))
+        _missing_as_zero(monitors)
         .unpivot(["monitor", "written_at"], list(COUNTERS), "metric", "value")
         .select("monitor", "metric", "value", "written_at")
     )
@@ -48,37 +44,34 @@ def batch_history(parsed: DataFrame) -> DataFrame:
     """One row per monitor, run and batch, from the batch's last readable snapshot.
 
     A monitor counts its batches from 0 again after a restart, so a new run starts wherever
-    `batch_id` falls. Unreadable snapshots still reveal restarts. The input has no copies.
+    `batch_id` falls. Unreadable snapshots still reveal restarts.
     """
     runs = with_run_number(
-        parsed.select("monitor", "batch_id", *_WRITE_ORDER, "readable", "counters"),
+        parsed.distinct(),
         keys=["monitor"],
         order=_WRITE_ORDER,
         chunk=period_number("written_at", HOUR),
         value="batch_id",
         starts_run=lambda previous, current: current < previous,
     )
-    return (
-        runs.where("readable")
-        .groupBy("monitor", "run_no", "batch_id")
-        .agg(F.max(F.struct(*_WRITE_ORDER, "counters")).alias("last"))
-        .select("monitor", "run_no", "batch_id", "last.written_at", *counter_values("last.counters"))
-    )
+    batch = ("monitor", "run_no", "batch_id")
+    last = _last_written(runs.where("readable"), *batch)
+    return _missing_as_zero(last.select(*batch, "written_at", *COUNTERS))
 
 
 def missed_by_scrapes(parsed: DataFrame, interval: timedelta = SCRAPE_INTERVAL) -> DataFrame:
     """Per monitor, the readable snapshots that were overwritten before a scrape saw them.
 
     What is missed is all that was written during a tick, less the one snapshot that ends it.
-    The input has no copies.
     """
     amounts = {
         "missed_count": F.col("readable").cast("long"),
-        "missed_records": F.coalesce("counters.raw_record_count", F.lit(0)),
-        "missed_bad_records": F.coalesce("counters.bad_record_count", F.lit(0)),
+        "missed_records": F.coalesce("raw_record_count", F.lit(0)),
+        "missed_bad_records": F.coalesce("bad_record_count", F.lit(0)),
     }
     ticks = (
-        parsed.withColumns(amounts)
+        parsed.distinct()
+        .withColumns(amounts)
         .groupBy("monitor", _tick(interval))
         .agg(
             F.count_if("readable").alias("readable_count"),
@@ -96,16 +89,11 @@ def gauge_series(parsed: DataFrame, interval: timedelta = SCRAPE_INTERVAL) -> Da
     A scrape sees only the last snapshot written since the one before. If there is none, or it
     is unreadable, the gauges keep their values.
     """
-    ticked = parsed.select("*", _tick(interval))
-    shown = (
-        ticked.groupBy("monitor", "tick")
-        .agg(F.max(F.struct(*_WRITE_ORDER, "readable", "counters")).alias("seen"))
-        .where("seen.readable")
-        .select("monitor", "tick", "seen.snapshot_id", "seen.counters.*")
-    )
+    seen = materialize(_last_written(parsed.select("*", _tick(interval)), "monitor", "tick"))
+    shown = seen.where("readable")
     # Two points without a snapshot frame the series, one tick before and one tick after it.
     frame = (
-        ticked.groupBy("monitor")
+        seen.groupBy("monitor")
         .agg(F.array(F.min("tick") - 1, F.max("tick") + 1).alias("tick"))
         .withColumn("tick", F.explode("tick"))
     )
@@ -120,7 +108,16 @@ def gauge_series(parsed: DataFrame, interval: timedelta = SCRAPE_INTERVAL) -> Da
     ).where(F.col("first") <= F.col("last"))
     tick_time = period_start(F.col("tick"), interval).alias("tick_time")
     series = _each_tick(spans).select("monitor", tick_time, "snapshot_id", *COUNTERS)
-    return series.fillna(0, list(COUNTERS))
+    return _missing_as_zero(series)
+
+
+def _last_written(parsed: DataFrame, *keys: str) -> DataFrame:
+    last = F.max(F.struct(*_WRITE_ORDER, "readable", *COUNTERS))
+    return parsed.groupBy(*keys).agg(last.alias("last")).select(*keys, "last.*")
+
+
+def _missing_as_zero(counters: DataFrame) -> DataFrame:
+    return counters.fillna(0, list(COUNTERS))
 
 
 def _tick(interval: timedelta) -> Column:

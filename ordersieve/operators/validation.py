@@ -1,4 +1,4 @@
-"""Judging orders by rules and routing them by the verdict."""
+"""Checking orders against rules and routing them by the verdict."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -32,10 +32,10 @@ def with_reasons(orders: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> Data
     return orders.withColumn("reasons", broken_rule_names(rules))
 
 
-def split(judged: DataFrame) -> Routes:
+def split(validated: DataFrame) -> Routes:
     """Route by `is_bad_record`. Only the quarantine keeps that column."""
     bad = F.col("is_bad_record")
-    return Routes(valid=judged.where(~bad).drop("is_bad_record"), quarantine=judged.where(bad))
+    return Routes(validated.where(~bad).drop("is_bad_record"), validated.where(bad))
 
 
 def valid_orders(orders: DataFrame, rules: Sequence[Rule] = ORDER_RULES) -> DataFrame:

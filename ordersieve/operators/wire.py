@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.payloads import decode_utf8, encode_object, parse_object
+from ordersieve.functions.payloads import decode_utf8, encode_object, object_fields
 from ordersieve.functions.times import parse_instant
 from ordersieve.schema import ENVELOPE_COLUMNS, ORDER_FIELDS, ORDER_PAYLOAD, pick
 
@@ -27,10 +27,8 @@ def parse_orders(
 
     An unreadable payload gives a row of nulls. Asking for fewer fields makes parsing cheaper.
     """
-    order = parse_object(decode_utf8(F.col("payload")), pick(ORDER_PAYLOAD, fields))
-    # The optimizer would copy a plain projection into every predicate of a later filter, and
-    # parse the payload once for each. It does not look through a generator.
-    parsed = messages.select("*", F.inline(F.array(order)))
+    text = decode_utf8(F.col("payload"))
+    parsed = messages.select("*", object_fields(text, pick(ORDER_PAYLOAD, fields)))
     if "event_timestamp" in fields:
         parsed = with_event_time(parsed)
     return parsed if keep_payload else parsed.drop("payload")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordersieve.maintenance.clean_table import CleanTable
-from ordersieve.operators.dedup import clean_orders
+from ordersieve.maintenance.clean_table import LATE, CleanTable
+from ordersieve.operators.dedup import clean_orders, first_per_key
 from ordersieve.operators.estimates import delay_quantiles
 from ordersieve.operators.lateness import losses_per_allowance, message_flow
 from ordersieve.operators.validation import with_verdict
@@ -46,7 +46,7 @@ def stream_order_analytics_restart(spark: SparkSession, data_dir: str) -> DataFr
 def stream_clean_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table of trusted orders: valid, on time and one per event id."""
     job = OrderAnalytics(spark, new_workspace(spark, "clean"), outputs=(CLEAN_TABLE,))
-    return job.replay(recorded_messages(spark, data_dir)).clean.read()
+    return job.replay(recorded_messages(spark, data_dir)).clean.read().drop("msg_offset")
 
 
 def stream_late_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +55,28 @@ def stream_late_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.replay(recorded_messages(spark, data_dir)).result().drop("arrived_at")
 
 
+def recover_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the late table into the stream's clean orders, and return the events this wins back."""
+    folder = new_workspace(spark, "recovery")
+    analytics = OrderAnalytics(spark, f"{folder}/analytics", outputs=(CLEAN_TABLE,))
+    late = LateOrders(spark, f"{folder}/late")
+    with Replay(recorded_messages(spark, data_dir)) as replay:
+        with analytics.start(replay.topic) as cleaning, late.start(replay.topic) as keeping:
+            cleaning.feed(replay)
+            keeping.catch_up()
+    table = CleanTable(spark, f"{folder}/clean")
+    table.merge(analytics.clean.read())
+    table.merge(first_per_key(late.result()), LATE)
+    return table.read().where(F.col("origin") == LATE).select(*ORDER_COLUMNS)
+
+
 def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the topic with limited memory, so that a long-forgotten id passes again."""
     job = ExpiringDedup(spark, new_workspace(spark, "expiring"))
     kept = job.replay(recorded_messages(spark, data_dir)).result()
-    return kept.select("msg_offset", "batch_id", "event_id", "order_id", "total_amount", "event_time")
+    return kept.select(
+        "msg_offset", "batch_id", "event_id", "order_id", "total_amount", "event_time"
+    )
 
 
 def backfill_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,5 +105,5 @@ def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how late events arrive for each payment method, to judge the allowance."""
+    """Estimate how late events arrive for each payment method, to choose an allowance."""
     return delay_quantiles(archived_orders(spark, data_dir))

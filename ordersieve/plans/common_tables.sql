@@ -71,7 +71,7 @@ timed_orders AS MATERIALIZED (
         SELECT 'topic' AS origin, * FROM topic_fields
     )
 ),
-judged_orders AS NOT MATERIALIZED (
+validated_orders AS NOT MATERIALIZED (
     SELECT
         *,
         event_id IS NULL OR order_id IS NULL OR customer_id IS NULL OR product_id IS NULL
@@ -100,8 +100,8 @@ judged_orders AS NOT MATERIALIZED (
         ) AS fields
     FROM timed_orders
 ),
-archive AS (SELECT * FROM judged_orders WHERE origin = 'archive'),
-topic AS (SELECT * FROM judged_orders WHERE origin = 'topic'),
+archive AS (SELECT * FROM validated_orders WHERE origin = 'archive'),
+topic AS (SELECT * FROM validated_orders WHERE origin = 'topic'),
 clean_archive AS (
     SELECT * FROM archive WHERE is_valid
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY msg_offset) = 1
@@ -112,7 +112,7 @@ clean_topic AS (
 ),
 -- The clean archive, and then the topic's events that it lacks.
 merged_orders AS (
-    SELECT * FROM judged_orders WHERE is_valid
+    SELECT * FROM validated_orders WHERE is_valid
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY origin, msg_offset) = 1
 ),
 -- The highest valid event time two or more deliveries earlier.
@@ -126,7 +126,10 @@ delivery_marks AS (
     GROUP BY batch_id
 ),
 valid_topic AS (
-    SELECT *, mark - INTERVAL 2 MINUTE AS cutoff_time, (event_time <= cutoff_time) IS TRUE AS is_late
+    SELECT
+        *,
+        mark - INTERVAL 2 MINUTE AS cutoff_time,
+        (event_time <= cutoff_time) IS TRUE AS is_late
     FROM topic JOIN delivery_marks USING (batch_id)
     WHERE is_valid
 ),

@@ -4,7 +4,9 @@ WITH minutes AS (
         date_trunc('minute', scraped_at) AS minute_start,
         100 * sum(bad.reading) / sum(total.reading) AS pct
     FROM usable_samples AS bad JOIN usable_samples AS total USING (monitor, scraped_at)
-    WHERE bad.metric = 'bad_record_count' AND total.metric = 'raw_record_count' AND total.reading > 0
+    WHERE bad.metric = 'bad_record_count'
+        AND total.metric = 'raw_record_count'
+        AND total.reading > 0
     GROUP BY ALL
 ),
 episodes AS (

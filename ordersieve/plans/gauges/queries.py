@@ -29,7 +29,7 @@ def gauge_series_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame
 
 def snapshots_missed_by_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches and bad records that sampling never sees, as a newer file overwrites them."""
-    return snapshots.missed_by_scrapes(parse_snapshots(_snapshots(spark, data_dir).distinct()))
+    return snapshots.missed_by_scrapes(parse_snapshots(_snapshots(spark, data_dir)))
 
 
 def quality_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,9 @@ from ordersieve.plans.inputs import (
     recorded_orders,
     topic_in_any_order,
 )
+from ordersieve.sources.dataset import use_all_cores
 from ordersieve.sources.replay import Replay
+from ordersieve.sources.topics import FileTopic
 from ordersieve.sources.workspace import new_workspace
 from ordersieve.streaming.monitor import QualityMonitor
 from ordersieve.streaming.publisher import publish_orders
@@ -73,10 +75,11 @@ def stream_quality_monitor_restart(spark: SparkSession, data_dir: str) -> DataFr
 def stream_orders_to_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monitoring chain: publish the archive, monitor that topic, sum up its metrics."""
     folder = new_workspace(spark, "monitoring-chain")
-    topic = topic_in_any_order(spark, f"{folder}/topic")
-    publish_orders(archived_orders(spark, data_dir), topic)
+    topic = FileTopic(f"{folder}/topic")
+    publish_orders(use_all_cores(archived_orders(spark, data_dir), "msg_offset"), topic)
     monitor = QualityMonitor(spark, f"{folder}/monitor", split_deliveries=True)
-    return counter_overview(monitor.run(topic, start="earliest").result())
+    monitor.run(topic_in_any_order(spark, topic.path), start="earliest")
+    return counter_overview(monitor.result())
 
 
 def backfill_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

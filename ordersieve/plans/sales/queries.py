@@ -17,7 +17,12 @@ from ordersieve.sources.replay import EVERY_DELIVERY
 from ordersieve.sources.workspace import new_workspace
 from ordersieve.streaming.analytics import ORDERS_PER_MINUTE, OrderAnalytics
 from ordersieve.streaming.clean_sales import CleanSales, SlidingSales
-from ordersieve.streaming.raw_sales import RawCategorySales, RawSalesHistory, RawWindowedSales
+from ordersieve.streaming.raw_sales import (
+    ClosedWindowSales,
+    RawCategorySales,
+    RawSalesHistory,
+    RawWindowedSales,
+)
 
 
 def backfill_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +31,16 @@ def backfill_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.report_figures(sales.report_totals(clean))
 
 
+def backfill_raw_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per category over every archived row, as the unvalidated stream would show it."""
+    return sales.revenue_by(archived_orders(spark, data_dir), "product_category")
+
+
+def backfill_raw_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per event minute and category over every archived row that has a time."""
+    return sales.windowed_revenue(archived_orders(spark, data_dir), "product_category")
+
+
 def top_cities_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten best cities by clean revenue."""
     clean = clean_archive(spark, data_dir, "event_time", "shipping_city", "total_amount")
@@ -79,6 +94,12 @@ def stream_raw_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(recorded_topic(spark, data_dir)).result()
 
 
+def stream_closed_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw revenue per minute and category with bounded state: each minute once, when it closes."""
+    job = ClosedWindowSales(spark, new_workspace(spark, "closed-sales"))
+    return job.replay(recorded_messages(spark, data_dir), EVERY_DELIVERY).result()
+
+
 def stream_running_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the running raw category revenue showed after each delivery."""
     job = RawSalesHistory(spark, new_workspace(spark, "sales-history"))

@@ -1 +1 @@
-"""Plans that judge orders and look after the quarantine."""
+"""Plans that validate orders and look after the quarantine."""

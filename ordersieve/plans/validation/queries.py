@@ -1,4 +1,4 @@
-"""Judging orders and looking after the quarantine."""
+"""Validating orders and looking after the quarantine."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,11 +16,12 @@ from ordersieve.operators.rule_sets import count_violations, load_rule_sets
 from ordersieve.operators.validation import (
     daily_reason_summary,
     rejected_orders,
+    with_reasons,
     with_rule_results,
     with_verdict,
 )
 from ordersieve.plans.inputs import archived_orders, clean_archive, recorded_topic
-from ordersieve.schema import PENDING, QUARANTINED_ORDER
+from ordersieve.schema import ORDER_COLUMNS, PENDING, QUARANTINED_ORDER
 from ordersieve.sources.dataset import read_table
 from ordersieve.sources.tables import PartitionedTable
 from ordersieve.sources.workspace import new_workspace
@@ -29,17 +30,24 @@ from ordersieve.streaming.ingest import ExplainedQuarantine, Quarantine
 
 def validate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archived row with the result of each validation rule and the overall verdict."""
-    judged = with_verdict(with_rule_results(archived_orders(spark, data_dir)))
-    return judged.select("msg_offset", *[rule.name for rule in ORDER_RULES], "is_bad_record")
+    validated = with_verdict(with_rule_results(archived_orders(spark, data_dir)))
+    return validated.select("msg_offset", *[rule.name for rule in ORDER_RULES], "is_bad_record")
 
 
 def split_valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the archive into a valid table and a quarantine table, and return the valid one."""
     folder = new_workspace(spark, "routes")
-    routes = route_orders(archived_orders(spark, data_dir), f"{folder}/valid", f"{folder}/quarantine")
+    orders = archived_orders(spark, data_dir)
+    routes = route_orders(orders, f"{folder}/valid", f"{folder}/quarantine")
     return routes.valid.drop("batch_id", "arrived_at")
 
 
+def quarantined_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archived row that fails validation, with the names of the rules it broke."""
+    rejected = with_reasons(rejected_orders(archived_orders(spark, data_dir)))
+    return rejected.select("msg_offset", *ORDER_COLUMNS, "reasons")
+
+
 def rule_set_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many archived rows break each rule, and each rule set, of the rule table."""
     rule_sets = load_rule_sets(read_table(spark, data_dir, "quality_rules"))

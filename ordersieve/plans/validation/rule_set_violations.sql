@@ -8,7 +8,8 @@ fired AS (
         WHEN 'required' THEN value IS NULL
         WHEN 'positive' THEN field_name IN ('quantity', 'unit_price', 'total_amount')
             AND try_cast(value AS DOUBLE) <= 0
-        WHEN 'one_of' THEN field_name NOT IN ('quantity', 'unit_price', 'total_amount', 'event_time')
+        WHEN 'one_of' THEN
+            field_name NOT IN ('quantity', 'unit_price', 'total_amount', 'event_time')
             AND value IS NOT NULL AND list_contains(allowed, value) IS NOT TRUE
     END
 )
@@ -20,5 +21,7 @@ SELECT
         SELECT count(DISTINCT row_no) FROM fired
         WHERE fired.rule_set = rules.rule_set AND fired.rule_name = rules.rule_name
     ) AS violations,
-    (SELECT count(DISTINCT row_no) FROM fired WHERE fired.rule_set = rules.rule_set) AS set_violations
+    (
+        SELECT count(DISTINCT row_no) FROM fired WHERE fired.rule_set = rules.rule_set
+    ) AS set_violations
 FROM (SELECT DISTINCT rule_set, rule_name FROM quality_rules) AS rules

@@ -13,12 +13,13 @@ from pyspark.sql import SparkSession
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 
 # Deduplication remembers more ids than a heap can hold, so state goes to local disk, and each
-# micro-batch uploads only its changes.
+# micro-batch uploads only its changes. Counting the state's rows would cost a read per write.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a plain disk, Spark's usual way of renaming a checkpoint file starts several processes.

@@ -1,12 +1,9 @@
 """The input tables: Parquet files or folders named `<table>.parquet` in one data folder."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, TimestampType
 
 from ordersieve.schema import ENVELOPE, MESSAGE, ORDER_PAYLOAD, struct_of
-from ordersieve.sources.files import Location
 
 TABLE_SCHEMAS = {
     "order_events": struct_of(ENVELOPE, ORDER_PAYLOAD),
@@ -34,9 +31,6 @@ TABLE_SCHEMAS = {
     ),
 }
 
-# The usual size of a Parquet row group, the smallest piece that one task can read.
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 def table_path(data_dir: str, table: str) -> str:
     """Where `table` lies in `data_dir`."""
@@ -49,16 +43,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def leaves_cores_idle(table: DataFrame) -> bool:
-    """Whether the table consists of a few small files, too few for a task on every core."""
-    spark = table.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = table.inputFiles()
-    sizes = (Location(spark, unquote(file)).size() for file in files)
-    return 0 < len(files) < cores and sum(sizes) < cores * _ROW_GROUP_BYTES
+    """Whether the table is so small that its scan would keep less than half of the cores busy."""
+    return 2 * table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
 
 
-def use_all_cores(table: DataFrame, unique_column: str) -> DataFrame:
+def use_all_cores(table: DataFrame, spread_by: str) -> DataFrame:
     """Spread a small table over all cores ahead of costly work; a large one is not shuffled."""
     if leaves_cores_idle(table):
-        return table.repartition(table.sparkSession.sparkContext.defaultParallelism, unique_column)
+        return table.repartition(table.sparkSession.sparkContext.defaultParallelism, spread_by)
     return table

@@ -6,8 +6,6 @@ Like checkpoints, they rely on a rename being atomic.
 
 import json
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
@@ -44,15 +42,15 @@ class Location:
         if not self.exists():
             self._fs.mkdirs(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The names of this folder's entries; none if the folder does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._fs.listStatus(self._path)]
+        # Fetched from the JVM as one text, "{path,path}"; a call per entry would take far longer.
+        paths = self._java_class("FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = self._fs.makeQualified(self._path).toString()
+        return f",{listing[1:-1]}".split(f",{folder}/")[1:]
 
     def move_to(self, target: "Location") -> None:
         """Rename this file or folder to `target`, which must not exist yet."""
@@ -71,7 +69,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create or replace this small file. A reader never sees it half written."""
-        with Scratch(self.parent / _DRAFTS) as draft:
+        with Scratch(self.parent / _DRAFTS, "draft") as draft:
             stream = self._fs.create(draft._path)
             try:
                 stream.write(text.encode())
@@ -80,18 +78,6 @@ class Location:
             if not self._fs.rename(draft._path, self._path):
                 self._rename_over(draft)
 
-    @contextmanager
-    def drafted(self) -> Iterator["Location"]:
-        """Yield a hidden path to write to, and give it this name when the block succeeds.
-
-        Readers thus see all of a folder or none of it. If this path exists by then, an earlier
-        attempt has already published it, and the draft is discarded.
-        """
-        with Scratch(self.parent / _DRAFTS) as draft:
-            yield draft
-            if not self.exists():
-                draft.move_to(self)
-
     def _rename_over(self, draft: "Location") -> None:
         """Replace this file on file systems, such as HDFS, whose plain rename refuses to."""
         option = self._java_class("Options$Rename")
@@ -121,14 +107,9 @@ class Scratch:
     written under a name that it has just made up.
     """
 
-    def __init__(self, parent: Location, prefix: str = "draft") -> None:
+    def __init__(self, parent: Location, prefix: str) -> None:
         self.location = parent / f"{prefix}-{uuid.uuid4().hex}"
 
-    def move_to(self, target: Location) -> None:
-        """Give the content a lasting name; it can still be removed through this object."""
-        self.location.move_to(target)
-        self.location = target
-
     def remove(self) -> None:
         self.location._fs.delete(self.location._path, True)
 
@@ -137,3 +118,23 @@ class Scratch:
 
     def __exit__(self, *_error: object) -> None:
         self.remove()
+
+
+class Draft(Scratch):
+    """A hidden path to write to, which is renamed to `target` when the `with` block succeeds.
+
+    Readers thus see all of a folder or none of it. If `target` exists by then, an earlier attempt
+    has already published it, and the draft is discarded.
+    """
+
+    def __init__(self, target: Location) -> None:
+        super().__init__(target.parent / _DRAFTS, "draft")
+        self.published = False
+        self._target = target
+
+    def __exit__(self, error_type: type | None, *_error: object) -> None:
+        if error_type or self._target.exists():
+            self.remove()
+        else:
+            self.location.move_to(self._target)
+            self.location, self.published = self._target, True

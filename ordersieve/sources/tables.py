@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,9 @@ from pyspark.sql.types import LongType, StructType
 
 from ordersieve.schema import struct_of
 from ordersieve.session import PARQUET_DEFAULTS, defaults
-from ordersieve.sources.files import Location, Scratch
+from ordersieve.sources.files import Draft, Location
 
-_VERSION_FOLDER = re.compile(r"(commit|snapshot)=(-?\d+)")
+_VERSION_FOLDER = re.compile(r"(commit|snapshot)=(\d+)(?:-batch(-?\d+))?")
 _VERSION_COLUMN = "_version"
 
 # Superseded snapshots are kept for a while, for retries and for readers that are still at work.
@@ -38,6 +39,9 @@ class PartitionedTable:
         self.path = path
         self.schema = schema
         self.partition = partition
+        others = {name.split("=")[0] for name in Location(spark, path).names() if "=" in name}
+        if others - {partition}:
+            raise ValueError(f"{path} holds a table that is not laid out by {partition}")
 
     def read(self) -> DataFrame:
         if not Location(self.spark, self.path).exists():
@@ -62,39 +66,43 @@ class PartitionedTable:
 class _Version(NamedTuple):
     number: int
     kind: str
+    batch: int | None
 
     @property
     def folder(self) -> str:
-        return f"{self.kind}={self.number}"
+        return f"{self.kind}={self.number}" + ("" if self.batch is None else f"-batch{self.batch}")
+
+    def is_before(self, batch: int | None) -> bool:
+        return batch is None or self.batch is None or self.batch < batch
 
 
 class VersionedTable:
-    """A Parquet table for one writer, in which every write is a numbered folder.
+    """A Parquet table, for one writer at a time, in which every write is a numbered folder.
 
     `commit=N` adds rows and `snapshot=N` supersedes everything before it. A folder appears all
-    at once, and a number that is already taken is not written again. A streaming job passes its
-    micro-batch number, which makes a retried micro-batch harmless.
+    at once. A streaming job passes the rising number of its `batch`, which becomes part of the
+    folder's name; a batch that the table already has is not added again.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
         self.spark = spark
         self.schema = schema
         self.root = Location(spark, path)
-        self._written: dict[_Version, Scratch] = {}
+        self._written: dict[_Version, Draft] = {}
 
-    def append(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
-        return self._publish(rows, "commit", version)
+        return self._publish(rows, "commit", batch)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
-        stored = self._publish(rows, "snapshot", version)
+        stored = self._publish(rows, "snapshot", batch)
         self._retire_own_versions()
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were before the version `before` was written."""
-        return self._read(self._live_versions(before))
+        """The table's rows, now or as they were when the batch `before` began."""
+        return self.read_folders(self.live_folders(before))
 
     def stream(self) -> DataFrame:
         """The rows of a table that is only appended to, as a stream of whole commits."""
@@ -103,39 +111,37 @@ class VersionedTable:
         return reader.parquet(self.root.path)
 
     def next_version(self) -> int:
-        return max((version.number for version in self._versions()), default=-1) + 1
-
-    def live_folders(self, before: int | None = None) -> int:
-        """How many folders `read` has to open."""
-        return len(self._live_versions(before))
-
-    def _versions(self) -> list[_Version]:
-        matches = (_VERSION_FOLDER.fullmatch(name) for name in self.root.names())
-        return sorted(_Version(int(match[2]), match[1]) for match in matches if match)
-
-    def _live_versions(self, before: int | None) -> list[_Version]:
-        versions = [v for v in self._versions() if before is None or v.number < before]
-        snapshots = [index for index, v in enumerate(versions) if v.kind == "snapshot"]
-        return versions[max(snapshots, default=0) :]
-
-    def _read(self, versions: Sequence[_Version]) -> DataFrame:
-        if not versions:
+        """The number that the next write will get."""
+        return _number_after(self._versions())
+
+    def live_folders(self, before: int | None = None) -> list[str]:
+        """The folders that hold the rows of `read`: the last snapshot and all commits since."""
+        versions = list(takewhile(lambda version: version.is_before(before), self._versions()))
+        snapshots = [index for index, version in enumerate(versions) if version.kind == "snapshot"]
+        return [(self.root / v.folder).path for v in versions[max(snapshots, default=0) :]]
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        if not folders:
             return empty_frame(self.spark, self.schema)
-        folders = [(self.root / version.folder).path for version in versions]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _publish(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
-        version = _Version(self.next_version() if number is None else number, kind)
+    def _versions(self) -> list[_Version]:
+        matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.root.names()))
+        return sorted(_Version(int(m[2]), m[1], int(m[3]) if m[3] else None) for m in matches)
+
+    def _publish(self, rows: DataFrame, kind: str, batch: int | None) -> DataFrame:
+        versions = self._versions()
+        retried = [version for version in versions if batch is not None and version.batch == batch]
+        version = retried[0] if retried else _Version(_number_after(versions), kind, batch)
         target = self.root / version.folder
-        draft = Scratch(self.root / "_drafts")
+        draft = Draft(target)
         # A retry runs the write too: Spark saves a micro-batch's state while its rows are read.
-        write_parquet(rows.select(*self.schema.names), draft.location)
-        if target.exists():
-            draft.remove()
-        else:
-            draft.move_to(target)
+        with draft as folder:
+            write_parquet(rows.select(*self.schema.names), folder)
+        if draft.published:
             self._written[version] = draft
-        return self._read([version])
+        return self.read_folders([target.path])
 
     def _retire_own_versions(self) -> None:
         """Remove long superseded versions, but only those that this object wrote itself."""
@@ -146,6 +152,10 @@ class VersionedTable:
                 self._written.pop(version).remove()
 
 
+def _number_after(versions: Sequence[_Version]) -> int:
+    return versions[-1].number + 1 if versions else 0
+
+
 class KeyedTable:
     """A table with one row per key that takes upserts at a cost that follows their own size.
 
@@ -171,29 +181,35 @@ class KeyedTable:
             spark, path, struct_of(schema, **{_VERSION_COLUMN: LongType()})
         )
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert or replace `rows`, which hold each key at most once; return them as stored."""
-        version = self._changes.next_version() if version is None else version
-        changed = rows.select(*self.schema.names, F.lit(version).cast("long").alias(_VERSION_COLUMN))
-        if self._changes.live_folders(before=version) < self.compact_after:
-            stored = self._changes.append(changed, version)
+        version = self._changes.next_version()
+        stamp = F.lit(version).cast("long").alias(_VERSION_COLUMN)
+        changed = rows.select(*self.schema.names, stamp)
+        if len(self._changes.live_folders(before=batch)) < self.compact_after:
+            stored = self._changes.append(changed, batch)
         else:
-            everything = changed.unionByName(self._changes.read(before=version))
-            stored = self._changes.replace(self._current(everything), version)
-        return stored.where(F.col(_VERSION_COLUMN) == version).drop(_VERSION_COLUMN)
+            everything = changed.unionByName(self._changes.read(before=batch))
+            stored = self._changes.replace(self._current(everything), batch)
+            stored = stored.where(F.col(_VERSION_COLUMN) == version)
+        return stored.drop(_VERSION_COLUMN)
 
     def read(
         self,
         before: int | None = None,
         narrow: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """One row per key, now or before the version `before` was written.
+        """One row per key, now or as it was when the batch `before` began.
 
         `narrow` filters the stored rows ahead of the shuffle. Whenever it keeps an outdated row
         of a key, it must keep the current one too.
         """
-        stored = self._changes.read(before)
-        return self._current(narrow(stored) if narrow else stored).select(*self.schema.names)
+        folders = self._changes.live_folders(before)
+        stored = self._changes.read_folders(folders)
+        if narrow:
+            stored = narrow(stored)
+        # Within one folder each key occurs once, so a freshly compacted table needs no shuffle.
+        return (self._current(stored) if len(folders) > 1 else stored).select(*self.schema.names)
 
     def _current(self, stored: DataFrame) -> DataFrame:
         values = F.struct(*[name for name in stored.columns if name not in self.keys])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from ordersieve.schema import ARRIVAL_ORDER, MESSAGE
-from ordersieve.sources.files import Location
+from ordersieve.sources.files import Draft, Location
 from ordersieve.sources.tables import write_parquet
 
 Start = Literal["earliest", "latest"]
@@ -104,8 +104,9 @@ class KafkaTopic:
 class FileTopic:
     """A topic kept as Parquet files; each publication appears at once, as a new subfolder.
 
-    `max_bytes_per_trigger` limits the size of a micro-batch, at the price of cutting through
-    deliveries. `tasks` spreads each micro-batch over that many tasks, for topics with few files.
+    The folder must exist before it is read. `max_bytes_per_trigger` limits the size of a
+    micro-batch, at the price of cutting through deliveries. `tasks` spreads each micro-batch over
+    that many tasks, for topics with few files.
     """
 
     path: str
@@ -118,11 +119,9 @@ class FileTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages published so far, as a table."""
-        Location(spark, self.path).make_folder()
         return spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
 
     def stream(self, spark: SparkSession, start: Start, checkpoint_dir: str) -> DataFrame:
-        Location(spark, self.path).make_folder()
         reader = _folder_reader(spark, self.max_bytes_per_trigger)
         messages = reader.schema(MESSAGE).parquet(self.path)
         if self.tasks:
@@ -156,7 +155,7 @@ class FileTopic:
         stamped = messages.withColumns(
             {column: value for column, value in envelope.items() if column not in messages.columns}
         )
-        with (Location(messages.sparkSession, self.path) / name).drafted() as draft:
+        with Draft(Location(messages.sparkSession, self.path) / name) as draft:
             write_parquet(stamped.select(*MESSAGE.names), draft)
 
     def _starting_point(
@@ -189,7 +188,6 @@ class JsonLinesFolder:
     def stream(self, spark: SparkSession, start: Start, checkpoint_dir: str) -> DataFrame:
         if start != "earliest":
             raise ValueError("lines have no position, so a landing folder is read from the start")
-        Location(spark, self.path).make_folder()
         lines = _folder_reader(spark, self.max_bytes_per_trigger).text(self.path)
         not_blank = F.col("value").rlike(r"\S")
         return lines.where(not_blank).select(F.col("value").cast("binary").alias("payload"))

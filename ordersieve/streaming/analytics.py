@@ -14,11 +14,12 @@ from ordersieve.functions.times import utc_text
 from ordersieve.operators.sales import SALES_REPORTS, orders_per_window
 from ordersieve.operators.validation import split
 from ordersieve.schema import (
+    ARRIVAL_ORDER,
     ORDER,
-    ORDER_COLUMNS,
     QUARANTINED_ORDER,
     RECEIVED_ORDER,
     WINDOW,
+    pick,
     struct_of,
 )
 from ordersieve.sources.files import Location
@@ -37,6 +38,7 @@ ALL_OUTPUTS = (CLEAN_TABLE, QUARANTINE_TABLE, ORDERS_PER_MINUTE, *(r.name for r
 _VALID_MESSAGE = struct_of(
     RECEIVED_ORDER, cutoff_time=TimestampType(), next_cutoff_time=TimestampType()
 )
+_CLEAN_ORDER = struct_of(pick(RECEIVED_ORDER, ["msg_offset"]), ORDER)
 _MINUTE_COUNT = struct_of(WINDOW, orders_count=LongType())
 
 
@@ -72,7 +74,7 @@ class MinuteCounts:
 class OrderAnalytics(CutoffJob):
     """Validate the order stream, quarantine what is bad, deduplicate the rest and report sales.
 
-    The job is two queries in a row. The first parses and judges each message once, and writes it
+    The job is two queries in a row. The first parses and checks each message once, and writes it
     to the quarantine or to a table of valid messages. The second deduplicates that table in one
     state store and feeds all other outputs. The clean table and the minute counts take each
     event's first message that is on time; the running reports take its first, late or not.
@@ -85,13 +87,12 @@ class OrderAnalytics(CutoffJob):
     def __post_init__(self) -> None:
         if unknown := set(self.outputs) - set(ALL_OUTPUTS):
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
-        self.clean = VersionedTable(self.spark, self.output(CLEAN_TABLE), ORDER)
+        self.clean = VersionedTable(self.spark, self.output(CLEAN_TABLE), _CLEAN_ORDER)
         self.quarantine = VersionedTable(
             self.spark, self.output(QUARANTINE_TABLE), QUARANTINED_ORDER
         )
         self.minutes = MinuteCounts(self)
         self.totals = RunningReports(self, [r for r in SALES_REPORTS if r.name in self.outputs])
-        self._valid = VersionedTable(self.spark, self.state("valid_messages"), _VALID_MESSAGE)
         self._finished = Location(self.spark, self.state("finished"))
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
@@ -103,8 +104,8 @@ class OrderAnalytics(CutoffJob):
             writers["dedup"] = for_each_batch(winners, self._deliver, "update")
         return writers
 
-    def take_in(self, judged: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
-        valid, rejected = split(judged)
+    def take_in(self, validated: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
+        valid, rejected = split(validated)
         if self._contests:
             self._valid.append(valid, number)
         if QUARANTINE_TABLE in self.outputs:
@@ -135,12 +136,20 @@ class OrderAnalytics(CutoffJob):
     def _contests(self) -> dict[str, Contest]:
         contests = {}
         if CLEAN_TABLE in self.outputs or ORDERS_PER_MINUTE in self.outputs:
-            columns = ORDER_COLUMNS if CLEAN_TABLE in self.outputs else ("event_time",)
+            columns = _CLEAN_ORDER.names if CLEAN_TABLE in self.outputs else ("event_time",)
             contests["on_time"] = Contest((*columns, "next_cutoff_time"), ~is_late())
         if self.totals.reports:
             contests["any_time"] = Contest(self.totals.columns, F.lit(True))
         return contests
 
+    @cached_property
+    def _valid(self) -> VersionedTable:
+        """The table between the two queries, with just the columns that the second one reads."""
+        used = {*ARRIVAL_ORDER, "event_id", "event_time", "cutoff_time"}
+        used.update(*(contest.columns for contest in self._contests.values()))
+        schema = pick(_VALID_MESSAGE, [name for name in _VALID_MESSAGE.names if name in used])
+        return VersionedTable(self.spark, self.state("valid_messages"), schema)
+
     def _deliver(self, winners: DataFrame, number: int) -> None:
         def winners_of(contest: str) -> DataFrame:
             return winners.where(F.isnotnull(contest)).select(f"{contest}.*")

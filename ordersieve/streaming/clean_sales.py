@@ -114,7 +114,8 @@ class SlidingSales(CleanOrderJob):
 
     @cached_property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.output("sliding_sales"), _WINDOW_TOTALS, _WINDOW_KEY.names)
+        path = self.output("sliding_sales")
+        return KeyedTable(self.spark, path, _WINDOW_TOTALS, _WINDOW_KEY.names)
 
     def columns(self) -> Sequence[str]:
         return "event_time", "product_category", "total_amount"

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ordersieve.functions.rules import LATENESS_ALLOWANCE, ORDER_RULES, Rule
-from ordersieve.functions.times import micros
+from ordersieve.functions.times import micros, micros_between
 from ordersieve.operators.validation import with_verdict
 from ordersieve.operators.wire import parse_orders
 from ordersieve.sources.files import Location
@@ -40,14 +40,18 @@ class CutoffLog:
     The entry of the micro-batch before is kept as well, for the case of a retry.
     """
 
-    def __init__(self, file: Location, allowance: timedelta) -> None:
+    def __init__(self, file: Location, allowance: timedelta, max_lead: timedelta | None) -> None:
         self._file = file
         self._allowance = micros(allowance)
+        self._max_lead = max_lead
 
-    def advance(self, judged: DataFrame, number: int) -> list[Delivery]:
+    def advance(self, validated: DataFrame, number: int) -> list[Delivery]:
         """The deliveries of micro-batch `number`, in order. Only one row each is fetched."""
-        valid_time = F.when(~F.col("is_bad_record"), F.unix_micros("event_time"))
-        proposals = judged.groupBy("batch_id").agg(F.max(valid_time) - self._allowance).collect()
+        trusted = ~F.col("is_bad_record")
+        if self._max_lead is not None:
+            trusted &= micros_between("arrived_at", "event_time") <= micros(self._max_lead)
+        highest = F.max(F.when(trusted, F.unix_micros("event_time")))
+        proposals = validated.groupBy("batch_id").agg(highest - self._allowance).collect()
 
         before = self._entries().get(number - 1, (None, None))
         cutoff, next_cutoff = before
@@ -92,26 +96,32 @@ def is_late() -> Column:
 
 @dataclass(kw_only=True)
 class CutoffJob(StreamJob):
-    """A job that validates messages and applies the lateness cut-off to them."""
+    """A job that validates messages and applies the lateness cut-off to them.
+
+    One sender whose clock is years ahead makes all later messages late. With `max_lead`, an event
+    time that lies further than that after its arrival does not move the cut-off.
+    """
 
     rules: Sequence[Rule] = ORDER_RULES
     allowance: timedelta = LATENESS_ALLOWANCE
+    max_lead: timedelta | None = None
 
     needs_whole_deliveries: ClassVar[bool] = True
 
     @abstractmethod
-    def take_in(self, judged: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
+    def take_in(self, validated: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
         """Handle one micro-batch of orders, which carry their verdict and cut-offs."""
 
     @cached_property
     def cutoffs(self) -> CutoffLog:
-        return CutoffLog(Location(self.spark, self.state("cutoffs.json")), self.allowance)
+        file = Location(self.spark, self.state("cutoffs.json"))
+        return CutoffLog(file, self.allowance, self.max_lead)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        judged = with_verdict(parse_orders(messages), self.rules)
-        return {"intake": for_each_batch(judged, self._take_in)}
+        validated = with_verdict(parse_orders(messages), self.rules)
+        return {"intake": for_each_batch(validated, self._take_in)}
 
-    def _take_in(self, judged: DataFrame, number: int) -> None:
-        with cached(judged):
-            deliveries = self.cutoffs.advance(judged, number)
-            self.take_in(with_cutoffs(judged, deliveries), deliveries, number)
+    def _take_in(self, validated: DataFrame, number: int) -> None:
+        with cached(validated):
+            deliveries = self.cutoffs.advance(validated, number)
+            self.take_in(with_cutoffs(validated, deliveries), deliveries, number)

@@ -17,7 +17,7 @@ from ordersieve.streaming.job import StreamJob
 from ordersieve.streaming.sinks import to_console, to_files
 
 PAYLOAD_TEXT = struct_of(ENVELOPE, value=StringType())
-JUDGED_ORDER = struct_of(ORDER, is_bad_record=BooleanType())
+VALIDATED_ORDER = struct_of(ORDER, is_bad_record=BooleanType())
 EXPLAINED_REJECT = struct_of(
     ENVELOPE, event_id=StringType(), reasons=StringType(), payload=StringType()
 )
@@ -43,11 +43,11 @@ class ValidatedIngest(StreamJob):
     rules: Sequence[Rule] = ORDER_RULES
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        judged = with_verdict(parse_orders(messages), self.rules).select(*JUDGED_ORDER.names)
-        return {"orders": to_files(judged, self.output("orders"))}
+        validated = with_verdict(parse_orders(messages), self.rules).select(*VALIDATED_ORDER.names)
+        return {"orders": to_files(validated, self.output("orders"))}
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(JUDGED_ORDER).parquet(self.output("orders"))
+        return self.spark.read.schema(VALIDATED_ORDER).parquet(self.output("orders"))
 
 
 @dataclass(kw_only=True)

@@ -1,5 +1,6 @@
 """The life cycle that all streaming jobs share."""
 
+import uuid
 from abc import ABC, abstractmethod
 from dataclasses import KW_ONLY, dataclass
 from datetime import timedelta
@@ -29,12 +30,14 @@ class RunningJob:
         """Return once all that the source holds has reached every output."""
         for query in self.queries:
             query.processAllAvailable()
+        self._require_active()
 
     def feed(self, replay: Replay, steps: int | None = None) -> None:
         """Release the next steps of `replay`, or all, each as a micro-batch of its own."""
         for _ in range(replay.remaining if steps is None else steps):
             replay.release()
             self.queries[0].processAllAvailable()
+            self._require_active()
         self.catch_up()
 
     def wait(self) -> None:
@@ -53,6 +56,11 @@ class RunningJob:
         for query in self.queries:
             query.stop()
 
+    def _require_active(self) -> None:
+        for query in self.queries:
+            if not query.isActive:
+                raise query.exception() or RuntimeError(f"the query {query.name} was stopped")
+
     def __enter__(self) -> Self:
         return self
 
@@ -99,6 +107,7 @@ class StreamJob(ABC):
         """
         if self.needs_whole_deliveries and not source.whole_deliveries:
             raise ValueError(f"{type(self).__name__} needs a source that keeps deliveries whole")
+        self._pair_folders()
         running = RunningJob()
         try:
             with defaults(self.spark, streaming_defaults(self.spark, self.checkpoints.scheme)):
@@ -144,3 +153,22 @@ class StreamJob(ABC):
         """Print what a micro-batch emitted, if the job has a console."""
         if self.console:
             self.console.show(f"Batch {number}: {title}", rows)
+
+    def _pair_folders(self) -> None:
+        """Mark output and checkpoint with one id, or confirm that they carry the same.
+
+        With a new checkpoint, batch numbers would start again and the old tables would take the
+        new batches for retries. With new tables, all that was read before would be missing.
+        """
+        in_checkpoint = self.checkpoints / "_checkpoint_id.json"
+        in_output = Location(self.spark, self.output("_output_id.json"))
+        if in_output.exists():
+            paired = in_checkpoint.exists() and in_checkpoint.read_json() == in_output.read_json()
+        else:
+            paired = all(name.startswith(("_", ".")) for name in self.checkpoints.names())
+            if paired:
+                pair_id = uuid.uuid4().hex
+                in_checkpoint.write_json(pair_id)
+                in_output.write_json(pair_id)
+        if not paired:
+            raise ValueError(f"{self.checkpoints.path} is not the checkpoint of {self.output_dir}")

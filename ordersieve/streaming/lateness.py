@@ -25,8 +25,8 @@ class LateOrders(CutoffJob):
     def table(self) -> VersionedTable:
         return VersionedTable(self.spark, self.output("late_orders"), LATE_ORDER)
 
-    def take_in(self, judged: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
-        late = split(judged).valid.where(is_late())
+    def take_in(self, validated: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
+        late = split(validated).valid.where(is_late())
         self.show("late_orders", number, self.table.append(late, number))
 
     def result(self) -> DataFrame:
@@ -50,8 +50,8 @@ class ExpiringDedup(CutoffJob):
         schema = pick(ORDER, ["event_id", "event_time"])
         return VersionedTable(self.spark, self.state("remembered_ids"), schema)
 
-    def take_in(self, judged: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
-        on_time = split(judged).valid.where(~is_late())
+    def take_in(self, validated: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
+        on_time = split(validated).valid.where(~is_late())
         # What one delivery keeps decides about the next, so a backlog is taken one at a time.
         for delivery in deliveries:
             arrivals = on_time.where(F.col("batch_id") == delivery.batch_id)

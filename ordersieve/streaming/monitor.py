@@ -79,7 +79,7 @@ class QualityMonitor(StreamJob):
         return self.table.read()
 
     def _publish_latest(self, counters: dict[str, int]) -> None:
-        gauges = "".join(f"# TYPE {name} gauge\n{name} {value}\n" for name, value in counters.items())
+        gauges = "".join(f"# TYPE {name} gauge\n{name} {counters[name]}\n" for name in counters)
         Location(self.spark, self.output("metrics.json")).write_json(counters)
         Location(self.spark, self.output("metrics.prom")).write_text(gauges)
 

@@ -113,9 +113,8 @@ class PendingSettlement(StreamJob):
     def _match(self, events: DataFrame, number: int) -> None:
         new = self._events.append(events, number)
         earliest, latest = time_range(new, "event_time")
-        nearby = self._events.read().where(
-            F.col("event_time").between(shift(earliest, -self.deadline), shift(latest, self.deadline))
-        )
+        reach = shift(earliest, -self.deadline), shift(latest, self.deadline)
+        nearby = self._events.read().where(F.col("event_time").between(*reach))
         touched = join_lookup(nearby, new.select("order_id").distinct(), ["order_id"], "msg_offset")
         matches = settlements(touched, self.deadline)
         self.show("settlements", number, self.table.upsert(matches, number))

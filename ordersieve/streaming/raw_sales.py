@@ -1,4 +1,4 @@
-"""Running revenue straight from the topic, with nothing validated, deduplicated or dropped."""
+"""Running revenue straight from the topic, with nothing validated or deduplicated."""
 
 from dataclasses import dataclass
 from datetime import timedelta
@@ -11,16 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from ordersieve.functions.money import money_sum
-from ordersieve.functions.times import MINUTE
+from ordersieve.functions.rules import LATENESS_ALLOWANCE
+from ordersieve.functions.times import MINUTE, interval_text
 from ordersieve.operators.sales import revenue_by, windowed_revenue
 from ordersieve.operators.wire import parse_orders
 from ordersieve.schema import WINDOW, struct_of
 from ordersieve.sources.tables import VersionedTable
 from ordersieve.streaming.job import StreamJob
-from ordersieve.streaming.sinks import cached, for_each_batch
+from ordersieve.streaming.sinks import cached, for_each_batch, to_files
 
 _SALES_FIELDS = ("product_category", "total_amount")
 _CATEGORY_TOTAL = struct_of(product_category=StringType(), total_sales=DoubleType())
+_WINDOW_TOTAL = struct_of(WINDOW, _CATEGORY_TOTAL)
 
 
 class RawCategorySales(StreamJob):
@@ -52,8 +54,7 @@ class RawWindowedSales(StreamJob):
 
     @cached_property
     def table(self) -> VersionedTable:
-        schema = struct_of(WINDOW, _CATEGORY_TOTAL)
-        return VersionedTable(self.spark, self.output("windowed_sales"), schema)
+        return VersionedTable(self.spark, self.output("windowed_sales"), _WINDOW_TOTAL)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         orders = parse_orders(messages, (*_SALES_FIELDS, "event_timestamp"))
@@ -67,6 +68,29 @@ class RawWindowedSales(StreamJob):
         self.show("windowed_sales", number, self.table.replace(totals, number))
 
 
+@dataclass(kw_only=True)
+class ClosedWindowSales(StreamJob):
+    """Revenue per window of event time and category, appended once when the window closes.
+
+    Unlike `RawWindowedSales` it can run forever, because only open windows are kept. Spark's
+    watermark closes a window `allowance` after its end, and drops what comes for it afterwards.
+    """
+
+    window: timedelta = MINUTE
+    allowance: timedelta = LATENESS_ALLOWANCE
+
+    needs_whole_deliveries: ClassVar[bool] = True
+
+    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+        orders = parse_orders(messages, (*_SALES_FIELDS, "event_timestamp"))
+        watermarked = orders.withWatermark("event_time", interval_text(self.allowance))
+        totals = windowed_revenue(watermarked, "product_category", self.window)
+        return {"closed_windows": to_files(totals, self.output("closed_windows"))}
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(_WINDOW_TOTAL).parquet(self.output("closed_windows"))
+
+
 class RawSalesHistory(StreamJob):
     """Every emission of the running category revenue, under the last delivery it includes."""
 
@@ -81,7 +105,10 @@ class RawSalesHistory(StreamJob):
         totals = (
             parse_orders(messages, _SALES_FIELDS)
             .groupBy("product_category")
-            .agg(money_sum("total_amount").alias("total_sales"), F.max("batch_id").alias("batch_id"))
+            .agg(
+                money_sum("total_amount").alias("total_sales"),
+                F.max("batch_id").alias("batch_id"),
+            )
         )
         return {"sales_history": for_each_batch(totals, self._emit, "complete")}
 

@@ -31,7 +31,9 @@ def to_files(
     return writer.partitionBy(*partition_by) if partition_by else writer
 
 
-def for_each_batch(stream: DataFrame, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, handle: BatchHandler, mode: str = "append"
+) -> DataStreamWriter:
     """Call `handle(rows, number)` for each micro-batch, and again if the batch is retried.
 
     If the stream has state, `handle` must read all rows, because that is when state is saved.

@@ -97,7 +97,8 @@ def _messages(random: Random) -> list[dict]:
         payload = payload_of(content)
         if random.random() < 0.06:
             payload = random.choice([*_UNREADABLE, payload.replace(b"TT", b"T\xe9\xf0\x9f")])
-        envelope = {"msg_offset": offset, "batch_id": _BATCH_IDS[position], "arrived_at": at(second)}
+        batch_id = _BATCH_IDS[position]
+        envelope = {"msg_offset": offset, "batch_id": batch_id, "arrived_at": at(second)}
         rows.append({**envelope, "payload": payload})
     return rows
 
@@ -112,7 +113,8 @@ def _snapshots(random: Random) -> list[dict]:
             second = random.choice([second, 5 * math.ceil(second / 5)])
             batch_id = random.choice([batch_id + 1] * 6 + [batch_id, batch_id + 3, 0])
             counters = {name: random.randrange(50) for name in COUNTERS}
-            counters[random.choice([*COUNTERS, "extra"])] = random.choice([7, "7", 7.5, None, 2**70])
+            odd_key = random.choice([*COUNTERS, "extra"])
+            counters[odd_key] = random.choice([7, "7", 7.5, None, 2**70])
             body = json.dumps(counters)
             if monitor == "broken" or index == 0 or random.random() < 0.15:
                 body = random.choice([None, "", body[:-1], "[]", "7"])

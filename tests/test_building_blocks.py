@@ -15,7 +15,10 @@ from ordersieve.session import defaults
 from tests.results import assert_same_rows, rows_of
 
 ROWS = 30_000
-SHUFFLED_JOINS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SHUFFLED_JOINS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 @pytest.fixture
@@ -47,7 +50,9 @@ def test_group_aggregates_equal_a_window_and_spread_the_hot_key(skewed):
     assert largest_task_share(joined) < 0.25
 
 
-@pytest.mark.parametrize(("limit", "strategy"), [(2**20, "BroadcastHashJoin"), (99, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "strategy"), [(2**20, "BroadcastHashJoin"), (99, "SortMergeJoin")]
+)
 def test_a_lookup_is_broadcast_only_if_it_is_small(skewed, capsys, limit, strategy):
     lookup = skewed.select("key", (-F.col("key")).alias("label")).distinct()
     joined = join_lookup(skewed, lookup, ["key"], spread_by="id", max_broadcast_bytes=limit)
@@ -87,4 +92,5 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     ]
     table = pa.table(list(zip(*edges)), names=["a", "b"])
     components = connected_components(spark.createDataFrame(table), "a", "b")
-    assert_same_rows(components, [(n, min(group)) for group in (chain, spokes, ring) for n in group])
+    expected = [(node, min(group)) for group in (chain, spokes, ring) for node in group]
+    assert_same_rows(components, expected)

@@ -53,10 +53,23 @@ def test_build_extend_and_repair_tables(spark, run, read, tmp_path):
 
     origins = [("a", "archive"), ("d", "topic"), ("b", "quarantine")]
     assert_same_rows(read("clean", "event_id", "origin"), origins)
-    assert_same_rows(read_quarantine(spark, str(tmp_path / "compacted")).select("event_id"), [("c",)])
+    compacted = read_quarantine(spark, str(tmp_path / "compacted"))
+    assert_same_rows(compacted.select("event_id"), [("c",)])
     assert_same_rows(read("sales/daily_sales", "orders_count", "total_sales"), [(2, 50.0)])
 
 
+def test_the_tables_of_a_stopped_job_can_be_repaired_but_not_those_of_a_file_sink(run, read):
+    run("publish @orders --files @topic")
+    run("stream analytics --files @topic --output @out --available-now")
+    run("merge-clean --orders @out/clean_table --clean @clean")
+    run("recheck --quarantine @out/quarantine_table --clean @clean --statuses SUCCESS PENDING")
+    assert_same_rows(read("clean", "event_id", "origin"), [("a", "topic"), ("b", "quarantine")])
+
+    run("stream quarantine --files @topic --output @sink --available-now")
+    with pytest.raises(ValueError, match="not a versioned table"):
+        run("recheck --quarantine @sink/quarantine --clean @clean")
+
+
 def test_list_and_run_plans(run, read, small_data, capsys):
     run("list")
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)

@@ -86,9 +86,9 @@ def test_a_recheck_moves_rows_once(spark, tmp_path):
     again = quarantine_jobs.recheck_quarantine(quarantine, clean, lenient)
 
     assert parquet_files(tmp_path) == files
-    assert_same_rows(
-        outcomes.drop("event_id"), [(0, "duplicate"), (2, "admitted"), (3, "duplicate"), (4, "rejected")]
-    )
+    by_offset = dict(rows_of(outcomes, "msg_offset", "outcome"))
+    assert by_offset == {0: "duplicate", 2: "admitted", 3: "duplicate", 4: "rejected"}
+    assert outcomes.count() == len(by_offset)
     assert rows_of(again) == [(4, "broken", "rejected")]
     assert rows_of(quarantine.read(), "event_id") == [("broken",)]
     assert_same_rows(
@@ -149,4 +149,5 @@ def test_a_retried_batch_replaces_its_history_row_and_bad_files_are_set_aside(sp
     load_snapshots(frame(spark, "metric_snapshots", snapshots[:3]), *paths)
     assert rows_of(spark.read.parquet(paths[1]), "snapshot_id", "body") == [(1, "{")]
     history = load_snapshots(frame(spark, "metric_snapshots", snapshots), *paths)
-    assert_same_rows(history.select("run_no", "batch_id", "raw_record_count"), [(1, 5, 1), (2, 5, 9)])
+    batches = history.select("run_no", "batch_id", "raw_record_count")
+    assert_same_rows(batches, [(1, 5, 1), (2, 5, 9)])

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ordersieve.functions.times import utc_date
 from ordersieve.models.payment_failure import score_recent_payments
 from ordersieve.models.quality_anomalies import PROBLEM_COUNTERS, score_batches
 from ordersieve.models.volume_forecast import forecast_latest_day
@@ -69,7 +68,7 @@ def test_without_anything_to_learn_from_the_odds_are_even(spark):
 
 
 def test_the_volume_forecast_beats_a_flat_one(spark, medium_data):
-    messages = archived_orders(spark, medium_data).toArrow().to_pandas().drop_duplicates("msg_offset")
+    messages = archived_orders(spark, medium_data).distinct().toArrow().to_pandas()
     day = messages.arrived_at.dt.floor("D")
     earlier, target = messages[day < day.max()], messages[day == day.max()]
     flat = earlier.product_category.value_counts() / (24 * (day.nunique() - 1))
@@ -88,10 +87,11 @@ def test_the_volume_forecast_ignores_a_past_rush_and_the_target_day(spark):
     def arrivals(day, hour, messages):
         return [order(arrived_at=at(day * DAY + hour * HOUR))] * messages
 
-    usual = [row for day in range(1, 5) for hour in range(3) for row in arrivals(day, hour, hour + 1)]
+    hours = [arrivals(day, hour, hour + 1) for day in range(1, 5) for hour in range(3)]
+    usual = [row for hour in hours for row in hour]
     result = forecast_latest_day(archive(spark, *usual, *arrivals(4, 1, 500), *arrivals(5, 0, 77)))
-    expected = result.where("forecast_count > 0").select("actual_count", F.round("forecast_count", 6))
-    assert_same_rows(expected, [(77, 1.0), (0, 2.0), (0, 3.0)])
+    busy = result.where("forecast_count > 0").select("actual_count", F.round("forecast_count", 6))
+    assert_same_rows(busy, [(77, 1.0), (0, 2.0), (0, 3.0)])
 
 
 def test_the_volume_forecast_is_finite_for_sparse_and_awkward_history(spark, awkward_data):
@@ -101,7 +101,7 @@ def test_the_volume_forecast_is_finite_for_sparse_and_awkward_history(spark, awk
         assert sum(forecasts) > 0 and all(0 <= value < math.inf for value in forecasts)
 
 
-def test_anomalies_are_judged_by_each_monitors_own_normal(spark):
+def test_anomalies_are_measured_against_each_monitors_own_normal(spark):
     """A fifth of bad records is an incident for one monitor and everyday life for the other."""
     random = np.random.default_rng(11)
     snapshots = []

@@ -45,8 +45,8 @@ def cases(spark):
 
 
 def test_reasons_and_verdict(cases):
-    judged = rows_of(with_verdict(with_reasons(cases)), "reasons", "is_bad_record")
-    assert judged == [(reasons, bool(reasons)) for _, reasons, _ in CASES]
+    validated = rows_of(with_verdict(with_reasons(cases)), "reasons", "is_bad_record")
+    assert validated == [(reasons, bool(reasons)) for _, reasons, _ in CASES]
 
 
 def test_flags(cases):

@@ -58,7 +58,9 @@ def failing_writes(monkeypatch):
 
 @pytest.mark.usefixtures("failing_writes")
 @pytest.mark.parametrize("job_class", PLAN_OF_JOB)
-def test_a_job_that_keeps_failing_loses_and_doubles_nothing(spark, tmp_path, awkward_data, job_class):
+def test_a_job_that_keeps_failing_loses_and_doubles_nothing(
+    spark, tmp_path, awkward_data, job_class
+):
     with Replay(recorded_messages(spark, awkward_data), EVERY_DELIVERY) as replay:
         for failures in count():
             job = job_class(spark, str(tmp_path))
@@ -82,7 +84,9 @@ def test_a_job_that_keeps_failing_loses_and_doubles_nothing(spark, tmp_path, awk
         (QualityMonitor, {"split_deliveries": True}),
     ],
 )
-def test_micro_batches_may_cut_through_deliveries(spark, tmp_path, awkward_data, job_class, settings):
+def test_micro_batches_may_cut_through_deliveries(
+    spark, tmp_path, awkward_data, job_class, settings
+):
     one_file_at_a_time = FileTopic(str(tmp_path / "topic"), max_bytes_per_trigger=1)
     one_file_at_a_time.publish(recorded_messages(spark, awkward_data).repartition(3, "msg_offset"))
     job = job_class(spark, str(tmp_path / "job"), **settings)
@@ -95,4 +99,5 @@ def test_micro_batches_may_cut_through_deliveries(spark, tmp_path, awkward_data,
 def test_a_whole_backlog_in_one_micro_batch_gives_the_same_analytics(spark, tmp_path, awkward_data):
     topic = FileTopic(str(tmp_path / "topic"))
     topic.publish(recorded_messages(spark, awkward_data))
-    assert_job_is_right(OrderAnalytics(spark, str(tmp_path / "job")).run(topic).finish(), awkward_data)
+    job = OrderAnalytics(spark, str(tmp_path / "job")).run(topic)
+    assert_job_is_right(job.finish(), awkward_data)

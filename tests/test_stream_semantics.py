@@ -1,6 +1,7 @@
 """What the streaming jobs do from one micro-batch to the next, on timelines made by hand."""
 
 import json
+from datetime import timedelta
 
 import pytest
 
@@ -51,7 +52,7 @@ def ids(orders):
     return "".join(sorted(event_id for (event_id,) in rows_of(orders, "event_id")))
 
 
-def test_late_messages_miss_the_clean_table_and_minutes_but_not_the_reports(spark, tmp_path, timeline):
+def test_late_messages_count_in_the_reports_and_nowhere_else(spark, tmp_path, timeline):
     job = OrderAnalytics(spark, str(tmp_path)).replay(timeline, EVERY_DELIVERY)
     assert ids(job.clean.read()) == "abcdfgh"
     assert rows_of(job.clean.read().where("event_id = 'd'"), "event_time") == [(at(4990),)]
@@ -80,6 +81,14 @@ def test_late_messages_are_kept_with_their_cut_off(spark, tmp_path, timeline):
     assert_same_rows(late.select("event_id", "cutoff_time"), [(i, at(880)) for i in "bde"])
 
 
+@pytest.mark.parametrize(("max_lead", "late"), [(None, "cd"), (timedelta(hours=1), "d")])
+def test_a_clock_far_ahead_can_be_kept_from_moving_the_cut_off(spark, tmp_path, max_lead, late):
+    first = [order("future", 10**8), order("a", 120)]
+    recorded = messages(spark, first, [order("b")], [order("c", 1), order("d", 0)])
+    job = LateOrders(spark, str(tmp_path), max_lead=max_lead).replay(recorded)
+    assert ids(job.result()) == late
+
+
 def test_a_forgotten_id_leaves_the_state_and_passes_again(spark, tmp_path, timeline):
     job = ExpiringDedup(spark, str(tmp_path)).replay(timeline, EVERY_DELIVERY)
     assert ids(job.result()) == "aabcdfgh"
@@ -142,6 +151,7 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path):
     def failures(*seconds):
         return [order(f"at {second}", second, payment_status="FAILED") for second in seconds]
 
-    recorded = messages(spark, failures(0, 10, 20, 620, 630, 640, 941), failures(320), failures(-300))
+    two_bursts_and_a_straggler = failures(0, 10, 20, 620, 630, 640, 941)
+    recorded = messages(spark, two_bursts_and_a_straggler, failures(320), failures(-300))
     job = FailureBursts(spark, str(tmp_path)).replay(recorded, EVERY_DELIVERY)
     assert rows_of(job.result()) == [("CUST-1", at(-300), at(640), 8)]

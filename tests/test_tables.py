@@ -38,14 +38,29 @@ def test_tables_that_were_never_written_are_empty(spark, tmp_path):
         assert table.read().isEmpty()
 
 
-def test_a_version_is_written_only_once_and_is_plain_parquet(spark, tmp_path):
+def test_a_batch_is_written_only_once_and_is_plain_parquet(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
-    table.append(rows(spark, "first", 1), version=0)
-    table.append(rows(spark, "retry", 1), version=0)
-    table.append(rows(spark, "next", 2))
+    table.append(rows(spark, "first", 1), batch=7)
+    table.append(rows(spark, "retry", 1), batch=7)
+    table.append(rows(spark, "next", 2), batch=8)
     assert_same_rows(table.read(), [(1, "first"), (2, "next")])
-    assert_same_rows(table.read(before=1), [(1, "first")])
-    assert_same_rows(spark.read.parquet(str(tmp_path)), [(1, "first", 0), (2, "next", 1)])
+    assert_same_rows(table.read(before=8), [(1, "first")])
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("commit"), [(1, "first"), (2, "next")])
+
+
+def test_a_stream_can_go_on_after_its_table_was_rewritten(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    table.append(rows(spark, "streamed", 1, 2), batch=0)
+    table.replace(rows(spark, "repaired", 1))
+    table.append(rows(spark, "streamed", 1, 2), batch=0)
+    table.append(rows(spark, "streamed", 3), batch=1)
+    assert_same_rows(table.read(), [(1, "repaired"), (3, "streamed")])
+
+
+def test_a_folder_with_another_layout_is_refused(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), SCHEMA).append(rows(spark, "versioned", 1))
+    with pytest.raises(ValueError, match="not laid out by key"):
+        PartitionedTable(spark, str(tmp_path), SCHEMA, "key")
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):

@@ -3,7 +3,7 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from ordersieve.operators.wire import parse_orders
 from ordersieve.schema import MESSAGE, ORDER_FIELDS
@@ -53,13 +53,15 @@ class KafkaRecordFiles:
 
 @pytest.fixture
 def topic(tmp_path):
+    (tmp_path / "topic").mkdir()
     return FileTopic(str(tmp_path / "topic"))
 
 
 def test_kafka_options_and_unkeyed_records(spark):
     kafka = KafkaTopic("broker.invalid:9092", "orders", {"minPartitions": "64"})
     shared = {"kafka.bootstrap.servers": "broker.invalid:9092", "minPartitions": "64"}
-    assert kafka.read_options("latest") == {**shared, "subscribe": "orders", "startingOffsets": "latest"}
+    reading = {"subscribe": "orders", "startingOffsets": "latest"}
+    assert kafka.read_options("latest") == {**shared, **reading}
     assert kafka.write_options() == {**shared, "topic": "orders"}
     assert to_kafka_records(messages(spark, [order()])).dtypes == [("value", "binary")]
 
@@ -110,7 +112,8 @@ def test_a_stream_of_orders_is_published_once_even_if_a_batch_is_retried(spark,
         for record in (tmp_path / "progress" / "commits").iterdir():
             record.unlink()
     assert topic.read(spark).schema == MESSAGE
-    assert_same_rows(parse_orders(topic.read(spark).dropna()).select(*ORDER_FIELDS), rows_of(orders))
+    published = parse_orders(topic.read(spark).dropna())
+    assert_same_rows(published.select(*ORDER_FIELDS), rows_of(orders))
 
 
 def test_a_tail_skips_the_backlog_only_at_its_first_start(spark, tmp_path, topic):
@@ -151,6 +154,20 @@ def test_jobs_that_depend_on_order_refuse_a_source_that_cuts_deliveries(spark, t
     assert not spark.streams.active
 
 
+@pytest.mark.parametrize(("output", "checkpoint"), [("out", "new"), ("new", "progress")])
+def test_tables_and_checkpoint_only_work_as_a_pair(spark, tmp_path, topic, output, checkpoint):
+    PayloadTap(spark, str(tmp_path / "out"), checkpoint_dir=str(tmp_path / "progress")).run(topic)
+    parted = PayloadTap(spark, str(tmp_path / output), checkpoint_dir=str(tmp_path / checkpoint))
+    with pytest.raises(ValueError, match="is not the checkpoint of"):
+        parted.run(topic)
+
+
+def test_a_mistyped_topic_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        PayloadTap(spark, str(tmp_path / "out")).run(FileTopic(str(tmp_path / "mistyped")))
+    assert not (tmp_path / "mistyped").exists()
+
+
 def test_a_job_ends_when_any_of_its_queries_fails(spark, tmp_path, topic):
     job = OrderAnalytics(spark, str(tmp_path / "out"))
     (tmp_path / "out").mkdir()
@@ -164,5 +181,7 @@ def test_a_job_ends_when_any_of_its_queries_fails(spark, tmp_path, topic):
 def test_a_job_ends_when_any_of_its_queries_is_stopped(spark, tmp_path, topic):
     running = OrderAnalytics(spark, str(tmp_path / "out")).start(topic)
     running.queries[-1].stop()
+    with pytest.raises(RuntimeError, match="was stopped"):
+        running.catch_up()
     running.wait()
     assert not spark.streams.active
