@@ -57,6 +57,9 @@ def add_commands(commands: Commands) -> None:
         "--max-lead", type=_seconds, help="seconds by which a sender's clock may run ahead"
     )
     stream.add_argument("--available-now", action="store_true", help="stop when caught up")
+    stream.add_argument(
+        "--finish", action="store_true", help="stop when caught up, and close all results for good"
+    )
     stream.add_argument("--console", action="store_true", help="print what the job emits")
     add_rule_options(stream)
 
@@ -84,7 +87,9 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
     }
     accepted = {field.name for field in fields(job_class)}
     job = job_class(spark, args.output, **{k: v for k, v in settings.items() if k in accepted})
-    job.start(source, args.start, args.interval, args.available_now).wait()
+    job.start(source, args.start, args.interval, args.available_now or args.finish).wait()
+    if args.finish:
+        job.finish()
 
 
 def run_publisher(spark: SparkSession, args: Namespace) -> None:

@@ -30,9 +30,11 @@ def parse_instant(text: Column) -> Column:
 
     A bare cast is too generous: it reads "2025" as a year and "12:30:00" as a time of today.
     """
-    zoned = F.when(text.rlike(rf"^{_DATE_TIME}\z"), F.concat(text, F.lit("Z"))).when(
-        text.rlike(rf"^{_DATE_TIME}{_ZONE}\z"), text
-    )
+    # Nearly all timestamps have the one usual shape, which is cheaper to spot than to match.
+    usual = (F.octet_length(text) == 19) & (text.substr(5, 1) == "-") & (text.substr(17, 1) == ":")
+    zoneless = usual | text.rlike(rf"^{_DATE_TIME}\z")
+    has_zone = text.rlike(rf"^{_DATE_TIME}{_ZONE}\z")
+    zoned = F.when(zoneless, F.concat(text, F.lit("Z"))).when(has_zone, text)
     return zoned.try_cast("timestamp")
 
 

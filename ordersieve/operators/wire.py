@@ -17,7 +17,8 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
 
 def with_event_time(orders: DataFrame, column: str = "event_timestamp") -> DataFrame:
     """Add `event_time`, the sender's timestamp as an instant, or null if it is unreadable."""
-    return orders.withColumn("event_time", parse_instant(F.col(column)))
+    # Behind a generator the text is parsed once, and not once more for every filter on the result.
+    return orders.withColumn("event_time", F.explode(F.array(parse_instant(F.col(column)))))
 
 
 def parse_orders(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordersieve.operators import identity
 from ordersieve.operators.estimates import daily_id_sketches, heavy_hitters, rolling_id_estimates
 from ordersieve.operators.validation import valid_orders
-from ordersieve.plans.inputs import archived_orders, recorded_topic
+from ordersieve.plans.inputs import archived_orders, archived_rows, recorded_topic
 from ordersieve.sources.tables import KeyedTable
 from ordersieve.sources.workspace import new_workspace
 from ordersieve.streaming.monitor import UniqueIdEstimates
@@ -13,12 +13,12 @@ from ordersieve.streaming.monitor import UniqueIdEstimates
 
 def duplicate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's duplicate count split into copies and null ids, and the copies it misses."""
-    return identity.duplicates_per_batch(archived_orders(spark, data_dir))
+    return identity.duplicates_per_batch(archived_rows(spark, data_dir))
 
 
 def resend_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long after the original its copies arrive, to choose how long to remember ids."""
-    return identity.resend_delays(archived_orders(spark, data_dir))
+    return identity.resend_delays(archived_rows(spark, data_dir))
 
 
 def event_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,22 +28,22 @@ def event_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that never arrived, seen as holes in the senders' running numbers."""
-    return identity.missing_event_numbers(archived_orders(spark, data_dir))
+    return identity.missing_event_numbers(archived_rows(spark, data_dir))
 
 
 def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that are tied together by reused event ids, so each tangle can be repaired as one."""
-    return identity.entangled_orders(archived_orders(spark, data_dir))
+    return identity.entangled_orders(archived_rows(spark, data_dir))
 
 
 def approx_heavy_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers behind one percent or more of all rows, without counting every customer."""
-    return heavy_hitters(archived_orders(spark, data_dir), "customer_id")
+    return heavy_hitters(archived_rows(spark, data_dir), "customer_id")
 
 
 def approx_rolling_unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's ids, and estimate rolling weeks from the stored sketches."""
-    sketches = daily_id_sketches(archived_orders(spark, data_dir))
+    sketches = daily_id_sketches(archived_rows(spark, data_dir))
     table = KeyedTable(spark, new_workspace(spark, "sketches"), sketches.schema, ["arrival_date"])
     table.upsert(sketches)
     return rolling_id_estimates(table.read())

@@ -7,7 +7,7 @@ from ordersieve.functions.payloads import decode_utf8
 from ordersieve.operators.profiling import payload_key_usage
 from ordersieve.operators.wire import parse_orders
 from ordersieve.plans.inputs import (
-    archived_orders,
+    archived_rows,
     recorded_messages,
     recorded_orders,
     recorded_topic,
@@ -34,7 +34,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the archive to a topic, and return its messages with their fields parsed back."""
     topic = FileTopic(new_workspace(spark, "topic"))
-    publish_orders(use_all_cores(archived_orders(spark, data_dir), "msg_offset"), topic)
+    publish_orders(use_all_cores(archived_rows(spark, data_dir), "msg_offset"), topic)
     published = parse_orders(topic.read(spark), keep_payload=True)
     text = decode_utf8(F.col("payload")).alias("payload")
     return published.select("msg_offset", text, *ORDER_FIELDS)

@@ -12,9 +12,14 @@ from ordersieve.sources.topics import FileTopic
 _MICRO_BATCH_BYTES_PER_CORE = 512 * 2**20
 
 
+def archived_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order archive as it is stored: neither validated nor deduplicated."""
+    return read_table(spark, data_dir, "order_events")
+
+
 def archived_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order archive with `event_time`: neither validated nor deduplicated."""
-    return with_event_time(read_table(spark, data_dir, "order_events"))
+    """The order archive with `event_time`."""
+    return with_event_time(archived_rows(spark, data_dir))
 
 
 def clean_archive(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -15,6 +15,7 @@ from ordersieve.operators.quality import (
 )
 from ordersieve.plans.inputs import (
     archived_orders,
+    archived_rows,
     recorded_messages,
     recorded_orders,
     topic_in_any_order,
@@ -76,7 +77,7 @@ def stream_orders_to_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monitoring chain: publish the archive, monitor that topic, sum up its metrics."""
     folder = new_workspace(spark, "monitoring-chain")
     topic = FileTopic(f"{folder}/topic")
-    publish_orders(use_all_cores(archived_orders(spark, data_dir), "msg_offset"), topic)
+    publish_orders(use_all_cores(archived_rows(spark, data_dir), "msg_offset"), topic)
     monitor = QualityMonitor(spark, f"{folder}/monitor", split_deliveries=True)
     monitor.run(topic_in_any_order(spark, topic.path), start="earliest")
     return counter_overview(monitor.result())

@@ -8,6 +8,7 @@ from ordersieve.operators import sales
 from ordersieve.operators.dedup import clean_orders
 from ordersieve.plans.inputs import (
     archived_orders,
+    archived_rows,
     clean_archive,
     recorded_messages,
     recorded_orders,
@@ -33,7 +34,7 @@ def backfill_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_raw_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per category over every archived row, as the unvalidated stream would show it."""
-    return sales.revenue_by(archived_orders(spark, data_dir), "product_category")
+    return sales.revenue_by(archived_rows(spark, data_dir), "product_category")
 
 
 def backfill_raw_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,7 @@ def minute_sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast the last day's hourly messages per category, so that drops and rushes stand out."""
-    return forecast_latest_day(archived_orders(spark, data_dir))
+    return forecast_latest_day(archived_rows(spark, data_dir))
 
 
 def restate_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from ordersieve.operators.validation import (
     with_rule_results,
     with_verdict,
 )
-from ordersieve.plans.inputs import archived_orders, clean_archive, recorded_topic
+from ordersieve.plans.inputs import archived_orders, archived_rows, clean_archive, recorded_topic
 from ordersieve.schema import ORDER_COLUMNS, PENDING, QUARANTINED_ORDER
 from ordersieve.sources.dataset import read_table
 from ordersieve.sources.tables import PartitionedTable
@@ -61,7 +61,7 @@ def quarantine_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def field_completeness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily profile of each order field, to find the one behind a rise in bad records."""
-    return daily_field_profile(archived_orders(spark, data_dir))
+    return daily_field_profile(archived_rows(spark, data_dir))
 
 
 def amount_mismatch_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,7 +97,9 @@ class VersionedTable:
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
         stored = self._publish(rows, "snapshot", batch)
-        self._retire_own_versions()
+        snapshots = sorted(version for version in self._written if version.kind == "snapshot")
+        if len(snapshots) >= _SNAPSHOTS_KEPT:
+            self._retire(lambda version: version < snapshots[-_SNAPSHOTS_KEPT])
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -110,6 +112,10 @@ class VersionedTable:
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(self.root.path)
 
+    def forget_before(self, batch: int) -> None:
+        """For a table that serves as a queue: let go of what its reader has finished with."""
+        self._retire(lambda version: version.is_before(batch))
+
     def next_version(self) -> int:
         """The number that the next write will get."""
         return _number_after(self._versions())
@@ -143,13 +149,10 @@ class VersionedTable:
             self._written[version] = draft
         return self.read_folders([target.path])
 
-    def _retire_own_versions(self) -> None:
-        """Remove long superseded versions, but only those that this object wrote itself."""
-        snapshots = sorted(version for version in self._written if version.kind == "snapshot")
-        if len(snapshots) >= _SNAPSHOTS_KEPT:
-            oldest_kept = snapshots[-_SNAPSHOTS_KEPT]
-            for version in [version for version in self._written if version < oldest_kept]:
-                self._written.pop(version).remove()
+    def _retire(self, obsolete: Callable[[_Version], bool]) -> None:
+        """Remove obsolete versions, but only those that this object wrote itself."""
+        for version in filter(obsolete, list(self._written)):
+            self._written.pop(version).remove()
 
 
 def _number_after(versions: Sequence[_Version]) -> int:

@@ -36,7 +36,10 @@ ORDERS_PER_MINUTE = "orders_per_minute"
 ALL_OUTPUTS = (CLEAN_TABLE, QUARANTINE_TABLE, ORDERS_PER_MINUTE, *(r.name for r in SALES_REPORTS))
 
 _VALID_MESSAGE = struct_of(
-    RECEIVED_ORDER, cutoff_time=TimestampType(), next_cutoff_time=TimestampType()
+    RECEIVED_ORDER,
+    cutoff_time=TimestampType(),
+    next_cutoff_time=TimestampType(),
+    intake_batch=LongType(),
 )
 _CLEAN_ORDER = struct_of(pick(RECEIVED_ORDER, ["msg_offset"]), ORDER)
 _MINUTE_COUNT = struct_of(WINDOW, orders_count=LongType())
@@ -75,7 +78,7 @@ class OrderAnalytics(CutoffJob):
     """Validate the order stream, quarantine what is bad, deduplicate the rest and report sales.
 
     The job is two queries in a row. The first parses and checks each message once, and writes it
-    to the quarantine or to a table of valid messages. The second deduplicates that table in one
+    to the quarantine or to a queue of valid messages. The second deduplicates that queue in one
     state store and feeds all other outputs. The clean table and the minute counts take each
     event's first message that is on time; the running reports take its first, late or not.
 
@@ -94,10 +97,12 @@ class OrderAnalytics(CutoffJob):
         self.minutes = MinuteCounts(self)
         self.totals = RunningReports(self, [r for r in SALES_REPORTS if r.name in self.outputs])
         self._finished = Location(self.spark, self.state("finished"))
+        self._read_through: int | None = None
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         if self._finished.exists():
             raise RuntimeError(f"the job in {self.output_dir} has closed its last minutes")
+        self._read_through = None
         writers = super().writers(messages)
         if self._contests:
             winners = contest_winners(self._valid.stream(), self._contests)
@@ -107,7 +112,7 @@ class OrderAnalytics(CutoffJob):
     def take_in(self, validated: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
         valid, rejected = split(validated)
         if self._contests:
-            self._valid.append(valid, number)
+            self._valid.append(valid.withColumn("intake_batch", F.lit(number).cast("long")), number)
         if QUARANTINE_TABLE in self.outputs:
             self.quarantine.append(rejected, number)
 
@@ -134,17 +139,18 @@ class OrderAnalytics(CutoffJob):
 
     @cached_property
     def _contests(self) -> dict[str, Contest]:
+        progress = ("intake_batch", "next_cutoff_time")
         contests = {}
         if CLEAN_TABLE in self.outputs or ORDERS_PER_MINUTE in self.outputs:
             columns = _CLEAN_ORDER.names if CLEAN_TABLE in self.outputs else ("event_time",)
-            contests["on_time"] = Contest((*columns, "next_cutoff_time"), ~is_late())
+            contests["on_time"] = Contest((*columns, *progress), ~is_late())
         if self.totals.reports:
-            contests["any_time"] = Contest(self.totals.columns, F.lit(True))
+            contests["any_time"] = Contest((*self.totals.columns, *progress), F.lit(True))
         return contests
 
     @cached_property
     def _valid(self) -> VersionedTable:
-        """The table between the two queries, with just the columns that the second one reads."""
+        """The queue between the two queries, with just the columns that the second one reads."""
         used = {*ARRIVAL_ORDER, "event_id", "event_time", "cutoff_time"}
         used.update(*(contest.columns for contest in self._contests.values()))
         schema = pick(_VALID_MESSAGE, [name for name in _VALID_MESSAGE.names if name in used])
@@ -154,12 +160,19 @@ class OrderAnalytics(CutoffJob):
         def winners_of(contest: str) -> DataFrame:
             return winners.where(F.isnotnull(contest)).select(f"{contest}.*")
 
+        # The micro-batch before this one is saved by now, so its input is never needed again.
+        if self._read_through is not None:
+            self._valid.forget_before(self._read_through + 1)
         with cached(winners):
+            newest_batch, cutoff = (
+                winners_of(winners.columns[0])
+                .agg(F.max("intake_batch"), F.unix_micros(F.max("next_cutoff_time")))
+                .first()
+            )
             if CLEAN_TABLE in self.outputs:
                 self.clean.append(winners_of("on_time"), number)
             if ORDERS_PER_MINUTE in self.outputs:
-                on_time = winners_of("on_time")
-                cutoff = on_time.agg(F.unix_micros(F.max("next_cutoff_time"))).first()[0]
-                self.minutes.add(on_time, cutoff, number)
+                self.minutes.add(winners_of("on_time"), cutoff, number)
             if self.totals.reports:
                 self.totals.add(winners_of("any_time"), number)
+        self._read_through = newest_batch

@@ -137,6 +137,10 @@ class StreamJob(ABC):
             running.feed(replay)
         return self
 
+    def finish(self) -> Self:
+        """Declare the stream ended, for jobs that hold results back while more input may come."""
+        return self
+
     @property
     def checkpoints(self) -> Location:
         return Location(self.spark, self.checkpoint_dir or self.output("_checkpoints"))

@@ -7,6 +7,7 @@ import pytest
 from ordersieve.operators.validation import valid_orders
 from ordersieve.plans.catalog import PLANS
 from ordersieve.plans.inputs import recorded_orders
+from ordersieve.schema import ORDER_FIELDS
 
 LAZY_PLANS = [
     "parse_order_messages",
@@ -47,13 +48,15 @@ def test_no_python_per_row_and_no_join_of_all_pairs(spark, small_data, explain,
 
 
 def test_a_filter_after_parsing_does_not_parse_again(spark, small_data, explain):
-    assert explain(valid_orders(recorded_orders(spark, small_data))).count("from_json") == 1
+    plan = explain(valid_orders(recorded_orders(spark, small_data)))
+    assert plan.count("from_json") == plan.count("as timestamp") == 1
 
 
 def test_copies_and_lesser_cities_are_dropped_before_their_shuffles(spark, small_data, explain):
     plan = explain(PLANS["top_cities_by_day"](spark, small_data))
     assert "partial_min_by" in plan and "row_number(), 10, Partial" in plan
-    assert "PushedFilters: [IsNotNull(event_id)" in plan
+    pushed = re.search("PushedFilters: (.*)", plan)[1]
+    assert set(re.findall(r"IsNotNull\((\w+)\)", pushed)) == set(ORDER_FIELDS) - {"event_type"}
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 import json
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -10,7 +11,7 @@ from ordersieve.operators.wire import parse_orders
 from ordersieve.plans.inputs import recorded_messages
 from ordersieve.schema import COUNTERS
 from ordersieve.session import defaults
-from ordersieve.sources.replay import EVERY_DELIVERY
+from ordersieve.sources.replay import EVERY_DELIVERY, Replay
 from ordersieve.sources.topics import FileTopic
 from ordersieve.streaming.analytics import CLEAN_TABLE, OrderAnalytics
 from ordersieve.streaming.job import StreamJob
@@ -68,6 +69,18 @@ def test_late_messages_count_in_the_reports_and_nowhere_else(spark, tmp_path, ti
         job.replay(timeline)
 
 
+def test_the_queue_inside_the_analytics_job_does_not_grow(spark, tmp_path, timeline):
+    job = OrderAnalytics(spark, str(tmp_path), outputs=[CLEAN_TABLE])
+    with Replay(timeline, EVERY_DELIVERY) as replay:
+        with job.start(replay.topic) as running:
+            for _ in range(4):
+                running.feed(replay, steps=1)
+        assert len(list(Path(job.state("valid_messages")).glob("commit=*"))) == 1
+        with job.start(replay.topic) as running:
+            running.feed(replay)
+    assert ids(job.clean.read()) == "abcdfgh"
+
+
 def test_the_cut_off_agrees_with_sparks_watermark(spark, tmp_path, small_data):
     recorded = recorded_messages(spark, small_data)
     with defaults(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):

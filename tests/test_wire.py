@@ -60,7 +60,8 @@ def test_event_time_takes_iso_date_times_and_nothing_else(spark):
         "2025-03-09 02:30:00-0800": datetime(2025, 3, 9, 10, 30),
     }
     unreadable = ["", "now", "2025", "12:30:00", "1741487400", "2025-02-30 00:00:00", "09/03/2025"]
-    texts = [*readable, *unreadable]
+    lookalikes = ["yyyy-MM-dd HH:mm:ss", "2025/03/09 02:30:00", "2025-03-09_02:30:00"]
+    texts = [*readable, *unreadable, *lookalikes]
     times = parsed(spark, [order(event_timestamp=text) for text in texts], "event_time")
     assert times == [(readable.get(text),) for text in texts]
 
