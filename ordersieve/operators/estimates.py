@@ -1,9 +1,13 @@
-"""Answers from sketches of fixed size, where exact ones would have to shuffle every id."""
+"""Answers from sketches of fixed size, where exact ones would have to shuffle every value.
+
+Every task of a scan makes its own sketches. They are merged in two steps, first within groups of
+tasks, so that no single task has to merge one from every other.
+"""
 
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.sketches import id_sketch, merged_estimate
@@ -21,32 +25,34 @@ SKETCHED_IDS = {
 # A frequent-items sketch that tracks n values miscounts by less than 3.5 / n of all rows.
 _FREQUENT_ITEMS_ERROR = 3.5
 
-# Sketches are merged in two steps, so that no single task has to merge one from every other.
+# With this size, a quantile sketch's ranks have a standard error of about 0.014 percent.
+_QUANTILE_SKETCH_SIZE = 8192
+
 _MERGE_GROUPS = 256
 
 
-def delay_quantiles(
-    orders: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.0001
-) -> DataFrame:
+def delay_quantiles(orders: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of arrival time minus event time, in seconds, per payment method.
 
-    Each is a delay that really occurs, at a rank within `rank_error` of the wanted one.
+    Each is a delay that really occurs, at a rank well within a thousandth of the wanted one.
     """
-    delay = micros_between("event_time", "arrived_at") / 1_000_000
-    fractions = [percentile / 100 for percentile in percentiles]
-    groups = (
-        orders.select("payment_method", delay.alias("delay"))
-        .groupBy("payment_method")
+    delay = micros_between("event_time", "arrived_at")
+    partial = (
+        orders.where(delay.isNotNull())
+        .groupBy("payment_method", _merge_group())
         .agg(
-            F.count("delay").alias("row_count"),
-            F.percentile_approx("delay", fractions, round(1 / rank_error)).alias("delays"),
+            F.count("*").alias("row_count"),
+            F.kll_sketch_agg_bigint(delay, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
-        .where(F.col("row_count") > 0)
     )
-    pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)), "delays"))
-    return groups.select("*", pairs.alias("percentile", "delay_seconds")).select(
-        "payment_method", "percentile", "row_count", "delay_seconds"
+    methods = partial.groupBy("payment_method").agg(
+        F.sum("row_count").alias("row_count"),
+        F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
+    delays = F.kll_sketch_get_quantile_bigint("sketch", F.lit([p / 100 for p in percentiles]))
+    pairs = F.inline(F.arrays_zip(F.lit(list(percentiles)), delays)).alias("percentile", "delay")
+    seconds = (F.col("delay") / 1_000_000).alias("delay_seconds")
+    return methods.select("*", pairs).select("payment_method", "percentile", "row_count", seconds)
 
 
 def heavy_hitters(rows: DataFrame, column: str, min_share: float = 0.01) -> DataFrame:
@@ -60,7 +66,7 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float = 0.01) -> Data
     reported_share = min_share - margin
     partial = (
         rows.where(F.isnotnull(column))
-        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy(_merge_group())
         .agg(
             F.call_function("approx_top_k_accumulate", F.col(column), tracked).alias("sketch"),
             F.count("*").alias("rows"),
@@ -81,10 +87,13 @@ def heavy_hitters(rows: DataFrame, column: str, min_share: float = 0.01) -> Data
 
 def daily_id_sketches(orders: DataFrame, ids: Mapping[str, str] = SKETCHED_IDS) -> DataFrame:
     """One small row per arrival date: its `row_count` and a sketch of each kind of id."""
-    return orders.groupBy(utc_date("arrived_at").alias("arrival_date")).agg(
+    partial = orders.groupBy(utc_date("arrived_at").alias("arrival_date"), _merge_group()).agg(
         F.count("*").alias("row_count"),
         *[id_sketch(column).alias(name) for name, column in ids.items()],
     )
+    return partial.groupBy("arrival_date").agg(
+        F.sum("row_count").alias("row_count"), *[F.hll_union_agg(name).alias(name) for name in ids]
+    )
 
 
 def rolling_id_estimates(sketches: DataFrame, days: int = 7) -> DataFrame:
@@ -102,3 +111,7 @@ def rolling_id_estimates(sketches: DataFrame, days: int = 7) -> DataFrame:
         .where(F.col("youngest") == 0)
         .drop("youngest")
     )
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")

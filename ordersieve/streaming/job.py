@@ -74,7 +74,7 @@ class StreamJob(ABC):
 
     Progress and state are saved in `checkpoint_dir`, by default inside `output_dir`. A job that
     is started with the same two folders goes on where it left off; they only work as a pair.
-    With a `console`, the job also prints what it emits.
+    With a `console`, the job also prints its reports as they change.
     """
 
     spark: SparkSession

@@ -20,7 +20,7 @@ from ordersieve.streaming.ingest import PayloadTap, ValidatedIngest
 from ordersieve.streaming.monitor import QualityMonitor
 from ordersieve.streaming.publisher import publish_orders
 from ordersieve.streaming.raw_sales import RawCategorySales
-from ordersieve.streaming.sinks import Console
+from ordersieve.streaming.sinks import Console, to_files
 from tests.builders import archive, at, messages, order, payload_of
 from tests.results import assert_same_rows, rows_of
 
@@ -136,6 +136,15 @@ def test_a_landing_folder_is_read_once_and_line_by_line(spark, tmp_path):
     assert_same_rows(ingested, [("a", False), (None, True), ("b", True)])
 
 
+def test_a_file_sink_can_be_partitioned(spark, tmp_path, topic):
+    topic.publish(messages(spark, [b"a"], [b"b"]))
+    progress = str(tmp_path / "progress")
+    stream = topic.stream(spark, "earliest", progress)
+    writer = to_files(stream, str(tmp_path / "out"), partition_by=["batch_id"])
+    assert writer.trigger(availableNow=True).start(checkpointLocation=progress).awaitTermination(60)
+    assert {folder.name for folder in tmp_path.glob("out/*=*")} == {"batch_id=0", "batch_id=1"}
+
+
 def test_the_console_shows_new_payloads_and_whole_results(spark, tmp_path, capsys):
     recorded = messages(spark, [order(product_category="Kites")], [b"second", order()])
     RawCategorySales(spark, str(tmp_path / "sales"), console=Console()).replay(recorded)
