@@ -32,17 +32,18 @@ _PLAIN_DISK_CHECKPOINTS = {
 # Parquet keeps minimum and maximum for this timestamp encoding, so time filters skip files.
 PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# Spark starts a job to list more than 32 folders, which a stream would pay for at every trigger.
+LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
 
-def build_session(
-    app_name: str = "ordersieve",
-    master: str | None = None,
-    settings: Mapping[str, str] | None = None,
-) -> SparkSession:
+
+def build_session(app_name: str = "ordersieve", master: str | None = None) -> SparkSession:
     """A session that shows times in UTC; without `master`, spark-submit's choice stands."""
     builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.getOrCreate()
+    _set_if_unset(spark, LISTING_DEFAULTS)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -71,11 +72,16 @@ def streaming_defaults(spark: SparkSession, checkpoint_scheme: str) -> dict[str,
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of `settings` that the session leaves unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    applied = _set_if_unset(spark, settings)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
+
+
+def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

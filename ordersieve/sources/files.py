@@ -46,10 +46,12 @@ class Location:
         """The names of this folder's entries; none if the folder does not exist."""
         if not self.exists():
             return []
-        # Fetched from the JVM as one text, "{path,path}"; a call per entry would take far longer.
         paths = self._java_class("FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        if not paths:
+            return []
+        # Fetched from the JVM as one text, "{path,path}"; a call per entry would take far longer.
         listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        folder = self._fs.makeQualified(self._path).toString()
+        folder = paths[0].getParent().toString()
         return f",{listing[1:-1]}".split(f",{folder}/")[1:]
 
     def move_to(self, target: "Location") -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from ordersieve.schema import struct_of
-from ordersieve.session import PARQUET_DEFAULTS, defaults
+from ordersieve.session import LISTING_DEFAULTS, PARQUET_DEFAULTS, defaults
 from ordersieve.sources.files import Draft, Location
 
 _VERSION_FOLDER = re.compile(r"(commit|snapshot)=(\d+)(?:-batch(-?\d+))?")
@@ -130,7 +130,8 @@ class VersionedTable:
         """The rows in some of the table's folders."""
         if not folders:
             return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        with defaults(self.spark, LISTING_DEFAULTS):
+            return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.root.names()))

@@ -1,5 +1,6 @@
 """The order analytics job: one pass over the topic, two tables and four sales reports."""
 
+import sys
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
@@ -43,6 +44,7 @@ _VALID_MESSAGE = struct_of(
 )
 _CLEAN_ORDER = struct_of(pick(RECEIVED_ORDER, ["msg_offset"]), ORDER)
 _MINUTE_COUNT = struct_of(WINDOW, orders_count=LongType())
+_AFTER_ALL_BATCHES = sys.maxsize
 
 
 class MinuteCounts:
@@ -64,7 +66,7 @@ class MinuteCounts:
 
     def close(self, cutoff: int | None) -> None:
         """Emit the last minutes of a stream that has ended."""
-        self._emit(self._open.read(), cutoff, self._open.next_version())
+        self._emit(self._open.read(), cutoff, _AFTER_ALL_BATCHES)
 
     def _emit(self, counts: DataFrame, cutoff: int | None, number: int) -> DataFrame:
         """Store the minutes that end at or before the cut-off, and return the others."""

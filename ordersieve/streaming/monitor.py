@@ -69,6 +69,7 @@ class QualityMonitor(StreamJob):
         """Count the deliveries of one micro-batch and store their counters."""
         if self.split_deliveries:
             flagged = self._with_earlier_parts(flagged, number)
+        # The counters are one row per delivery, which is not worth more than one file.
         with cached(quality_counters(flagged).repartition(1)) as metrics:
             latest = metrics.orderBy(F.desc("batch_id")).first()
             if latest is not None:
