@@ -4,7 +4,7 @@ import sys
 from collections import deque
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.numbers import floor_div
@@ -21,6 +21,9 @@ EVERY_DELIVERY = sys.maxsize
 _MESSAGES_PER_CORE_AND_STEP = 1_000_000
 _MIN_STEPS = 3
 
+_FILES_PER_CORE_AND_STEP = 4
+_MIN_MESSAGES_PER_FILE = 10_000
+
 
 class Replay:
     """A topic into which recorded messages are released step by step.
@@ -44,9 +47,7 @@ class Replay:
         self._released.make_folder()
         self.topic = FileTopic(self._released.path)
 
-        step = _step(messages, max_steps).alias("step")
-        in_steps = use_all_cores(messages, "msg_offset").select(*MESSAGE.names, step)
-        in_steps.write.partitionBy("step").parquet(self._waiting.path)
+        _write_in_steps(messages, self._waiting.path, max_steps)
         folders = [name for name in self._waiting.names() if name.startswith("step=")]
         self._folders = deque(sorted(folders, key=lambda name: int(name.removeprefix("step="))))
 
@@ -68,11 +69,17 @@ class Replay:
         self._scratch.remove()
 
 
-def _step(messages: DataFrame, max_steps: int | None) -> Column:
+def _write_in_steps(messages: DataFrame, path: str, max_steps: int | None) -> None:
     count, first, last = messages.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
-    if first == last:
-        return F.col("batch_id")
+    if count == 0:
+        return
     cores = messages.sparkSession.sparkContext.defaultParallelism
     steps = max_steps or max(_MIN_STEPS, count // (cores * _MESSAGES_PER_CORE_AND_STEP))
-    ids_per_step = (last - first - 1) // (steps - 1) + 1
-    return floor_div(F.col("batch_id") - first - 1, ids_per_step) + 1
+    ids_per_step = max(last - first - 1, 0) // (steps - 1) + 1
+    step = floor_div(F.col("batch_id") - first - 1, ids_per_step) + 1
+    in_steps = use_all_cores(messages, "msg_offset").select(*MESSAGE.names, step.alias("step"))
+    # In a recording that is in order, a step comes from just a few tasks. Cutting their output
+    # into smaller files lets every core take part in the step's micro-batch.
+    per_core = min(count // (cores * _MIN_STEPS), _MESSAGES_PER_CORE_AND_STEP)
+    per_file = max(per_core // _FILES_PER_CORE_AND_STEP, _MIN_MESSAGES_PER_FILE)
+    in_steps.write.option("maxRecordsPerFile", per_file).partitionBy("step").parquet(path)

@@ -100,6 +100,16 @@ def test_a_replay_releases_whole_deliveries_in_order(spark, max_steps, steps):
             assert_same_rows(replay.topic.read(spark).groupBy("batch_id").count(), released)
 
 
+def test_a_step_from_a_single_task_is_cut_into_several_files(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one_delivery_per_task = spark.range(25_000 * cores, numPartitions=cores).selectExpr(
+        "id AS msg_offset", "id div 25000 AS batch_id", "now() AS arrived_at", "X'00' AS payload"
+    )
+    with Replay(one_delivery_per_task) as replay:
+        replay.release()
+        assert len(replay.topic.read(spark).inputFiles()) == 3
+
+
 def test_a_stream_of_orders_is_published_once_even_if_a_batch_is_retried(spark, tmp_path, topic):
     orders = archive(spark, order("a"), order("b")).select(*ORDER_FIELDS)
     orders.write.parquet(str(tmp_path / "orders"))
