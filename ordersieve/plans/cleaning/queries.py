@@ -32,7 +32,7 @@ def stream_order_analytics_restart(spark: SparkSession, data_dir: str) -> DataFr
     folder = new_workspace(spark, "analytics")
     with Replay(recorded_messages(spark, data_dir)) as replay:
         # Half of the input, then the rest, then a restart with nothing new.
-        for steps in (replay.remaining // 2, None, None):
+        for steps in ((replay.remaining + 1) // 2, None, None):
             job = OrderAnalytics(spark, folder, outputs=(CLEAN_TABLE, QUARANTINE_TABLE))
             with job.start(replay.topic) as running:
                 running.feed(replay, steps)
@@ -80,14 +80,20 @@ def stream_dedup_expiring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the clean order table from the archive, with one folder per event date."""
+    """Rebuild the clean order table from the archive, with one folder per event date.
+
+    A rebuild replaces the dates that it writes, so a second one leaves the same rows.
+    """
     table = CleanTable(spark, new_workspace(spark, "clean"))
     table.rebuild(clean_archive(spark, data_dir))
     return table.read().drop("origin")
 
 
 def merge_topic_into_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the clean table from the archive, then insert the topic's events that it lacks."""
+    """Build the clean table from the archive, then insert the topic's events that it lacks.
+
+    Stored rows never change, and merging the same messages again inserts nothing.
+    """
     table = CleanTable(spark, new_workspace(spark, "clean"))
     table.rebuild(clean_archive(spark, data_dir))
     table.merge(clean_orders(recorded_orders(spark, data_dir)))

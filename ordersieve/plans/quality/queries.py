@@ -58,7 +58,7 @@ def stream_quality_monitor_restart(spark: SparkSession, data_dir: str) -> DataFr
     """A recovery drill: crash the monitor midway, restart it, and return its metrics table."""
     folder = new_workspace(spark, "monitor")
     with Replay(recorded_messages(spark, data_dir)) as replay:
-        steps = max(replay.remaining // 2, 1)
+        steps = (replay.remaining + 1) // 2
         doomed = CrashingMonitor(spark, folder, crash_at=steps - 1)
         try:
             with doomed.start(replay.topic) as running:
@@ -84,7 +84,10 @@ def stream_orders_to_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def backfill_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute the monitor's counters for every archived batch, and fill the metrics table."""
+    """Recompute the monitor's counters for every archived batch, and fill the metrics table.
+
+    Running the backfill on some batches again replaces their rows and keeps the others.
+    """
     return backfill_metrics(archived_orders(spark, data_dir), new_workspace(spark, "metrics"))
 
 

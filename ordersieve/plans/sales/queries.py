@@ -76,7 +76,10 @@ def order_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restate_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archive's daily category sales, then add the topic's new and late orders."""
+    """Store the archive's daily category sales, then add the topic's new and late orders.
+
+    Only the dates that gain an event are rewritten, and no event is ever counted twice.
+    """
     daily = DailySales(spark, new_workspace(spark, "daily-sales"))
     daily.rebuild(clean_archive(spark, data_dir, *DailySales.COLUMNS))
     daily.restate(clean_orders(recorded_orders(spark, data_dir), DailySales.COLUMNS))

@@ -85,7 +85,8 @@ def stream_quarantine_json_reasons(spark: SparkSession, data_dir: str) -> DataFr
 def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive under the usual rules, then allow PENDING and recheck the quarantine.
 
-    Returns what became of each quarantined message.
+    Returns what became of each quarantined message. Only the rejected ones stay in quarantine,
+    so a second recheck changes neither table.
     """
     folder = new_workspace(spark, "recheck")
     clean = CleanTable(spark, f"{folder}/clean")
