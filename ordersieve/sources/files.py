@@ -35,9 +35,18 @@ class Location:
     def scheme(self) -> str:
         return self._fs.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toUri().toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def make_folder(self) -> None:
         if not self.exists():
             self._fs.mkdirs(self._path)
@@ -70,11 +79,14 @@ class Location:
         self.write_text(json.dumps(content))
 
     def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create or replace this small file. A reader never sees it half written."""
         with Scratch(self.parent / _DRAFTS, "draft") as draft:
             stream = self._fs.create(draft._path)
             try:
-                stream.write(text.encode())
+                stream.write(content)
             finally:
                 stream.close()
             if not self._fs.rename(draft._path, self._path):
