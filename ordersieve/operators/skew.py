@@ -51,6 +51,13 @@ def join_lookup(
     """
     if _measured_bytes(lookup) <= max_broadcast_bytes:
         return rows.join(F.broadcast(lookup), list(keys))
+    return join_salted(rows, lookup, keys, spread_by)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str
+) -> DataFrame:
+    """Inner join with a table of one row per key that is too large to broadcast."""
     salted = _salted(rows, spread_by)
     copies = salted.select(*keys, _SALT).distinct().join(lookup, list(keys))
     return salted.join(copies, [*keys, _SALT]).drop(_SALT)

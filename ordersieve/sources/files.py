@@ -69,9 +69,12 @@ class Location:
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
     def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return json.loads(bytes(stream.readAllBytes()))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
