@@ -4,6 +4,7 @@ Texts are cut at boundaries that no token crosses, so the tokenizer never holds
 a long text. Each distinct chunk of a batch is encoded once, in calls of equal byte size.
 """
 
+import os
 from dataclasses import dataclass
 from functools import cache, partial
 
@@ -110,4 +111,6 @@ _counter_of_worker = cache(TokenCounter)
 
 
 def _count(name: str, content: Broadcast, texts: pa.Array) -> pa.Array:
+    # Spark already runs a task on every core, so a thread pool in each would only compete.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return _counter_of_worker(name, content.value).count(texts)
