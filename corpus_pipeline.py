@@ -57,7 +57,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Every row stays. A null or empty text has no tokens. Columns of these names are replaced.
     """
     codec = BytePairCodec.from_rank_file(spark, tokenizer_path(BYTE_PAIR_RANKS))
-    return codec.with_digests(codec.encode(docs))
+    return codec.encode_with_digests(docs)
 
 
 STAGES = [

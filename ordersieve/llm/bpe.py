@@ -5,6 +5,7 @@ and replays the merges over all of these together (`merge_replay`). Nothing is s
 word costs the same whether it occurs once in the batch or a million times.
 """
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
 from itertools import chain
@@ -34,9 +35,10 @@ from ordersieve.llm.workers import ship_package
 # The pattern by which GPT-2 and its descendants split a text into words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-BATCH_BYTES = 16 * 2**20
+BATCH_BYTES = 8 * 2**20
 _BYTES_PER_SPLIT = 2**18
 _ROWS_PER_DECODE = 256
+_ROUND_TRIP = "token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 _parse_vocabulary = lru_cache(maxsize=4)(Vocabulary.from_rank_file)
 
@@ -80,28 +82,16 @@ class BytePairCodec:
 
         return decode(token_ids)
 
-    def packed(self, token_ids: Column | str) -> Column:
-        """The ids of `encode` as little-endian unsigned 32-bit integers, as data loaders read."""
-
-        @F.arrow_udf("binary")
-        def pack(lists: pa.Array) -> pa.Array:
-            ids = lists.flatten().to_numpy().astype("<i4", copy=False)
-            return cut_bytes(ids.view(np.uint8), 4 * _list_offsets(lists))
-
-        return pack(token_ids)
-
-    def with_digests(self, encoded: DataFrame) -> DataFrame:
-        """Add `n_tokens`, and the digests `ids_sha256` and `decoded_sha256` of `token_ids`.
+    def encode_with_digests(
+        self, docs: DataFrame, text: str = "text", batch_bytes: int = BATCH_BYTES
+    ) -> DataFrame:
+        """Add `token_ids` as `encode` does, `n_tokens`, and two SHA-256 digests in hexadecimal.
 
-        The first is of the packed ids. The second equals the text's if nothing was lost.
+        `ids_sha256` is that of the ids as little-endian unsigned 32-bit integers. The ids are also
+        decoded again, by the same worker: `decoded_sha256` is the text's if nothing was lost.
         """
-        return encoded.withColumns(
-            {
-                "n_tokens": F.size("token_ids").cast("long"),
-                "ids_sha256": F.sha2(self.packed("token_ids"), 256),
-                "decoded_sha256": F.sha2(self.decoded("token_ids"), 256),
-            }
-        )
+        round_trip = partial(_round_trip, self._vocabulary, self.pattern)
+        return with_fields(docs, text_function(round_trip, _ROUND_TRIP, batch_bytes)(text_of(text)))
 
 
 def encode_texts(texts: pa.Array, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> pa.Array:
@@ -137,6 +127,22 @@ def _encode(vocabulary: Broadcast, pattern: str, texts: pa.Array) -> pa.Array:
     return encode_texts(texts, vocabulary.value, pattern)
 
 
+def _round_trip(vocabulary: Broadcast, pattern: str, texts: pa.Array) -> pa.Array:
+    def digests(values: pa.Array) -> list[str]:
+        return [hashlib.sha256(value.as_buffer()).hexdigest() for value in values]
+
+    token_ids = _encode(vocabulary, pattern, texts)
+    offsets = _list_offsets(token_ids)
+    ids = token_ids.flatten().to_numpy().astype("<i4", copy=False)
+    fields = {
+        "token_ids": token_ids,
+        "n_tokens": np.diff(offsets),
+        "ids_sha256": digests(cut_bytes(ids.view(np.uint8), 4 * offsets)),
+        "decoded_sha256": digests(decode_ids(token_ids, vocabulary.value)),
+    }
+    return pa.record_batch(fields).to_struct_array()
+
+
 def _split(chunks: pa.Array, pattern: str) -> Iterator[pa.Array]:
     """Each chunk's list of words, in small parts so that few Python strings are alive at once."""
     compiled = regex.compile(pattern)

@@ -43,8 +43,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again."""
     codec = BytePairCodec.from_rank_file(spark, tokenizer_path(BYTE_PAIR_RANKS))
-    encoded = codec.encode(corpus.documents(spark, data_dir))
-    return codec.with_digests(encoded).select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+    encoded = codec.encode_with_digests(corpus.documents(spark, data_dir))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def chat_training_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def test_encoding_equals_tiktoken_and_decodes_to_the_text(spark, name):
     lines = map(bytes.split, content_of(name).splitlines())
     encode = library_encoder({base64.b64decode(token): int(rank) for token, rank in lines})
     codec = BytePairCodec.from_rank_file(spark, tokenizer_path(name))
-    rows = by_id(codec.with_digests(codec.encode(docs_of(spark, TEXTS), batch_bytes=5000)))
+    rows = by_id(codec.encode_with_digests(docs_of(spark, TEXTS), batch_bytes=5000))
     for text, row in zip(TEXTS, rows, strict=True):
         ids = encode(text or "")
         assert (row["token_ids"], row["n_tokens"]) == (ids, len(ids))
