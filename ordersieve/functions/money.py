@@ -2,31 +2,59 @@
 
 Amounts travel as doubles, and a sum of doubles changes with the partitioning. They are
 therefore added as decimals with six places and turned into cents once, at the very end.
+
+No decimal holds every double. Amounts so large that a sum of them could overflow, and which
+have no cents anyway, are added as doubles beside the others, so that none is ever lost.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DecimalType, DoubleType
+
+from ordersieve.functions.numbers import is_finite
+from ordersieve.schema import struct_of
+
+_DECIMAL = DecimalType(38, 6)
+
+# It takes 10**14 amounts of this size to overflow the decimal.
+_HUGE = 1e18
 
-EXACT_AMOUNT = DecimalType(38, 6)
+EXACT_AMOUNT = struct_of(usual=_DECIMAL, huge=DoubleType())
 
 
 def exact(amount: Column | str) -> Column:
-    """`amount` as a decimal; NaN and infinities become null, so that sums skip them."""
-    return (F.col(amount) if isinstance(amount, str) else amount).try_cast(EXACT_AMOUNT)
+    """A number as an `EXACT_AMOUNT`. NaN and infinities are neither part, so sums skip them."""
+    number = _column(amount)
+    is_usual = F.abs(number) < _HUGE
+    return F.struct(
+        F.when(is_usual, number.try_cast(_DECIMAL)).alias("usual"),
+        F.when(~is_usual & is_finite(number), number.cast("double")).alias("huge"),
+    )
 
 
-def exact_sum(amount: Column | str) -> Column:
-    """Aggregate: the decimal sum of the finite amounts, which can be added up further."""
-    return F.try_sum(exact(amount))
+def exact_sum(exact_amount: Column | str) -> Column:
+    """Aggregate: the sum of exact amounts, which can be added up further."""
+    parts = _column(exact_amount)
+    return F.struct(*[F.sum(parts[name]).alias(name) for name in EXACT_AMOUNT.names])
+
+
+def exact_difference(total: Column, part: Column) -> Column:
+    """What is left of an exact `total` without one of the amounts in it."""
+    rest = {name: total[name] - F.zeroifnull(part[name]) for name in EXACT_AMOUNT.names}
+    return F.struct(*[value.alias(name) for name, value in rest.items()])
 
 
 def to_cents(exact_amount: Column | str, default: float | None = None) -> Column:
-    """A decimal amount as a double, half-up to cents; `default` stands in for null."""
-    cents = F.round(exact_amount, 2).cast("double")
-    return cents if default is None else F.coalesce(cents, F.lit(default))
+    """An exact amount as a double, half-up to cents; `default` if it is a sum of nothing."""
+    parts = _column(exact_amount)
+    cents, huge = F.round(parts["usual"], 2).cast("double"), parts["huge"]
+    return F.coalesce(cents + huge, cents, huge, F.lit(default))
 
 
 def money_sum(amount: Column | str, default: float | None = None) -> Column:
     """Aggregate: the sum of the finite amounts to the cent, or `default` if there are none."""
-    return to_cents(exact_sum(amount), default)
+    return to_cents(exact_sum(exact(amount)), default)
+
+
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.money import exact, exact_sum, to_cents
+from ordersieve.functions.money import exact, exact_difference, exact_sum, to_cents
 from ordersieve.functions.times import micros_between
 from ordersieve.operators.components import connected_components
 from ordersieve.operators.dedup import distinct_messages, first_per_key
@@ -91,14 +91,14 @@ def reused_event_ids(valid: DataFrame) -> DataFrame:
     """Event ids that were used for several orders, with the revenue that deduplication drops."""
     uses = first_per_key(
         valid.select("event_id", "order_id", "msg_offset", "total_amount"), ("event_id", "order_id")
-    ).withColumn("amount", F.coalesce(exact("total_amount"), exact(F.lit(0))))
-    dropped = exact_sum("amount") - F.min_by("amount", "msg_offset")
+    ).withColumn("amount", exact("total_amount"))
+    dropped = exact_difference(exact_sum("amount"), F.min_by("amount", "msg_offset"))
     return (
         uses.groupBy("event_id")
         .agg(
             F.count("*").alias("order_count"),
             F.min_by("order_id", "msg_offset").alias("kept_order_id"),
-            to_cents(dropped).alias("dropped_sales"),
+            to_cents(dropped, default=0.0).alias("dropped_sales"),
         )
         .where(F.col("order_count") > 1)
     )

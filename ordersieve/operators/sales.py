@@ -215,8 +215,8 @@ def revenue_cube(orders: DataFrame) -> DataFrame:
     return cells.cube(*dimensions).agg(
         F.sum("orders_count").alias("orders_count"),
         F.sum("units").alias("units"),
-        money_sum("total", default=0.0).alias("total_sales"),
-        money_sum("paid", default=0.0).alias("paid_sales"),
+        to_cents(exact_sum("total"), default=0.0).alias("total_sales"),
+        to_cents(exact_sum("paid"), default=0.0).alias("paid_sales"),
     )
 
 
@@ -244,14 +244,14 @@ def revenue_breakdown(orders: DataFrame, rules: Sequence[Rule] = ORDER_RULES) ->
         .withColumn("amount", exact("total_amount"))
         .select(
             "product_category",
-            (-amount).alias("duplicate_sales"),
+            exact(-F.col("total_amount")).alias("duplicate_sales"),
             amount.alias("clean_sales"),
             F.when(F.col("payment_status") == FAILED, amount).alias("failed_sales"),
         )
     )
     parts = raw.unionByName(clean, allowMissingColumns=True)
     return parts.groupBy("product_category").agg(
-        *[money_sum(part, default=0.0).alias(part) for part in parts.columns[1:]]
+        *[to_cents(exact_sum(part), default=0.0).alias(part) for part in parts.columns[1:]]
     )
 
 
@@ -262,7 +262,7 @@ def minute_revisions(orders: DataFrame) -> DataFrame:
         orders.where(F.isnotnull("event_time"))
         .withColumn("window_start", floor_time("event_time", MINUTE))
         .groupBy(*cell, "batch_id")
-        .agg(exact_sum("total_amount").alias("sales"))
+        .agg(exact_sum(exact("total_amount")).alias("sales"))
     )
     return (
         deliveries.groupBy(*cell)
@@ -271,7 +271,7 @@ def minute_revisions(orders: DataFrame) -> DataFrame:
             F.max("batch_id").alias("last_batch_id"),
             (F.count("*") - 1).alias("revisions"),
             to_cents(F.min_by("sales", "batch_id")).alias("first_sales"),
-            money_sum("sales").alias("final_sales"),
+            to_cents(exact_sum("sales")).alias("final_sales"),
         )
         .where(F.col("revisions") > 0)
     )

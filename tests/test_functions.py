@@ -52,6 +52,9 @@ def test_floor_division_is_exact_beyond_the_range_of_doubles(spark):
         ([0.004, 0.004], 0.01),
         ([1e15, 0.01, -1e15], 0.01),
         ([1e25, 1e25], 2e25),
+        ([1e32, 5.0], 1e32),
+        ([9e31, 9e31], 1.8e32),
+        ([1e300, 0.01, -1e300], 0.01),
         ([2.0, math.nan, math.inf, -math.inf, None], 2.0),
         ([math.nan, None], None),
     ],
