@@ -1,13 +1,15 @@
 """Reading and writing UTF-8 JSON payloads. No input, however damaged, raises an error."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 _READ_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _UNREADABLE = "_unreadable"
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 # Spark's name for each JSON type; every other name it gives is a kind of number.
 _JSON_TYPES = {
@@ -28,10 +30,20 @@ def object_fields(text: Column, schema: StructType) -> Column:
     """A JSON object as one column per field of `schema`, for use in a `select`.
 
     A value of the wrong type nulls its own field. Text that is not a complete object nulls all.
+    A number in a text field keeps its spelling, so that `1e3` and `1000.0` stay different ids.
     """
     # The optimizer would copy a plain projection into every predicate of a later filter, and
     # parse the text once for each. It does not look through a generator.
-    return F.inline(F.array(F.from_json(text, schema, _READ_OPTIONS)))
+    return F.inline(F.array(F.from_json(_quote_numbers(text, schema), schema, _READ_OPTIONS)))
+
+
+def _quote_numbers(text: Column, schema: StructType) -> Column:
+    """Put quotes around numbers in text fields, which Spark would round to doubles."""
+    keys = "|".join(re.escape(field.name) for field in schema if field.dataType == StringType())
+    if not keys:
+        return text
+    member = rf'"({keys})"\s*+:\s*+({_JSON_NUMBER})(?=\s*+[,}}])'
+    return F.regexp_replace(text, member, '"$1":"$2"')
 
 
 def is_json_object(text: Column) -> Column:

@@ -42,10 +42,10 @@ topic_fields AS MATERIALIZED (
         CASE WHEN json_type(doc, 'quantity') LIKE '%BIGINT'
             THEN try_cast(doc ->> 'quantity' AS INTEGER) END AS quantity,
         CASE WHEN json_type(doc, 'unit_price') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                OR (doc ->> 'unit_price') IN ('NaN', 'Infinity', '-Infinity')
+                OR regexp_full_match(doc ->> 'unit_price', 'NaN|[+-]?Infinity|[+-]INF')
             THEN try_cast(doc ->> 'unit_price' AS DOUBLE) END AS unit_price,
         CASE WHEN json_type(doc, 'total_amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
-                OR (doc ->> 'total_amount') IN ('NaN', 'Infinity', '-Infinity')
+                OR regexp_full_match(doc ->> 'total_amount', 'NaN|[+-]?Infinity|[+-]INF')
             THEN try_cast(doc ->> 'total_amount' AS DOUBLE) END AS total_amount,
         doc ->> 'payment_method' AS payment_method,
         doc ->> 'payment_status' AS payment_status,

@@ -46,6 +46,21 @@ def test_a_value_of_another_type_affects_only_its_own_field(spark, field, readin
     assert parsed(spark, payloads, field, "shipping_state") == [(got, "TT") for _, got in readings]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["1e3", "12345678901234567890.10", "1.50", "-0", "-2E+400"]
+    payloads = [b'{"event_id" : %b, "unit_price": 1e3}' % number.encode() for number in numbers]
+    assert parsed(spark, payloads, "event_id", "unit_price") == [(n, 1000.0) for n in numbers]
+    lookalikes = [order('{"order_id": 1e3}'), b'{"event_id": 01}']
+    assert parsed(spark, lookalikes, "event_id") == [('{"order_id": 1e3}',), (None,)]
+
+
+def test_amounts_take_each_spelling_of_infinity_bare_or_quoted(spark):
+    spellings = b"Infinity", b"+Infinity", b"+INF", b"-Infinity", b"-INF"
+    payloads = [b'{"unit_price": %b, "total_amount": "%b"}' % (s, s) for s in spellings]
+    expected = [(math.inf, math.inf)] * 3 + [(-math.inf, -math.inf)] * 2
+    assert parsed(spark, payloads, "unit_price", "total_amount") == expected
+
+
 def test_only_exact_top_level_keys_count(spark):
     payload = b'{"Event_ID": "a", "device": {"quantity": 9}, "order_id": "b"}'
     assert parsed(spark, [payload], "event_id", "quantity", "order_id") == [(None, None, "b")]
