@@ -1,17 +1,18 @@
 """Rule sets that are kept in a table, one check per row, instead of in code."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
 from ordersieve.functions.rules import Check, OneOf, Positive, Required, Rule, any_fires
 from ordersieve.schema import ORDER
 
-# Each check becomes an expression of the query plan, which cannot be arbitrarily large.
-MAX_CHECKS = 10_000
+# Each rule becomes an expression of a query plan, which cannot be arbitrarily large.
+RULES_PER_PASS = 256
 
 _VIOLATIONS = (
     "array<struct<rule_set:string,rule_name:string,"
@@ -25,14 +26,11 @@ def load_rule_sets(rule_table: DataFrame) -> dict[str, tuple[Rule, ...]]:
     Rows that share `rule_set` and `rule_name` form one rule. A check of an unknown kind, or on
     a field that does not exist or has the wrong type, is left out; its rule is still listed.
     """
-    rows = rule_table.orderBy("rule_id").take(MAX_CHECKS + 1)
-    if len(rows) > MAX_CHECKS:
-        raise ValueError(f"the rule table has more than {MAX_CHECKS} checks")
     checks: dict[str, dict[str, list[Check | None]]] = defaultdict(lambda: defaultdict(list))
-    for row in rows:
+    for row in rule_table.orderBy("rule_id").toLocalIterator():
         checks[row.rule_set][row.rule_name].append(_check(row))
     return {
-        rule_set: tuple(Rule(name, tuple(filter(None, found))) for name, found in rules.items())
+        rule_set: tuple(Rule(name, _combined(found)) for name, found in rules.items())
         for rule_set, rules in checks.items()
     }
 
@@ -50,12 +48,35 @@ def _check(row: Row) -> Check | None:
     return None
 
 
-def count_violations(orders: DataFrame, rule_sets: Mapping[str, Sequence[Rule]]) -> DataFrame:
-    """How many orders break each rule and each whole set, all counted in a single pass."""
-    counts = []
+def _combined(checks: Iterable[Check | None]) -> tuple[Check, ...]:
+    """At most one check per kind and field, which together fire exactly when `checks` do."""
+    combined: dict[object, Check] = {}
+    for check in filter(None, checks):
+        if isinstance(check, OneOf):
+            allowed = set(combined.get(check.field, check).allowed) & set(check.allowed)
+            combined[check.field] = OneOf(check.field, tuple(sorted(allowed)))
+        else:
+            combined[check] = check
+    return tuple(combined.values())
+
+
+def count_violations(
+    orders: DataFrame, rule_sets: Mapping[str, Sequence[Rule]], rules_per_pass: int = RULES_PER_PASS
+) -> DataFrame:
+    """How many orders break each rule and each whole set, in one pass per group of rules."""
+
+    @cache
+    def violations(checks: tuple[Check, ...]) -> Column:
+        return F.count_if(any_fires(checks))
+
+    counts, all_rows = [], F.count("*")
     for rule_set, rules in rule_sets.items():
-        set_violations = F.count_if(any_fires(rules))
+        of_set = violations(_combined(check for rule in rules for check in rule.checks))
         for rule in rules:
             names = F.lit(rule_set), F.lit(rule.name)
-            counts.append(F.struct(*names, F.count("*"), F.count_if(rule.fires()), set_violations))
-    return orders.agg(F.array(*counts).cast(_VIOLATIONS).alias("rules")).select(F.inline("rules"))
+            counts.append(F.struct(*names, all_rows, violations(rule.checks), of_set))
+    groups = (
+        F.array(*counts[first : first + rules_per_pass]).cast(_VIOLATIONS).alias("rules")
+        for first in range(0, len(counts) or 1, rules_per_pass)
+    )
+    return reduce(DataFrame.union, map(orders.agg, groups)).select(F.inline("rules"))

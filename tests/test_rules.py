@@ -11,7 +11,7 @@ from ordersieve.operators.validation import split, valid_orders, with_reasons, w
 from ordersieve.plans.inputs import archived_orders
 from ordersieve.schema import ORDER_FIELDS
 from ordersieve.sources.dataset import read_table
-from tests.builders import archive, order
+from tests.builders import archive, frame, order
 from tests.results import assert_same_rows, rows_of
 
 # A change to a valid order that arrives 120 seconds later, the rules it breaks, the flags it sets.
@@ -76,7 +76,14 @@ def test_a_stored_rule_set_can_stand_in_for_the_built_in_rules(spark, small_data
     assert_same_rows(valid_orders(orders, stored), rows_of(valid_orders(orders, ORDER_RULES)))
 
 
-def test_an_oversized_rule_table_is_refused_and_not_cut_short(spark, small_data, monkeypatch):
-    monkeypatch.setattr(rule_sets, "MAX_CHECKS", 5)
-    with pytest.raises(ValueError, match="more than 5 checks"):
-        rule_sets.load_rule_sets(read_table(spark, small_data, "quality_rules"))
+def test_a_rule_table_of_any_size_is_applied_in_full(spark):
+    check = {"rule_set": "big", "kind": "one_of", "field_name": "event_id"}
+    rows = [
+        {**check, "rule_id": n, "rule_name": f"rule {n % 3}", "allowed": ["a", "b", "c", str(n)]}
+        for n in range(12_000)
+    ]
+    rows[0]["allowed"], rows[-1]["allowed"] = ["a", "b"], ["a", "c"]
+    loaded = rule_sets.load_rule_sets(frame(spark, "quality_rules", rows))
+    orders = archive(spark, *map(order, "abc"))
+    counts = rule_sets.count_violations(orders, loaded, rules_per_pass=2)
+    assert_same_rows(counts, [("big", f"rule {n}", 3, n != 1, 2) for n in range(3)])
