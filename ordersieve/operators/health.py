@@ -1,13 +1,13 @@
 """One overall status per monitored order stream, for the top of a dashboard."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordersieve.functions.numbers import is_finite
-from ordersieve.functions.times import MINUTE, micros, micros_between
+from ordersieve.functions.times import MINUTE, micros, micros_between, shift
 from ordersieve.operators.gauges import BAD_DATA_ALERT_PCT, reading_of, usable_samples
 from ordersieve.schema import COUNTERS
 
@@ -38,8 +38,12 @@ def stream_health(
     limits: tuple[Limit, ...] = HEALTH_LIMITS,
     lookback: timedelta = 5 * MINUTE,
     patience: timedelta = MINUTE,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """Each monitor's `status` and its `reason`, as of the newest scrape of any monitor.
+    """Each monitor's `status` and its `reason` at the instant `as_of`.
+
+    By default that is the median of the monitors' last scrapes, which one wrong clock cannot carry
+    away. Samples dated more than `patience` after it are not looked at.
 
     The first of these that applies is the status:
 
@@ -48,14 +52,13 @@ def stream_health(
     - CRITICAL, then WARNING: a counter's share of the records in the `lookback` is over a limit.
     - HEALTHY.
     """
-    newest = samples.agg(F.unix_micros(F.max("scraped_at"))).first()[0]
-    as_of = F.timestamp_micros(F.lit(newest).cast("long"))
+    now = _median_last_scrape(samples) if as_of is None else F.lit(as_of)
+    not_ahead = F.col("scraped_at") <= shift(now, patience)
     monitors = samples.groupBy("monitor").agg(
-        F.max(F.when(is_finite("reading"), F.col("scraped_at"))).alias("last_scrape_at")
+        F.max(F.when(is_finite("reading") & not_ahead, F.col("scraped_at"))).alias("last_scrape_at")
     )
-    since = F.timestamp_micros(F.unix_micros(as_of) - micros(lookback))
     recent = usable_samples(samples).where(
-        (F.col("scraped_at") > since) & F.col("metric").isin(*COUNTERS)
+        (F.col("scraped_at") > shift(now, -lookback)) & not_ahead & F.col("metric").isin(*COUNTERS)
     )
     facts = monitors.join(_shares(recent, limits), "monitor", "left").join(
         _last_change(recent), "monitor", "left"
@@ -68,7 +71,7 @@ def stream_health(
     def verdict(status: str, reason: Column | str | None) -> Column:
         return F.struct(F.lit(status).alias("status"), F.lit(reason).alias("reason"))
 
-    reachable = micros_between("last_scrape_at", as_of) <= micros(patience)
+    reachable = micros_between("last_scrape_at", now) <= micros(patience)
     frozen = micros_between("last_change_at", "last_scrape_at") >= micros(patience)
     health = (
         F.when(~F.coalesce(reachable, F.lit(False)), verdict("DOWN", "no_successful_scrape"))
@@ -80,12 +83,18 @@ def stream_health(
     return facts.withColumn("health", health).select(
         "monitor",
         "health.*",
-        as_of.alias("as_of"),
+        now.alias("as_of"),
         "last_scrape_at",
         *[limit.name for limit in limits],
     )
 
 
+def _median_last_scrape(samples: DataFrame) -> Column:
+    last = samples.groupBy("monitor").agg(F.unix_micros(F.max("scraped_at")).alias("micros"))
+    median = last.selectExpr("percentile_disc(0.5) WITHIN GROUP (ORDER BY micros)").first()[0]
+    return F.timestamp_micros(F.lit(median).cast("long"))
+
+
 def _shares(samples: DataFrame, limits: tuple[Limit, ...]) -> DataFrame:
     """Each counter as a percentage of the records, over the scrapes that have both."""
     scrapes = samples.groupBy("monitor", "scraped_at").agg(

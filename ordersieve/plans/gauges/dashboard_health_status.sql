@@ -1,10 +1,15 @@
-WITH monitors AS (
+WITH clock AS (
+    SELECT quantile_disc(last_scrape, 0.5) AS now
+    FROM (SELECT max(scraped_at) AS last_scrape FROM gauge_samples GROUP BY monitor)
+),
+monitors AS (
     SELECT
         monitor,
-        max(max(scraped_at)) OVER () AT TIME ZONE 'UTC' AS as_of,
-        (max(scraped_at) FILTER (isfinite(reading))) AT TIME ZONE 'UTC' AS last_scrape_at
-    FROM gauge_samples
-    GROUP BY monitor
+        now AT TIME ZONE 'UTC' AS as_of,
+        (max(scraped_at) FILTER (isfinite(reading) AND scraped_at <= now + INTERVAL 1 MINUTE))
+            AT TIME ZONE 'UTC' AS last_scrape_at
+    FROM gauge_samples, clock
+    GROUP BY monitor, now
 ),
 recent AS (
     SELECT
@@ -12,7 +17,7 @@ recent AS (
         reading IS DISTINCT FROM lag(reading) OVER gauge AS changed,
         max(reading) FILTER (metric = 'raw_record_count') OVER scrape AS records
     FROM usable_samples JOIN counter_names USING (metric) JOIN monitors USING (monitor)
-    WHERE scraped_at > as_of - INTERVAL 5 MINUTE
+    WHERE scraped_at > as_of - INTERVAL 5 MINUTE AND scraped_at <= as_of + INTERVAL 1 MINUTE
     WINDOW
         gauge AS (PARTITION BY monitor, metric ORDER BY scraped_at),
         scrape AS (PARTITION BY monitor, scraped_at)

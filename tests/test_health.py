@@ -1,6 +1,7 @@
 """The overall status of a monitored stream."""
 
 import math
+from datetime import UTC
 
 import pytest
 
@@ -56,6 +57,14 @@ def test_each_status_and_its_reason(spark):
     assert rows_of(warned, "bad_data_pct", "late_pct") == [pytest.approx((6.0, 30.0))]
 
 
+def test_one_wrong_clock_changes_no_status_and_the_instant_can_be_chosen(spark):
+    stray = scrapes("b", lambda second: {"raw_record_count": math.nan}, seconds=[720, 10**8])
+    samples = frame(spark, "gauge_samples", [*scrapes("a", moving), *scrapes("b", moving), *stray])
+    assert rows_of(stream_health(samples), "status", "as_of") == [("HEALTHY", at(600))] * 2
+    later = stream_health(samples, as_of=at(661).replace(tzinfo=UTC))
+    assert rows_of(later, "status") == [("DOWN",)] * 2
+
+
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
 def test_every_monitor_has_exactly_one_status(spark, request, data):
     data_dir = request.getfixturevalue(data)
