@@ -1,6 +1,7 @@
 """The table of clean orders, and daily sales that are kept in step with it."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,18 @@ class CleanTable(PartitionedTable):
         super().__init__(spark, path, schema, "event_date")
 
     def rebuild(self, clean: DataFrame, origin: str = ARCHIVE) -> None:
-        """Replace the dates that `clean` covers."""
-        self.replace_partitions(self.as_rows(clean, origin))
+        """Replace the dates that `clean` covers, and take its events out of all other dates."""
+        rows, held = self.as_rows(clean, origin), self.read()
+        if not held.inputFiles():
+            self.replace_partitions(rows)
+            return
+        with stored(rows) as new:
+            elsewhere = held.where(~F.col("event_date").isin(_dates(new)))
+            vacated = _dates(elsewhere.join(new, "event_id", "left_semi"))
+            staying = held.where(F.col("event_date").isin(vacated)).join(new, "event_id", "anti")
+            emptied = vacated - _dates(staying)
+            self.replace_partitions(new.unionByName(staying))
+            self.empty_partitions(emptied)
 
     def merge(self, clean: DataFrame, origin: str = TOPIC) -> None:
         """Insert the events that the table does not hold. Stored rows never change."""
@@ -76,7 +87,9 @@ class DailySales:
     def rebuild(self, clean: DataFrame) -> None:
         """Compute the dates that the archive's clean orders cover from scratch."""
         self.ledger.rebuild(clean)
-        self.totals.replace_partitions(_daily_totals(self.ledger.read()))
+        counted, dates_before = self.ledger.read(), _dates(self.totals.read())
+        self.totals.replace_partitions(_daily_totals(counted))
+        self.totals.empty_partitions(dates_before and dates_before - _dates(counted))
 
     def restate(self, clean: DataFrame) -> None:
         """Add the events not counted yet, and rewrite only the dates that they fall on.
@@ -85,14 +98,17 @@ class DailySales:
         the next time, and writes the same totals again.
         """
         with stored(self.ledger.unseen(self.ledger.as_rows(clean, TOPIC))) as unseen:
-            # One value per folder that is about to be rewritten; as constants they prune the scan.
-            dates = [row.event_date for row in unseen.select("event_date").distinct().collect()]
-            if dates:
+            if dates := _dates(unseen):
                 counted = self.ledger.read().where(F.col("event_date").isin(dates))
                 self.totals.replace_partitions(_daily_totals(counted.unionByName(unseen)))
                 self.ledger.append(unseen)
 
 
+def _dates(rows: DataFrame) -> set[date]:
+    """One value per folder that `rows` lie in; as constants they prune a scan."""
+    return {row.event_date for row in rows.select("event_date").distinct().collect()}
+
+
 def _daily_totals(events: DataFrame) -> DataFrame:
     return events.groupBy("event_date", "product_category").agg(
         F.count("*").alias("orders_count"),

@@ -1,7 +1,9 @@
 """Output tables in plain Parquet that can be written again after a failure without harm."""
 
 import re
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -55,6 +57,12 @@ class PartitionedTable:
         """Replace the partitions that occur in `rows` and leave all others alone."""
         self._write(rows, "overwrite")
 
+    def empty_partitions(self, values: Iterable[date | int]) -> None:
+        """Replace the partitions of these values by ones without rows."""
+        nothing = empty_frame(self.spark, self.schema).drop(self.partition)
+        for value in values:
+            nothing.write.mode("overwrite").parquet(f"{self.path}/{self.partition}={value}")
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = rows.select(*self.schema.names).hint("rebalance", self.partition)
@@ -82,6 +90,9 @@ class VersionedTable:
     `commit=N` adds rows and `snapshot=N` supersedes everything before it. A folder appears all
     at once. A streaming job passes the rising number of its `batch`, which becomes part of the
     folder's name; a batch that the table already has is not added again.
+
+    A writer lists the folders once and leaves its mark in the table. As long as the mark is still
+    its own, it knows them all, so a write costs the same however old the table is.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
@@ -89,6 +100,9 @@ class VersionedTable:
         self.schema = schema
         self.root = Location(spark, path)
         self._written: dict[_Version, Draft] = {}
+        self._known: list[_Version] | None = None
+        self._mark = uuid.uuid4().hex
+        self._mark_file = self.root / "_writer.json"
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add `rows` to the table, and return them as stored."""
@@ -106,6 +120,11 @@ class VersionedTable:
         """The table's rows, now or as they were when the batch `before` began."""
         return self.read_folders(self.live_folders(before))
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that this batch has written."""
+        (version,) = [version for version in self._versions() if version.batch == batch]
+        return self.read_folders([(self.root / version.folder).path])
+
     def stream(self) -> DataFrame:
         """The rows of a table that is only appended to, as a stream of whole commits."""
         self.root.make_folder()
@@ -133,12 +152,22 @@ class VersionedTable:
         with defaults(self.spark, LISTING_DEFAULTS):
             return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def _is_writer(self) -> bool:
+        return self._known is not None and self._mark_file.read_json() == self._mark
+
     def _versions(self) -> list[_Version]:
+        known = self._known
+        if known is not None and self._is_writer():
+            return known
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.root.names()))
         return sorted(_Version(int(m[2]), m[1], int(m[3]) if m[3] else None) for m in matches)
 
     def _publish(self, rows: DataFrame, kind: str, batch: int | None) -> DataFrame:
         versions = self._versions()
+        if not self._is_writer():
+            self._mark_file.write_json(self._mark)
+        # Until the write has ended well, only a listing can tell whether its folder is there.
+        self._known = None
         retried = [version for version in versions if batch is not None and version.batch == batch]
         version = retried[0] if retried else _Version(_number_after(versions), kind, batch)
         target = self.root / version.folder
@@ -148,12 +177,14 @@ class VersionedTable:
             write_parquet(rows.select(*self.schema.names), folder)
         if draft.published:
             self._written[version] = draft
+        self._known = versions if retried else [*versions, version]
         return self.read_folders([target.path])
 
     def _retire(self, obsolete: Callable[[_Version], bool]) -> None:
         """Remove obsolete versions, but only those that this object wrote itself."""
         for version in filter(obsolete, list(self._written)):
             self._written.pop(version).remove()
+            self._known = self._known and [known for known in self._known if known != version]
 
 
 def _number_after(versions: Sequence[_Version]) -> int:
@@ -165,7 +196,8 @@ class KeyedTable:
 
     An upsert stores only the changed rows and `read` picks each key's current row: the newest,
     or the one with the highest `precedence` if that is given. Every `compact_after` upserts
-    the table is rewritten as one snapshot, which keeps reading cheap.
+    the changes are weighed. Once they outweigh the last snapshot, the table is rewritten as a new
+    one, so that all rewriting costs no more than a multiple of the upserts themselves.
     """
 
     def __init__(
@@ -190,11 +222,11 @@ class KeyedTable:
         version = self._changes.next_version()
         stamp = F.lit(version).cast("long").alias(_VERSION_COLUMN)
         changed = rows.select(*self.schema.names, stamp)
-        if len(self._changes.live_folders(before=batch)) < self.compact_after:
+        if not self._is_compaction_due(self._changes.live_folders(before=batch)):
             stored = self._changes.append(changed, batch)
         else:
             everything = changed.unionByName(self._changes.read(before=batch))
-            stored = self._changes.replace(self._current(everything), batch)
+            stored = self._changes.replace(self.best(everything), batch)
             stored = stored.where(F.col(_VERSION_COLUMN) == version)
         return stored.drop(_VERSION_COLUMN)
 
@@ -213,9 +245,18 @@ class KeyedTable:
         if narrow:
             stored = narrow(stored)
         # Within one folder each key occurs once, so a freshly compacted table needs no shuffle.
-        return (self._current(stored) if len(folders) > 1 else stored).select(*self.schema.names)
+        return (self.best(stored) if len(folders) > 1 else stored).select(*self.schema.names)
 
-    def _current(self, stored: DataFrame) -> DataFrame:
+    def best(self, stored: DataFrame) -> DataFrame:
+        """Each key's row with the highest precedence."""
         values = F.struct(*[name for name in stored.columns if name not in self.keys])
         current = stored.groupBy(*self.keys).agg(F.max_by(values, self.precedence).alias("row"))
         return current.select(*self.keys, "row.*")
+
+    def _is_compaction_due(self, folders: Sequence[str]) -> bool:
+        if not folders or len(folders) % self.compact_after:
+            return False
+        if not folders[0].rpartition("/")[2].startswith("snapshot"):
+            return True
+        snapshot, *changes = (Location(self._changes.spark, path).size() for path in folders)
+        return sum(changes) >= snapshot

@@ -34,6 +34,19 @@ def test_rebuilding_the_clean_table_twice_leaves_the_same_rows(spark, tmp_path,
     assert folders == {f"event_date={row[-1]}" for row in first}
 
 
+def test_a_rebuild_that_moves_events_leaves_each_once(spark, tmp_path):
+    sales = DailySales(spark, str(tmp_path))
+    sales.rebuild(archive(spark, order("alone"), order("moves", DAY), order("stays", DAY)))
+    sales.rebuild(archive(spark, order("alone", 2 * DAY), order("moves", 2 * DAY)))
+    tenth, eleventh = date(2025, 3, 10), date(2025, 3, 11)
+    assert_same_rows(
+        sales.ledger.read().select("event_id", "event_date"),
+        [("alone", eleventh), ("moves", eleventh), ("stays", tenth)],
+    )
+    totals = sales.totals.read().select("event_date", "orders_count")
+    assert_same_rows(totals, [(tenth, 1), (eleventh, 2)])
+
+
 def test_a_merge_inserts_only_unseen_ids_whatever_their_date(spark, tmp_path):
     table = CleanTable(spark, str(tmp_path))
     table.rebuild(archive(spark, order("old")))

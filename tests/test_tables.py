@@ -92,6 +92,26 @@ def test_upserts_replace_their_own_keys_before_and_after_compaction(spark, tmp_p
     assert "snapshot=2" in version_folders(tmp_path)
 
 
+def test_small_changes_do_not_rewrite_a_large_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], compact_after=1)
+    table.upsert(spark.range(20_000).selectExpr("id AS key", "string(id) AS value"))
+    for key in range(3):
+        table.upsert(rows(spark, "changed", key))
+    assert version_folders(tmp_path) == ["commit=0", "commit=2", "commit=3", "snapshot=1"]
+
+
+def test_a_writer_lists_the_table_only_after_another_has_written(spark, tmp_path, monkeypatch):
+    listings, names = [], Location.names
+    monkeypatch.setattr(Location, "names", lambda folder: listings.append(1) or names(folder))
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    for key in range(3):
+        table.append(rows(spark, "mine", key), batch=key)
+    assert len(listings) == 1
+    VersionedTable(spark, str(tmp_path), SCHEMA).replace(rows(spark, "theirs", 0))
+    table.append(rows(spark, "mine", 3), batch=3)
+    assert_same_rows(table.read(), [(0, "theirs"), (3, "mine")])
+
+
 def test_a_precedence_outranks_the_order_of_writing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.col("value"), compact_after=1)
     table.upsert(rows(spark, "high", 1))
