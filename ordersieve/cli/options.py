@@ -54,6 +54,8 @@ def chosen_rules(spark: SparkSession, args: Namespace) -> Sequence[Rule]:
     """The rules that the options of `add_rule_options` ask for."""
     if not args.rule_set:
         return order_rules(args.statuses)
+    if args.statuses is not SETTLED_STATUSES:
+        raise UsageError("--statuses adjusts the built-in rules, which --rule-set replaces")
     path, name = args.rule_set
     rule_sets = load_rule_sets(spark.read.parquet(path))
     if name not in rule_sets:

@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from ordersieve.cli.options import Commands, UsageError, add_rule_options, chosen_rules, summary
-from ordersieve.functions.rules import LATENESS_ALLOWANCE, monitor_flags
+from ordersieve.functions.rules import LATENESS_ALLOWANCE, SETTLED_STATUSES, monitor_flags
 from ordersieve.sources.topics import FileTopic, JsonLinesFolder, KafkaTopic, MessageSource, Topic
 from ordersieve.streaming import clean_sales, ingest, lateness, monitor, payments, raw_sales
 from ordersieve.streaming.analytics import OrderAnalytics
@@ -18,6 +18,7 @@ from ordersieve.streaming.sinks import Console
 JOBS: dict[str, type[StreamJob]] = {
     "analytics": OrderAnalytics,
     "monitor": monitor.QualityMonitor,
+    "consumer-lag": monitor.ConsumerLag,
     "tap": ingest.PayloadTap,
     "ingest": ingest.ValidatedIngest,
     "quarantine": ingest.Quarantine,
@@ -36,6 +37,23 @@ JOBS: dict[str, type[StreamJob]] = {
     "unique-ids": monitor.UniqueIdEstimates,
 }
 
+DELIVERIES_PER_BATCH = 24
+
+_CLOCKS = {"arrival": "arrived_at", "wall": "current_timestamp()"}
+_JOBS_WITHOUT_REPORTS = ("ingest", "quarantine", "explained-quarantine", "closed-minute-sales")
+
+# The options that not every job can use, each with the job settings that it feeds.
+_SETTINGS_OF_OPTION = {
+    "rule_set": {"rules"},
+    "statuses": {"rules", "flags"},
+    "allowance": {"allowance", "flags"},
+    "clock": {"clock", "flags"},
+    "max_lead": {"max_lead"},
+    "close_when_idle": {"close_when_idle"},
+    "deliveries_per_batch": {"deliveries_per_batch"},
+    "console": {"console"},
+}
+
 
 def add_commands(commands: Commands) -> None:
     """Add `stream` and `publish`."""
@@ -51,7 +69,17 @@ def add_commands(commands: Commands) -> None:
         "--interval", type=_seconds, default=timedelta(0), help="seconds between micro-batches"
     )
     stream.add_argument(
-        "--allowance", type=_seconds, default=LATENESS_ALLOWANCE, help="seconds a message may lag"
+        "--deliveries-per-batch",
+        type=int,
+        help=f"the most of a file topic in one micro-batch; default: {DELIVERIES_PER_BATCH}",
+    )
+    stream.add_argument("--allowance", type=_seconds, help="seconds a message may lag")
+    stream.add_argument("--clock", choices=_CLOCKS, help="what a monitor judges lateness by")
+    stream.add_argument(
+        "--close-when-idle",
+        action="store_true",
+        default=None,
+        help="let the cut-off catch up whenever the topic pauses",
     )
     stream.add_argument(
         "--max-lead", type=_seconds, help="seconds by which a sender's clock may run ahead"
@@ -60,7 +88,7 @@ def add_commands(commands: Commands) -> None:
     stream.add_argument(
         "--finish", action="store_true", help="stop when caught up, and close all results for good"
     )
-    stream.add_argument("--console", action="store_true", help="print what the job emits")
+    stream.add_argument("--console", action="store_true", default=None, help="preview results")
     add_rule_options(stream)
 
     publish = commands.add("publish", run_publisher)
@@ -77,16 +105,7 @@ def run_job(spark: SparkSession, args: Namespace) -> None:
     if args.json_lines and job_class is not ingest.ValidatedIngest:
         raise UsageError("lines have no offsets or arrival times, so only `ingest` reads them")
     source: MessageSource = JsonLinesFolder(args.json_lines) if args.json_lines else _topic(args)
-    settings = {
-        "checkpoint_dir": args.checkpoint,
-        "console": Console() if args.console else None,
-        "rules": chosen_rules(spark, args),
-        "allowance": args.allowance,
-        "max_lead": args.max_lead,
-        "flags": monitor_flags(args.statuses, tolerance=args.allowance),
-    }
-    accepted = {field.name for field in fields(job_class)}
-    job = job_class(spark, args.output, **{k: v for k, v in settings.items() if k in accepted})
+    job = job_class(spark, args.output, **_job_settings(spark, args))
     job.start(source, args.start, args.interval, args.available_now or args.finish).wait()
     if args.finish:
         job.finish()
@@ -102,6 +121,30 @@ def run_publisher(spark: SparkSession, args: Namespace) -> None:
         publish_orders(orders, _topic(args))
 
 
+def _job_settings(spark: SparkSession, args: Namespace) -> dict[str, object]:
+    """The job's settings from the options. An option that it cannot use is an error."""
+    accepted = {field.name for field in fields(JOBS[args.job])}
+    if args.job in _JOBS_WITHOUT_REPORTS:
+        accepted.remove("console")
+    if not args.files:
+        accepted.discard("deliveries_per_batch")
+    options = {name: getattr(args, name) for name in _SETTINGS_OF_OPTION}
+    given = {k: v for k, v in options.items() if v is not None and v is not SETTLED_STATUSES}
+    if unusable := [name for name in given if not _SETTINGS_OF_OPTION[name] & accepted]:
+        spelled = ", ".join(f"--{name.replace('_', '-')}" for name in unusable)
+        raise UsageError(f"`{args.job}` cannot use {spelled} with this source")
+    clock, tolerance = _CLOCKS[args.clock or "arrival"], given.get("allowance", LATENESS_ALLOWANCE)
+    settings = {
+        "deliveries_per_batch": DELIVERIES_PER_BATCH,
+        **given,
+        "checkpoint_dir": args.checkpoint,
+        "console": Console() if args.console else None,
+        "rules": chosen_rules(spark, args),
+        "flags": monitor_flags(args.statuses, clock, tolerance),
+    }
+    return {name: value for name, value in settings.items() if name in accepted}
+
+
 def _add_topic_options(command: ArgumentParser, json_lines: bool = False) -> None:
     kind = command.add_mutually_exclusive_group(required=True)
     kind.add_argument("--kafka", nargs=2, metavar=("SERVERS", "TOPIC"), help="a topic on a broker")
@@ -119,6 +162,8 @@ def _add_topic_options(command: ArgumentParser, json_lines: bool = False) -> Non
 
 
 def _topic(args: Namespace) -> Topic:
+    if args.kafka_option and not args.kafka:
+        raise UsageError("--kafka-option needs --kafka")
     return KafkaTopic(*args.kafka, dict(args.kafka_option)) if args.kafka else FileTopic(args.files)
 
 

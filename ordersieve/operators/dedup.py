@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordersieve.functions.rules import ORDER_RULES, Rule
@@ -11,7 +11,7 @@ from ordersieve.schema import ORDER_COLUMNS
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str] = ("event_id",), order: str = "msg_offset"
+    rows: DataFrame, keys: Sequence[str] = ("event_id",), order: Column | str = "msg_offset"
 ) -> DataFrame:
     """Each key's row with the lowest `order`. Rows that tie on it must be copies.
 

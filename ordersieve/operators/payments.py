@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from ordersieve.functions.money import money_sum
 from ordersieve.functions.rules import ORDER_RULES, SETTLED_STATUSES, Rule
 from ordersieve.functions.times import HOUR, floor_time, micros, micros_between, period_number
-from ordersieve.operators.skew import with_group_aggregates
 from ordersieve.operators.validation import split, with_verdict
 from ordersieve.schema import FAILED, PENDING
 
@@ -73,25 +72,40 @@ def current_status(events: DataFrame) -> DataFrame:
     )
 
 
-def settlements(events: DataFrame, deadline: timedelta = SETTLEMENT_DEADLINE) -> DataFrame:
-    """Match each order's earliest pending event with the first outcome within the deadline.
+def earliest_per_instant(events: DataFrame) -> DataFrame:
+    """Of an order's pending events or outcomes with one time, the one with the lowest offset."""
+    event = F.struct("msg_offset", "event_id", "payment_status")
+    return (
+        events.groupBy("order_id", "event_time", F.col("payment_status") == PENDING)
+        .agg(F.min(event).alias("event"))
+        .select("order_id", "event_time", "event.*")
+    )
+
+
+def settlement_candidates(
+    events: DataFrame, deadline: timedelta = SETTLEMENT_DEADLINE
+) -> DataFrame:
+    """Per order and period as long as `deadline`: the earliest pending event and its outcome.
 
-    An order without such an outcome is UNSETTLED. The pending time is worked out per order
-    first, so pending events and outcomes are never paired with each other.
+    This is one aggregate, so it also runs on a stream. A pending event enters its own period and
+    the next, which hold all outcomes that can settle it. An order's settlement is thus its
+    candidate with the earliest `pending_time`, and among those with the earliest outcome.
     """
-    pending = F.col("payment_status") == PENDING
-    awaited = with_group_aggregates(
-        events,
-        ["order_id"],
-        [F.min(F.when(pending, F.col("event_time"))).alias("pending_time")],
-        spread_by="msg_offset",
-        having=F.isnotnull("pending_time"),
-    )
-    in_time = ~pending & micros_between("pending_time", "event_time").between(0, micros(deadline))
+    pending, period = F.col("payment_status") == PENDING, period_number("event_time", deadline)
     outcome = F.struct("event_time", "msg_offset", "payment_status", "event_id")
+    in_time = F.filter(
+        "outcomes",
+        lambda it: micros_between("pending_time", it["event_time"]).between(0, micros(deadline)),
+    )
     return (
-        awaited.groupBy("order_id", "pending_time")
-        .agg(F.min(F.when(in_time, outcome)).alias("first"))
+        events.withColumn("period", F.explode(F.sequence(period, period + pending.cast("int"))))
+        .groupBy("order_id", "period")
+        .agg(
+            F.min(F.when(pending, F.col("event_time"))).alias("pending_time"),
+            F.collect_set(F.when(~pending, outcome)).alias("outcomes"),
+        )
+        .where(F.isnotnull("pending_time"))
+        .withColumn("first", F.array_min(in_time))
         .select(
             "order_id",
             "pending_time",
@@ -121,14 +135,16 @@ def failure_spans(orders: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
     )
 
 
-def merge_spans(spans: DataFrame, gap: timedelta = BURST_GAP) -> DataFrame:
-    """Join each customer's spans of failures that overlap or lie at most `gap` apart."""
-    in_order = Window.partitionBy("customer_id").orderBy("first_time", "last_time")
+def merge_spans(
+    spans: DataFrame, gap: timedelta = BURST_GAP, keys: Sequence[str] = ("customer_id",)
+) -> DataFrame:
+    """Join the spans of failures with equal `keys` that overlap or lie at most `gap` apart."""
+    in_order = Window.partitionBy(*keys).orderBy("first_time", "last_time")
     reach = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("after_pause", micros_between(reach, "first_time") > micros(gap))
         .withColumn("burst", F.count_if("after_pause").over(in_order))
-        .groupBy("customer_id", "burst")
+        .groupBy(*keys, "burst")
         .agg(
             F.min("first_time").alias("first_time"),
             F.max("last_time").alias("last_time"),

@@ -6,8 +6,16 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.rules import MISSING_FIELD, MONITOR_FLAGS, ORDER_RULES, Rule, any_fires
-from ordersieve.functions.times import floor_time, shift
+from ordersieve.functions.rules import (
+    LATENESS_ALLOWANCE,
+    MISSING_FIELD,
+    MONITOR_FLAGS,
+    ORDER_RULES,
+    Rule,
+    Timely,
+    any_fires,
+)
+from ordersieve.functions.times import floor_time, micros_between, shift
 from ordersieve.schema import COUNTERS
 
 SCRAPE_INTERVAL = timedelta(seconds=5)
@@ -47,6 +55,20 @@ def quality_counters(flagged: DataFrame, by: Column | str = "batch_id") -> DataF
     )
 
 
+def lag_counters(messages: DataFrame, tolerance: timedelta = LATENESS_ALLOWANCE) -> DataFrame:
+    """Per delivery, the events that are late at `processed_at`, and which were so on arrival."""
+    late, on_arrival = (
+        F.count_if(Timely(clock, tolerance).fires()) for clock in ("processed_at", "arrived_at")
+    )
+    return messages.groupBy("batch_id", "processed_at").agg(
+        F.count("*").alias("raw_record_count"),
+        late.alias("late_event_count"),
+        on_arrival.alias("late_on_arrival_count"),
+        F.greatest(late - on_arrival, F.lit(0)).alias("late_by_lag_count"),
+        (F.max(micros_between("arrived_at", "processed_at")) / 1e6).alias("max_lag_seconds"),
+    )
+
+
 def counters_over_time(flagged: DataFrame, every: timedelta = SCRAPE_INTERVAL) -> DataFrame:
     """The nine counters per window of arrival time; unlike sampled gauges, they miss nothing."""
     counters = quality_counters(flagged, floor_time("arrived_at", every).alias("window_start"))

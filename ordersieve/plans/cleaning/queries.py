@@ -1,23 +1,35 @@
 """Producing clean orders, and accounting for what is dropped on the way."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordersieve.functions.times import HOUR
 from ordersieve.maintenance.clean_table import LATE, CleanTable
 from ordersieve.operators.dedup import clean_orders, first_per_key
 from ordersieve.operators.estimates import delay_quantiles
 from ordersieve.operators.lateness import losses_per_allowance, message_flow
 from ordersieve.operators.validation import with_verdict
 from ordersieve.plans.inputs import (
+    ARCHIVE_DELIVERIES_PER_BATCH,
     archived_orders,
+    archived_rows,
     clean_archive,
+    published_in_order,
     recorded_messages,
     recorded_orders,
 )
-from ordersieve.schema import ORDER_COLUMNS
+from ordersieve.schema import ARRIVAL_ORDER, ORDER_COLUMNS
 from ordersieve.sources.replay import Replay
 from ordersieve.sources.workspace import new_workspace
-from ordersieve.streaming.analytics import CLEAN_TABLE, QUARANTINE_TABLE, OrderAnalytics
+from ordersieve.streaming.analytics import (
+    CLEAN_TABLE,
+    LATE_TABLE,
+    QUARANTINE_TABLE,
+    TABLES,
+    OrderAnalytics,
+)
 from ordersieve.streaming.lateness import ExpiringDedup, LateOrders
 
 
@@ -43,10 +55,33 @@ def stream_order_analytics_restart(spark: SparkSession, data_dir: str) -> DataFr
     return clean.unionByName(quarantine)
 
 
+def stream_backlog_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the archive as a backlog in bounded steps, and return all three tables.
+
+    An event time more than an hour after its arrival does not move the cut-off.
+    """
+    folder = new_workspace(spark, "backlog")
+    topic = published_in_order(archived_rows(spark, data_dir).distinct(), f"{folder}/topic")
+    job = OrderAnalytics(
+        spark,
+        f"{folder}/analytics",
+        outputs=TABLES,
+        max_lead=HOUR,
+        deliveries_per_batch=ARCHIVE_DELIVERIES_PER_BATCH,
+    ).run(topic)
+    columns = "msg_offset", "batch_id", *ORDER_COLUMNS
+    tables = {"clean": job.clean, "late": job.late, "quarantine": job.quarantine}
+    labelled = (
+        table.read().select(*columns, F.lit(name).alias("destination"))
+        for name, table in tables.items()
+    )
+    return reduce(DataFrame.unionByName, labelled)
+
+
 def stream_clean_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table of trusted orders: valid, on time and one per event id."""
     job = OrderAnalytics(spark, new_workspace(spark, "clean"), outputs=(CLEAN_TABLE,))
-    return job.replay(recorded_messages(spark, data_dir)).clean.read().drop("msg_offset")
+    return job.replay(recorded_messages(spark, data_dir)).clean.read().select(*ORDER_COLUMNS)
 
 
 def stream_late_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,15 +93,11 @@ def stream_late_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the late table into the stream's clean orders, and return the events this wins back."""
     folder = new_workspace(spark, "recovery")
-    analytics = OrderAnalytics(spark, f"{folder}/analytics", outputs=(CLEAN_TABLE,))
-    late = LateOrders(spark, f"{folder}/late")
-    with Replay(recorded_messages(spark, data_dir)) as replay:
-        with analytics.start(replay.topic) as cleaning, late.start(replay.topic) as keeping:
-            cleaning.feed(replay)
-            keeping.catch_up()
+    analytics = OrderAnalytics(spark, f"{folder}/analytics", outputs=(CLEAN_TABLE, LATE_TABLE))
+    analytics.replay(recorded_messages(spark, data_dir))
     table = CleanTable(spark, f"{folder}/clean")
     table.merge(analytics.clean.read())
-    table.merge(first_per_key(late.result()), LATE)
+    table.merge(first_per_key(analytics.late.read(), order=F.struct(*ARRIVAL_ORDER)), LATE)
     return table.read().where(F.col("origin") == LATE).select(*ORDER_COLUMNS)
 
 

@@ -19,6 +19,7 @@ from ordersieve.sources.topics import FileTopic
 from ordersieve.sources.workspace import new_workspace
 from ordersieve.streaming.ingest import PayloadTap
 from ordersieve.streaming.publisher import publish_orders
+from ordersieve.streaming.sinks import Console
 
 
 def parse_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +42,8 @@ def publish_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_payload_tap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic from its start, and return every payload as unchanged text."""
-    tap = PayloadTap(spark, new_workspace(spark, "tap"))
+    """Stream the topic from its start, preview it, and return every payload as unchanged text."""
+    tap = PayloadTap(spark, new_workspace(spark, "tap"), console=Console(rows=3, truncate=96))
     return tap.run(recorded_topic(spark, data_dir)).result().select("value")
 
 

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordersieve.operators.dedup import clean_orders
 from ordersieve.operators.wire import parse_orders, with_event_time
-from ordersieve.schema import ORDER_COLUMNS
+from ordersieve.schema import ARRIVAL_ORDER, ORDER_COLUMNS
 from ordersieve.sources.dataset import leaves_cores_idle, read_table, table_path, use_all_cores
 from ordersieve.sources.topics import FileTopic
+from ordersieve.streaming.publisher import publish_orders
+
+# The archive has about one delivery an hour, so a micro-batch takes two days of it.
+ARCHIVE_DELIVERIES_PER_BATCH = 48
 
 # Bounds a micro-batch, and with it the work that is repeated after a failure.
 _MICRO_BATCH_BYTES_PER_CORE = 512 * 2**20
@@ -47,3 +51,11 @@ def topic_in_any_order(spark: SparkSession, path: str) -> FileTopic:
 def recorded_topic(spark: SparkSession, data_dir: str) -> FileTopic:
     """The recorded messages as a topic that is streamed in place, without sorting a copy."""
     return topic_in_any_order(spark, table_path(data_dir, "order_messages"))
+
+
+def published_in_order(rows: DataFrame, path: str) -> FileTopic:
+    """Archived rows as a new topic whose files follow the order of arrival, as a live one's do."""
+    topic = FileTopic(path)
+    in_order = rows.repartitionByRange(*ARRIVAL_ORDER).sortWithinPartitions(*ARRIVAL_ORDER)
+    publish_orders(in_order, topic)
+    return topic

@@ -14,18 +14,16 @@ from ordersieve.operators.quality import (
     with_quality_flags,
 )
 from ordersieve.plans.inputs import (
+    ARCHIVE_DELIVERIES_PER_BATCH,
     archived_orders,
     archived_rows,
+    published_in_order,
     recorded_messages,
     recorded_orders,
-    topic_in_any_order,
 )
-from ordersieve.sources.dataset import use_all_cores
 from ordersieve.sources.replay import Replay
-from ordersieve.sources.topics import FileTopic
 from ordersieve.sources.workspace import new_workspace
-from ordersieve.streaming.monitor import QualityMonitor
-from ordersieve.streaming.publisher import publish_orders
+from ordersieve.streaming.monitor import ConsumerLag, QualityMonitor
 
 
 def flag_order_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +74,17 @@ def stream_quality_monitor_restart(spark: SparkSession, data_dir: str) -> DataFr
 def stream_orders_to_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole monitoring chain: publish the archive, monitor that topic, sum up its metrics."""
     folder = new_workspace(spark, "monitoring-chain")
-    topic = FileTopic(f"{folder}/topic")
-    publish_orders(use_all_cores(archived_rows(spark, data_dir), "msg_offset"), topic)
-    monitor = QualityMonitor(spark, f"{folder}/monitor", split_deliveries=True)
-    monitor.run(topic_in_any_order(spark, topic.path), start="earliest")
-    return counter_overview(monitor.result())
+    topic = published_in_order(archived_rows(spark, data_dir), f"{folder}/topic")
+    monitor = QualityMonitor(
+        spark, f"{folder}/monitor", deliveries_per_batch=ARCHIVE_DELIVERIES_PER_BATCH
+    )
+    return counter_overview(monitor.run(topic, start="earliest").result())
+
+
+def stream_consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery, the events that arrived late and those that became late in the topic."""
+    job = ConsumerLag(spark, new_workspace(spark, "lag"), clock="arrival")
+    return job.replay(recorded_messages(spark, data_dir)).result()
 
 
 def backfill_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

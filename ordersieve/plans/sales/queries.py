@@ -14,7 +14,6 @@ from ordersieve.plans.inputs import (
     recorded_orders,
     recorded_topic,
 )
-from ordersieve.sources.replay import EVERY_DELIVERY
 from ordersieve.sources.workspace import new_workspace
 from ordersieve.streaming.analytics import ORDERS_PER_MINUTE, OrderAnalytics
 from ordersieve.streaming.clean_sales import CleanSales, SlidingSales
@@ -101,13 +100,13 @@ def stream_raw_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_minute_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw revenue per minute and category with bounded state: each minute once, when it closes."""
     job = ClosedWindowSales(spark, new_workspace(spark, "closed-sales"))
-    return job.replay(recorded_messages(spark, data_dir), EVERY_DELIVERY).result()
+    return job.replay(recorded_messages(spark, data_dir)).result()
 
 
 def stream_running_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the running raw category revenue showed after each delivery."""
     job = RawSalesHistory(spark, new_workspace(spark, "sales-history"))
-    return job.replay(recorded_messages(spark, data_dir), EVERY_DELIVERY).result()
+    return job.replay(recorded_messages(spark, data_dir)).result()
 
 
 def stream_clean_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +127,15 @@ def stream_failed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_orders_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trusted order events per minute, each minute emitted once when it closes."""
     job = OrderAnalytics(spark, new_workspace(spark, "minutes"), outputs=(ORDERS_PER_MINUTE,))
-    return job.replay(recorded_messages(spark, data_dir)).finish().minutes.closed.read()
+    job.replay(recorded_messages(spark, data_dir)).finish()
+    return job.minutes.closed.read().drop("closed_after_batch_id")
+
+
+def stream_idle_minute_closing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per minute, each emitted as soon as the topic pauses, and after which delivery."""
+    folder = new_workspace(spark, "minutes")
+    job = OrderAnalytics(spark, folder, outputs=(ORDERS_PER_MINUTE,), close_when_idle=True)
+    return job.replay(recorded_messages(spark, data_dir)).minutes.closed.read()
 
 
 def stream_sliding_category_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,63 +1,53 @@
 """Replaying a recorded topic in the order of its deliveries."""
 
-import sys
 from collections import deque
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordersieve.functions.numbers import floor_div
 from ordersieve.schema import MESSAGE
 from ordersieve.sources.dataset import use_all_cores
 from ordersieve.sources.files import Scratch
 from ordersieve.sources.topics import FileTopic
 from ordersieve.sources.workspace import shared_folder
 
-EVERY_DELIVERY = sys.maxsize
-
-# Each micro-batch has a fixed cost, so a step should keep every core busy for a while. Even a
-# short recording gets a beginning, a middle and an end, so that a job can be stopped in between.
-_MESSAGES_PER_CORE_AND_STEP = 1_000_000
-_MIN_STEPS = 3
-
-_FILES_PER_CORE_AND_STEP = 4
-_MIN_MESSAGES_PER_FILE = 10_000
+# In a recording that is in order, a delivery comes from just a few tasks. Cutting their output
+# into smaller files lets more cores take part in its micro-batch.
+MESSAGES_PER_FILE = 250_000
 
 
 class Replay:
-    """A topic into which recorded messages are released step by step.
+    """A topic into which recorded messages are released delivery by delivery.
 
     The files of a recording are in no particular order, but deduplication and lateness depend
-    on the order of arrival. The messages are therefore sorted into one folder per step, in a
-    single pass. A step holds whole, consecutive deliveries in as many files as it takes, and
-    releasing it is one rename.
+    on the order of arrival. The messages are therefore sorted into one folder per delivery, in a
+    single pass, and releasing a delivery is one rename.
 
-    The first delivery is always a step of its own. The number of steps follows from the size
-    of the recording unless `max_steps` is given; `EVERY_DELIVERY` makes one step of each.
     Use it in a `with` block, which removes the sorted copy at the end.
     """
 
-    def __init__(self, messages: DataFrame, max_steps: int | None = None) -> None:
-        if max_steps is not None and max_steps < 2:
-            raise ValueError("a replay needs at least two steps")
+    def __init__(self, messages: DataFrame, messages_per_file: int = MESSAGES_PER_FILE) -> None:
         self._scratch = Scratch(shared_folder(messages.sparkSession), "replay")
         self._waiting = self._scratch.location / "waiting"
         self._released = self._scratch.location / "topic"
         self._released.make_folder()
         self.topic = FileTopic(self._released.path)
 
-        _write_in_steps(messages, self._waiting.path, max_steps)
+        step = F.col("batch_id").alias("step")
+        writer = use_all_cores(messages, "msg_offset").select(*MESSAGE.names, step).write
+        writer.option("maxRecordsPerFile", messages_per_file)
+        writer.partitionBy("step").parquet(self._waiting.path)
         folders = [name for name in self._waiting.names() if name.startswith("step=")]
         self._folders = deque(sorted(folders, key=lambda name: int(name.removeprefix("step="))))
 
     @property
     def remaining(self) -> int:
-        """The number of steps not released yet."""
+        """The number of deliveries not released yet."""
         return len(self._folders)
 
     def release(self) -> None:
-        """Let the next step, if there is one, appear in the topic."""
+        """Let the next delivery, if there is one, appear in the topic."""
         if self._folders:
             folder = self._folders.popleft()
             (self._waiting / folder).move_to(self._released / folder)
@@ -67,19 +57,3 @@ class Replay:
 
     def __exit__(self, *_error: object) -> None:
         self._scratch.remove()
-
-
-def _write_in_steps(messages: DataFrame, path: str, max_steps: int | None) -> None:
-    count, first, last = messages.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
-    if count == 0:
-        return
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    steps = max_steps or max(_MIN_STEPS, count // (cores * _MESSAGES_PER_CORE_AND_STEP))
-    ids_per_step = max(last - first - 1, 0) // (steps - 1) + 1
-    step = floor_div(F.col("batch_id") - first - 1, ids_per_step) + 1
-    in_steps = use_all_cores(messages, "msg_offset").select(*MESSAGE.names, step.alias("step"))
-    # In a recording that is in order, a step comes from just a few tasks. Cutting their output
-    # into smaller files lets every core take part in the step's micro-batch.
-    per_core = min(count // (cores * _MIN_STEPS), _MESSAGES_PER_CORE_AND_STEP)
-    per_file = max(per_core // _FILES_PER_CORE_AND_STEP, _MIN_MESSAGES_PER_FILE)
-    in_steps.write.option("maxRecordsPerFile", per_file).partitionBy("step").parquet(path)

@@ -106,7 +106,7 @@ class FileTopic:
 
     The folder must exist before it is read. `max_bytes_per_trigger` limits the size of a
     micro-batch, at the price of cutting through deliveries. `tasks` spreads each micro-batch over
-    that many tasks, for topics with few files.
+    that many tasks, for topics with few files. A topic takes one publisher at a time.
     """
 
     path: str
@@ -146,17 +146,30 @@ class FileTopic:
         )
 
     def _publish_as(self, messages: DataFrame, name: str) -> None:
-        """Write one subfolder. Messages without an envelope form a delivery that arrives now."""
+        """Write one subfolder. Messages without an envelope form a delivery that arrives now.
+
+        Its offsets lie above all earlier ones. The topic's new end is saved before the messages
+        appear, so a failure in between leaves a gap and never gives an offset out twice.
+        """
+        spark = messages.sparkSession
+        target, end_file = (Location(spark, self.path) / entry for entry in (name, "_end.json"))
+        if target.exists():
+            return
+        end = end_file.read_json() if end_file.exists() else dict.fromkeys(ARRIVAL_ORDER, -1)
+        now = F.current_timestamp()
         envelope = {
-            "msg_offset": F.monotonically_increasing_id(),
-            "batch_id": F.unix_millis(F.current_timestamp()),
-            "arrived_at": F.current_timestamp(),
+            "msg_offset": F.monotonically_increasing_id() + (end["msg_offset"] + 1),
+            "batch_id": F.greatest(F.unix_millis(now), F.lit(end["batch_id"] + 1)),
+            "arrived_at": now,
         }
         stamped = messages.withColumns(
             {column: value for column, value in envelope.items() if column not in messages.columns}
         )
-        with Draft(Location(messages.sparkSession, self.path) / name) as draft:
+        with Draft(target) as draft:
             write_parquet(stamped.select(*MESSAGE.names), draft)
+            highest = [F.greatest(F.max(key), F.lit(end[key])).alias(key) for key in end]
+            written = spark.read.schema(MESSAGE).parquet(draft.path)
+            end_file.write_json(written.agg(*highest).first().asDict())
 
     def _starting_point(
         self, spark: SparkSession, start: Start, checkpoint_dir: str

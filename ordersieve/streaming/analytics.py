@@ -1,15 +1,15 @@
-"""The order analytics job: one pass over the topic, two tables and four sales reports."""
+"""The order analytics job: one pass over the topic, three tables and four sales reports."""
 
 import sys
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import reduce
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, TimestampType
+from pyspark.sql.types import LongType
 
 from ordersieve.functions.times import utc_text
 from ordersieve.operators.sales import SALES_REPORTS, orders_per_window
@@ -26,24 +26,21 @@ from ordersieve.schema import (
 from ordersieve.sources.files import Location
 from ordersieve.sources.tables import VersionedTable
 from ordersieve.streaming.clean_sales import RunningReports
-from ordersieve.streaming.cutoffs import CutoffJob, Delivery, is_late
-from ordersieve.streaming.dedup import Contest, contest_winners
+from ordersieve.streaming.cutoffs import LATE_ORDER, CutoffJob, Delivery, Horizon, is_late
+from ordersieve.streaming.dedup import FirstArrivals
 from ordersieve.streaming.job import StreamJob
-from ordersieve.streaming.sinks import cached, for_each_batch, instant
+from ordersieve.streaming.sinks import instant
 
 CLEAN_TABLE = "clean_table"
 QUARANTINE_TABLE = "quarantine_table"
+LATE_TABLE = "late_table"
 ORDERS_PER_MINUTE = "orders_per_minute"
-ALL_OUTPUTS = (CLEAN_TABLE, QUARANTINE_TABLE, ORDERS_PER_MINUTE, *(r.name for r in SALES_REPORTS))
+TABLES = (CLEAN_TABLE, QUARANTINE_TABLE, LATE_TABLE)
+ALL_OUTPUTS = (*TABLES, ORDERS_PER_MINUTE, *(report.name for report in SALES_REPORTS))
 
-_VALID_MESSAGE = struct_of(
-    RECEIVED_ORDER,
-    cutoff_time=TimestampType(),
-    next_cutoff_time=TimestampType(),
-    intake_batch=LongType(),
-)
-_CLEAN_ORDER = struct_of(pick(RECEIVED_ORDER, ["msg_offset"]), ORDER)
+_CLEAN_ORDER = struct_of(pick(RECEIVED_ORDER, ARRIVAL_ORDER), ORDER)
 _MINUTE_COUNT = struct_of(WINDOW, orders_count=LongType())
+_CLOSED_MINUTE = struct_of(_MINUTE_COUNT, closed_after_batch_id=LongType())
 _AFTER_ALL_BATCHES = sys.maxsize
 
 
@@ -51,27 +48,29 @@ class MinuteCounts:
     """Orders per minute. A minute is emitted once, when the cut-off has passed its end."""
 
     def __init__(self, job: StreamJob) -> None:
-        self.closed = VersionedTable(job.spark, job.output(ORDERS_PER_MINUTE), _MINUTE_COUNT)
+        self.closed = VersionedTable(job.spark, job.output(ORDERS_PER_MINUTE), _CLOSED_MINUTE)
         self._open = VersionedTable(job.spark, job.state("open_minutes"), _MINUTE_COUNT)
         self._job = job
 
-    def add(self, new_orders: DataFrame, cutoff: int | None, number: int) -> None:
+    def add(self, new_orders: DataFrame, horizon: Horizon, number: int) -> None:
         counts = (
             self._open.read(before=number)
             .unionByName(orders_per_window(new_orders))
             .groupBy(*WINDOW.names)
             .agg(F.sum("orders_count").alias("orders_count"))
         )
-        self._open.replace(self._emit(counts, cutoff, number), number)
+        self._open.replace(self._emit(counts, horizon, number), number)
 
-    def close(self, cutoff: int | None) -> None:
+    def close(self, horizon: Horizon) -> None:
         """Emit the last minutes of a stream that has ended."""
-        self._emit(self._open.read(), cutoff, _AFTER_ALL_BATCHES)
+        self._emit(self._open.read(), horizon, _AFTER_ALL_BATCHES)
 
-    def _emit(self, counts: DataFrame, cutoff: int | None, number: int) -> DataFrame:
+    def _emit(self, counts: DataFrame, horizon: Horizon, number: int) -> DataFrame:
         """Store the minutes that end at or before the cut-off, and return the others."""
-        over = F.coalesce(F.col("window_end") <= instant(cutoff), F.lit(False))
-        self._job.show(ORDERS_PER_MINUTE, number, self.closed.append(counts.where(over), number))
+        over = F.coalesce(F.col("window_end") <= instant(horizon.cutoff), F.lit(False))
+        closed_after = F.lit(horizon.batch_id).cast("long")
+        closing = counts.where(over).withColumn("closed_after_batch_id", closed_after)
+        self._job.show(ORDERS_PER_MINUTE, number, self.closed.append(closing, number))
         return counts.where(~over)
 
 
@@ -83,6 +82,7 @@ class OrderAnalytics(CutoffJob):
     to the quarantine or to a queue of valid messages. The second deduplicates that queue in one
     state store and feeds all other outputs. The clean table and the minute counts take each
     event's first message that is on time; the running reports take its first, late or not.
+    What the cut-off drops is kept in the late table, from which it can be counted and recovered.
 
     `outputs` picks among `ALL_OUTPUTS`, and must stay the same for the life of a checkpoint.
     """
@@ -96,27 +96,29 @@ class OrderAnalytics(CutoffJob):
         self.quarantine = VersionedTable(
             self.spark, self.output(QUARANTINE_TABLE), QUARANTINED_ORDER
         )
+        self.late = VersionedTable(self.spark, self.output(LATE_TABLE), LATE_ORDER)
         self.minutes = MinuteCounts(self)
         self.totals = RunningReports(self, [r for r in SALES_REPORTS if r.name in self.outputs])
         self._finished = Location(self.spark, self.state("finished"))
-        self._read_through: int | None = None
+        self._dedup = self._plan_dedup()
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         if self._finished.exists():
             raise RuntimeError(f"the job in {self.output_dir} has closed its last minutes")
-        self._read_through = None
-        writers = super().writers(messages)
-        if self._contests:
-            winners = contest_winners(self._valid.stream(), self._contests)
-            writers["dedup"] = for_each_batch(winners, self._deliver, "update")
-        return writers
+        return super().writers(messages) | self._dedup.writers(self._deliver)
 
     def take_in(self, validated: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
         valid, rejected = split(validated)
-        if self._contests:
-            self._valid.append(valid.withColumn("intake_batch", F.lit(number).cast("long")), number)
         if QUARANTINE_TABLE in self.outputs:
             self.quarantine.append(rejected, number)
+        if LATE_TABLE in self.outputs:
+            late = self.late.append(valid.where(is_late()), number)
+            self.show("late messages", number, _per_delivery(late))
+        self._dedup.offer(valid, number)
+
+    def late_drops(self) -> DataFrame:
+        """For each delivery with late messages, its `cutoff_time` and their `count`."""
+        return _per_delivery(self.late.read())
 
     def finish(self) -> Self:
         """Declare the stream ended, and close the minutes that were waiting for more deliveries.
@@ -124,11 +126,12 @@ class OrderAnalytics(CutoffJob):
         Call it after the job has caught up and stopped. It cannot be started again afterwards.
         """
         self._finished.write_text("")
-        self.minutes.close(self.cutoffs.final_cutoff())
+        horizon = self.horizon()
+        self.minutes.close(horizon.after(horizon.batch_id))
         return self
 
     def result(self) -> DataFrame:
-        """All outputs side by side, as `output_name`, `group_key` and `figure`."""
+        """All outputs but the late table, as `output_name`, `group_key` and `figure`."""
         minutes = self.minutes.closed.read().select(
             F.lit(ORDERS_PER_MINUTE), utc_text("window_start"), "orders_count"
         )
@@ -139,42 +142,22 @@ class OrderAnalytics(CutoffJob):
         ]
         return reduce(DataFrame.union, [minutes, *row_counts], self.totals.figures())
 
-    @cached_property
-    def _contests(self) -> dict[str, Contest]:
-        progress = ("intake_batch", "next_cutoff_time")
-        contests = {}
-        if CLEAN_TABLE in self.outputs or ORDERS_PER_MINUTE in self.outputs:
-            columns = _CLEAN_ORDER.names if CLEAN_TABLE in self.outputs else ("event_time",)
-            contests["on_time"] = Contest((*columns, *progress), ~is_late())
+    def _plan_dedup(self) -> FirstArrivals:
+        """Queue just the columns, and hold just the contests, that the outputs need."""
+        columns = _CLEAN_ORDER.names if CLEAN_TABLE in self.outputs else ["event_time"]
+        contests = {"on_time": ~is_late()}
         if self.totals.reports:
-            contests["any_time"] = Contest((*self.totals.columns, *progress), F.lit(True))
-        return contests
-
-    @cached_property
-    def _valid(self) -> VersionedTable:
-        """The queue between the two queries, with just the columns that the second one reads."""
-        used = {*ARRIVAL_ORDER, "event_id", "event_time", "cutoff_time"}
-        used.update(*(contest.columns for contest in self._contests.values()))
-        schema = pick(_VALID_MESSAGE, [name for name in _VALID_MESSAGE.names if name in used])
-        return VersionedTable(self.spark, self.state("valid_messages"), schema)
+            contests["any_time"] = F.lit(True)
+        return FirstArrivals(self, [*columns, *self.totals.columns], contests)
 
     def _deliver(self, winners: DataFrame, number: int) -> None:
-        def winners_of(contest: str) -> DataFrame:
-            return winners.where(F.isnotnull(contest)).select(f"{contest}.*")
-
-        # The micro-batch before this one is saved by now, so its input is never needed again.
-        if self._read_through is not None:
-            self._valid.forget_before(self._read_through + 1)
-        with cached(winners):
-            newest_batch, cutoff = (
-                winners_of(winners.columns[0])
-                .agg(F.max("intake_batch"), F.unix_micros(F.max("next_cutoff_time")))
-                .first()
-            )
-            if CLEAN_TABLE in self.outputs:
-                self.clean.append(winners_of("on_time"), number)
-            if ORDERS_PER_MINUTE in self.outputs:
-                self.minutes.add(winners_of("on_time"), cutoff, number)
-            if self.totals.reports:
-                self.totals.add(winners_of("any_time"), number)
-        self._read_through = newest_batch
+        if CLEAN_TABLE in self.outputs:
+            self.clean.append(winners.where("on_time"), number)
+        if ORDERS_PER_MINUTE in self.outputs:
+            self.minutes.add(winners.where("on_time"), self.horizon(after=number), number)
+        if self.totals.reports:
+            self.totals.add(winners.where("any_time"), number)
+
+
+def _per_delivery(late: DataFrame) -> DataFrame:
+    return late.groupBy("batch_id", "cutoff_time").count()

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +28,10 @@ from ordersieve.operators.wire import parse_orders
 from ordersieve.schema import WINDOW, struct_of
 from ordersieve.sources.tables import KeyedTable, VersionedTable
 from ordersieve.sources.workspace import stored
-from ordersieve.streaming.dedup import first_arrivals
+from ordersieve.streaming.dedup import FirstArrivals
+from ordersieve.streaming.deliveries import DeliveryJob
 from ordersieve.streaming.job import StreamJob
-from ordersieve.streaming.sinks import for_each_batch, time_range
+from ordersieve.streaming.sinks import in_hours_of
 
 _REPORT_TOTALS = struct_of(output_name=StringType(), group_key=StringType(), total=EXACT_AMOUNT)
 _WINDOW_KEY = struct_of(WINDOW, product_category=StringType())
@@ -62,24 +62,28 @@ class RunningReports:
 
 
 @dataclass(kw_only=True)
-class CleanOrderJob(StreamJob):
+class CleanOrderJob(DeliveryJob):
     """A job that validates messages, then hands on each event's first one exactly once."""
 
     rules: Sequence[Rule] = ORDER_RULES
 
-    needs_whole_deliveries: ClassVar[bool] = True
-
     @abstractmethod
     def columns(self) -> Sequence[str]:
-        """The order columns that `accept` needs; no others are kept in the state."""
+        """The order columns that `accept` needs; no others are queued."""
 
     @abstractmethod
     def accept(self, new_orders: DataFrame, number: int) -> None:
         """Handle the events that micro-batch `number` brings for the first time."""
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        clean = first_arrivals(valid_orders(parse_orders(messages), self.rules), self.columns())
-        return {"dedup": for_each_batch(clean, self.accept, "update")}
+        return super().writers(messages) | self._dedup.writers(self.accept)
+
+    def receive(self, messages: DataFrame, number: int) -> None:
+        self._dedup.offer(valid_orders(parse_orders(messages), self.rules), number)
+
+    @cached_property
+    def _dedup(self) -> FirstArrivals:
+        return FirstArrivals(self, self.columns(), {"first": F.lit(True)})
 
 
 @dataclass(kw_only=True)
@@ -129,7 +133,7 @@ class SlidingSales(CleanOrderJob):
             self.slide,
         )
         with stored(additions, self.checkpoints) as added:
-            in_range = F.col("window_start").between(*time_range(added, "window_start"))
+            in_range = in_hours_of(added, "window_start")
             before = self.table.read(
                 before=number,
                 narrow=lambda rows: rows.where(in_range).join(added, self.table.keys, "left_semi"),

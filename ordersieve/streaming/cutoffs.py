@@ -7,86 +7,45 @@ As a column, the cut-off lets a job keep late messages, and it only depends on t
 """
 
 from abc import abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
-from typing import ClassVar, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import TimestampType
 
 from ordersieve.functions.rules import LATENESS_ALLOWANCE, ORDER_RULES, Rule
 from ordersieve.functions.times import micros, micros_between
 from ordersieve.operators.validation import with_verdict
 from ordersieve.operators.wire import parse_orders
-from ordersieve.sources.files import Location
-from ordersieve.streaming.job import StreamJob
-from ordersieve.streaming.sinks import cached, for_each_batch
+from ordersieve.schema import RECEIVED_ORDER, struct_of
+from ordersieve.streaming.deliveries import DeliveryJob
+from ordersieve.streaming.progress import Bookmark, instant_of_delivery
+from ordersieve.streaming.sinks import cached
+
+LATE_ORDER = struct_of(RECEIVED_ORDER, cutoff_time=TimestampType())
 
 
 class Delivery(NamedTuple):
-    """A delivery's cut-off and that of the one after it, in microseconds since the epoch."""
+    """A delivery and its cut-off, in microseconds since the epoch."""
 
     batch_id: int
     cutoff: int | None
-    next_cutoff: int | None
-
-
-class CutoffLog:
-    """The cut-offs of the next two deliveries, saved in a small file after each micro-batch.
-
-    The entry of the micro-batch before is kept as well, for the case of a retry.
-    """
-
-    def __init__(self, file: Location, allowance: timedelta, max_lead: timedelta | None) -> None:
-        self._file = file
-        self._allowance = micros(allowance)
-        self._max_lead = max_lead
-
-    def advance(self, validated: DataFrame, number: int) -> list[Delivery]:
-        """The deliveries of micro-batch `number`, in order. Only one row each is fetched."""
-        trusted = ~F.col("is_bad_record")
-        if self._max_lead is not None:
-            trusted &= micros_between("arrived_at", "event_time") <= micros(self._max_lead)
-        highest = F.max(F.when(trusted, F.unix_micros("event_time")))
-        proposals = validated.groupBy("batch_id").agg(highest - self._allowance).collect()
-
-        before = self._entries().get(number - 1, (None, None))
-        cutoff, next_cutoff = before
-        deliveries = []
-        for batch_id, proposal in sorted(proposals):
-            deliveries.append(Delivery(batch_id, cutoff, next_cutoff))
-            known = [value for value in (next_cutoff, proposal) if value is not None]
-            cutoff, next_cutoff = next_cutoff, max(known, default=None)
-        self._file.write_json({number - 1: before, number: (cutoff, next_cutoff)})
-        return deliveries
 
-    def final_cutoff(self) -> int | None:
-        """The highest valid event time of all deliveries so far, minus the allowance."""
-        entries = self._entries()
-        return entries[max(entries)][1] if entries else None
 
-    def _entries(self) -> dict[int, Sequence[int | None]]:
-        saved = self._file.read_json() if self._file.exists() else {}
-        return {int(number): cutoffs for number, cutoffs in saved.items()}
+class Horizon(NamedTuple):
+    """The cut-offs of the two deliveries that will follow the delivery `batch_id`."""
 
+    batch_id: int | None = None
+    cutoff: int | None = None
+    next_cutoff: int | None = None
 
-def with_cutoffs(orders: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    """Add `cutoff_time` and `next_cutoff_time` of each message's delivery."""
-
-    def by_delivery(values: Mapping[int, int | None]) -> Column:
-        pairs = ", ".join(f"{k}L, {v}L" for k, v in values.items() if v is not None)
-        lookup = F.expr(f"map({pairs})").cast("map<long,long>")
-        return F.timestamp_micros(F.try_element_at(lookup, "batch_id"))
-
-    return orders.withColumns(
-        {
-            "cutoff_time": by_delivery({d.batch_id: d.cutoff for d in deliveries}),
-            "next_cutoff_time": by_delivery({d.batch_id: d.next_cutoff for d in deliveries}),
-        }
-    )
+    def after(self, batch_id: int | None, proposal: int | None = None) -> "Horizon":
+        known = [value for value in (self.next_cutoff, proposal) if value is not None]
+        return Horizon(batch_id, self.next_cutoff, max(known, default=None))
 
 
 def is_late() -> Column:
@@ -95,33 +54,52 @@ def is_late() -> Column:
 
 
 @dataclass(kw_only=True)
-class CutoffJob(StreamJob):
+class CutoffJob(DeliveryJob):
     """A job that validates messages and applies the lateness cut-off to them.
 
     One sender whose clock is years ahead makes all later messages late. With `max_lead`, an event
     time that lies further than that after its arrival does not move the cut-off.
+
+    With `close_when_idle`, the pause that begins whenever the job has caught up with the topic
+    counts as an empty delivery. The cut-off then reaches the latest events without further input.
     """
 
     rules: Sequence[Rule] = ORDER_RULES
     allowance: timedelta = LATENESS_ALLOWANCE
     max_lead: timedelta | None = None
-
-    needs_whole_deliveries: ClassVar[bool] = True
+    close_when_idle: bool = False
 
     @abstractmethod
     def take_in(self, validated: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
-        """Handle one micro-batch of orders, which carry their verdict and cut-offs."""
+        """Handle one micro-batch of orders, which carry their verdict and `cutoff_time`."""
+
+    def horizon(self, after: int | None = None) -> Horizon:
+        """Where the cut-off stands after the last micro-batch or, by number, the one before."""
+        return Horizon(*(self._horizons.latest() if after is None else self._horizons.after(after)))
+
+    def receive(self, messages: DataFrame, number: int) -> None:
+        with cached(with_verdict(parse_orders(messages), self.rules)) as validated:
+            deliveries = self._advance(validated, number)
+            cutoff_time = instant_of_delivery(dict(deliveries))
+            self.take_in(validated.withColumn("cutoff_time", cutoff_time), deliveries, number)
 
     @cached_property
-    def cutoffs(self) -> CutoffLog:
-        file = Location(self.spark, self.state("cutoffs.json"))
-        return CutoffLog(file, self.allowance, self.max_lead)
-
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        validated = with_verdict(parse_orders(messages), self.rules)
-        return {"intake": for_each_batch(validated, self._take_in)}
-
-    def _take_in(self, validated: DataFrame, number: int) -> None:
-        with cached(validated):
-            deliveries = self.cutoffs.advance(validated, number)
-            self.take_in(with_cutoffs(validated, deliveries), deliveries, number)
+    def _horizons(self) -> Bookmark:
+        return Bookmark(self, "cutoffs", Horizon())
+
+    def _advance(self, validated: DataFrame, number: int) -> list[Delivery]:
+        """The deliveries of micro-batch `number`, in order. Only one row each is fetched."""
+        trusted = ~F.col("is_bad_record")
+        if self.max_lead is not None:
+            trusted &= micros_between("arrived_at", "event_time") <= micros(self.max_lead)
+        highest = F.max(F.when(trusted, F.unix_micros("event_time")))
+        proposals = validated.groupBy("batch_id").agg(highest - micros(self.allowance)).collect()
+
+        horizon, deliveries = self.horizon(after=number - 1), []
+        for batch_id, proposal in sorted(proposals):
+            deliveries.append(Delivery(batch_id, horizon.cutoff))
+            horizon = horizon.after(batch_id, proposal)
+        if self.close_when_idle and self.has_caught_up(number):
+            horizon = horizon.after(horizon.batch_id)
+        self._horizons.save(number, horizon)
+        return deliveries

@@ -1,51 +1,71 @@
-"""Deduplication across micro-batches, in Spark's state store."""
+"""Deduplication across micro-batches, with nothing but ids and positions in the state store."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import BooleanType, LongType
 
-from ordersieve.schema import ARRIVAL_ORDER
+from ordersieve.schema import ARRIVAL_ORDER, RECEIVED_ORDER, pick, struct_of
+from ordersieve.streaming.job import StreamJob
+from ordersieve.streaming.progress import Queue
+from ordersieve.streaming.sinks import BatchHandler, cached, for_each_batch
 
-_MICRO_BATCH = "_micro_batch"
 
+class FirstArrivals:
+    """Finds each event id's first message, once, in a query of its own.
 
-@dataclass(frozen=True)
-class Contest:
-    """The messages that compete for being their event's first, and the columns to keep of it."""
+    `contests` maps a name to the messages that compete, so that one state store can find both an
+    event's first message and, say, its first that is on time.
 
-    columns: Sequence[str]
-    entrants: Column
+    `dropDuplicates` would keep an arbitrary one of the copies within a micro-batch, and would send
+    all of them to one task. An aggregate keeps the earliest position and combines copies before
+    the shuffle. A winner is new if its position lies in the current batch of the queue, and its
+    `columns` are fetched from there.
+    """
 
+    def __init__(
+        self, job: StreamJob, columns: Sequence[str], contests: Mapping[str, Column]
+    ) -> None:
+        self._contests = dict(contests)
+        schema = struct_of(
+            pick(RECEIVED_ORDER, dict.fromkeys(["event_id", *ARRIVAL_ORDER, *columns])),
+            **dict.fromkeys(contests, BooleanType()),
+            intake_batch=LongType(),
+            intake_row=LongType(),
+        )
+        self._queue = Queue(job, "valid_messages", schema, reader="dedup")
 
-def first_arrivals(orders: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The `columns` of each event id's first message, once. Write the result in update mode."""
-    winners = contest_winners(orders, {"first": Contest(columns, F.lit(True))})
-    return winners.select("first.*")
+    def offer(self, orders: DataFrame, number: int) -> None:
+        """Enter the orders of micro-batch `number` into the contests."""
+        place = {
+            "intake_batch": F.lit(number).cast("long"),
+            "intake_row": F.monotonically_increasing_id(),
+        }
+        self._queue.push(orders.withColumns(self._contests | place), number)
 
+    def writers(self, handle: BatchHandler) -> dict[str, DataStreamWriter]:
+        """The query that hands on the new winners, with a column per contest that says if won."""
+        position = F.struct("intake_batch", *ARRIVAL_ORDER, "intake_row")
+        leads = [F.min(F.when(F.col(name), position)).alias(name) for name in self._contests]
+        leaders = self._queue.stream().groupBy("event_id").agg(*leads).drop("event_id")
+        return {self._queue.reader: for_each_batch(leaders, partial(self._fetch, handle), "update")}
 
-def contest_winners(orders: DataFrame, contests: Mapping[str, Contest]) -> DataFrame:
-    """One struct column per contest, set only in the micro-batch that brings an event's winner.
+    def _fetch(self, handle: BatchHandler, leaders: DataFrame, number: int) -> None:
+        def new_row(contest: str) -> Column:
+            lead = F.col(contest)
+            return F.when(lead["intake_batch"] == number, lead["intake_row"])
 
-    `dropDuplicates` would keep an arbitrary one of the copies within a micro-batch, and would
-    send all of them to one task. An aggregate picks the earliest and combines copies before the
-    shuffle. In update mode it reports every id that a micro-batch touches, so it also keeps the
-    first and last micro-batch with an entrant: a winner is new when both are the current one.
-    Spark saves the start time that identifies a micro-batch, so a retry gives the same answer.
-    """
-    now = F.current_timestamp()
-
-    def new_winner(contest: Contest) -> Column:
-        seen_in = F.when(contest.entrants, F.col(_MICRO_BATCH))
-        position = F.when(contest.entrants, F.struct(*ARRIVAL_ORDER))
-        winner = F.min_by(F.struct(*contest.columns), position)
-        return F.when((F.min(seen_in) == now) & (F.max(seen_in) == now), winner)
-
-    return (
-        orders.withColumn(_MICRO_BATCH, now)
-        .groupBy("event_id")
-        .agg(*[new_winner(contest).alias(name) for name, contest in contests.items()])
-        .select(*contests)
-        .dropna("all")
-    )
+        rows = leaders.select(*[new_row(name).alias(name) for name in self._contests])
+        winning = F.explode(F.array_distinct(F.array(*self._contests)))
+        wins = rows.withColumn("intake_row", winning).withColumns(
+            {name: F.col(name).eqNullSafe(F.col("intake_row")) for name in self._contests}
+        )
+        offered = self._queue.batch(number).drop(*self._contests)
+        with cached(wins):
+            # Spark saves the state while all of it is read, and learns the size for the join.
+            wins.count()
+            with cached(offered.join(wins, "intake_row")) as winners:
+                handle(winners, number)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from ordersieve.functions.rules import ORDER_RULES, Rule
 from ordersieve.operators.validation import rejected_orders, with_reasons, with_verdict
 from ordersieve.operators.wire import decode_payloads, parse_orders
 from ordersieve.schema import ENVELOPE, ORDER, QUARANTINED_ORDER, struct_of
+from ordersieve.sources.tables import VersionedTable
 from ordersieve.streaming.job import StreamJob
-from ordersieve.streaming.sinks import to_console, to_files
+from ordersieve.streaming.sinks import for_each_batch, to_files
 
 PAYLOAD_TEXT = struct_of(ENVELOPE, value=StringType())
 VALIDATED_ORDER = struct_of(ORDER, is_bad_record=BooleanType())
@@ -24,16 +26,20 @@ EXPLAINED_REJECT = struct_of(
 
 
 class PayloadTap(StreamJob):
-    """Show every raw payload as text: on the console if the job has one, else in a table."""
+    """Append every raw payload to a table as text; a console previews each micro-batch."""
+
+    @cached_property
+    def table(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.output("payloads"), PAYLOAD_TEXT)
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        payloads = decode_payloads(messages)
-        if self.console:
-            return {"display": to_console(payloads.select("value"), console=self.console)}
-        return {"payloads": to_files(payloads, self.output("payloads"))}
+        return {"payloads": for_each_batch(decode_payloads(messages), self._append)}
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(PAYLOAD_TEXT).parquet(self.output("payloads"))
+        return self.table.read()
+
+    def _append(self, payloads: DataFrame, number: int) -> None:
+        self.show("payloads", number, self.table.append(payloads, number).select("value"))
 
 
 @dataclass(kw_only=True)

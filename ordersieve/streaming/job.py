@@ -2,7 +2,7 @@
 
 import uuid
 from abc import ABC, abstractmethod
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
 from datetime import timedelta
 from itertools import cycle
 from typing import ClassVar, Self
@@ -24,20 +24,33 @@ class RunningJob:
     """The queries of one job, upstream first. Leaving a `with` block stops them all."""
 
     def __init__(self) -> None:
-        self.queries: list[StreamingQuery] = []
+        self._by_name: dict[str, StreamingQuery] = {}
+
+    @property
+    def queries(self) -> list[StreamingQuery]:
+        return list(self._by_name.values())
+
+    def add_upstream(self, name: str, query: StreamingQuery) -> None:
+        self._by_name = {name: query, **self._by_name}
+
+    def await_query(self, name: str) -> None:
+        """Return once that query has processed and saved all that it was given."""
+        query = self._by_name[name]
+        query.processAllAvailable()
+        _require_active(query)
 
     def catch_up(self) -> None:
         """Return once all that the source holds has reached every output."""
         for query in self.queries:
             query.processAllAvailable()
-        self._require_active()
+        _require_active(*self.queries)
 
     def feed(self, replay: Replay, steps: int | None = None) -> None:
-        """Release the next steps of `replay`, or all, each as a micro-batch of its own."""
+        """Release the next deliveries of `replay`, or all, each as a micro-batch of its own."""
         for _ in range(replay.remaining if steps is None else steps):
             replay.release()
             self.queries[0].processAllAvailable()
-            self._require_active()
+            _require_active(*self.queries)
         self.catch_up()
 
     def wait(self) -> None:
@@ -56,11 +69,6 @@ class RunningJob:
         for query in self.queries:
             query.stop()
 
-    def _require_active(self) -> None:
-        for query in self.queries:
-            if not query.isActive:
-                raise query.exception() or RuntimeError(f"the query {query.name} was stopped")
-
     def __enter__(self) -> Self:
         return self
 
@@ -68,6 +76,12 @@ class RunningJob:
         self.stop()
 
 
+def _require_active(*queries: StreamingQuery) -> None:
+    for query in queries:
+        if not query.isActive:
+            raise query.exception() or RuntimeError(f"the query {query.name} was stopped")
+
+
 @dataclass
 class StreamJob(ABC):
     """A job that reads a stream of messages and keeps tables in `output_dir`.
@@ -82,13 +96,14 @@ class StreamJob(ABC):
     _: KW_ONLY
     checkpoint_dir: str | None = None
     console: Console | None = None
+    running: RunningJob = field(default_factory=RunningJob, init=False, repr=False)
 
     default_start: ClassVar[Start] = "earliest"
     needs_whole_deliveries: ClassVar[bool] = False
 
     @abstractmethod
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by name. The first reads `messages`, the others what it writes."""
+        """The job's queries by name, upstream first."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -108,19 +123,21 @@ class StreamJob(ABC):
         if self.needs_whole_deliveries and not source.whole_deliveries:
             raise ValueError(f"{type(self).__name__} needs a source that keeps deliveries whole")
         self._pair_folders()
-        running = RunningJob()
+        running = self.running = RunningJob()
         try:
             with defaults(self.spark, streaming_defaults(self.spark, self.checkpoints.scheme)):
                 messages = source.stream(
                     self.spark, start or self.default_start, self.checkpoints.path
                 )
-                for name, writer in self.writers(messages).items():
-                    if available_now and not running.queries:
+                # A query may wait for its readers, so those start first.
+                writers = list(enumerate(self.writers(messages).items()))
+                for place, (name, writer) in reversed(writers):
+                    if available_now and place == 0:
                         writer.trigger(availableNow=True)
                     else:
                         writer.trigger(processingTime=interval_text(interval))
                     writer.option("checkpointLocation", (self.checkpoints / name).path)
-                    running.queries.append(writer.queryName(self.output(name)).start())
+                    running.add_upstream(name, writer.queryName(self.output(name)).start())
         except BaseException:
             running.stop()
             raise
@@ -131,9 +148,9 @@ class StreamJob(ABC):
         self.start(source, start, available_now=True).wait()
         return self
 
-    def replay(self, messages: DataFrame, max_steps: int | None = None) -> Self:
-        """Run over a table of recorded messages as if its deliveries were arriving live."""
-        with Replay(messages, max_steps) as replay, self.start(replay.topic) as running:
+    def replay(self, messages: DataFrame) -> Self:
+        """Run over a table of recorded messages as if live, with one micro-batch per delivery."""
+        with Replay(messages) as replay, self.start(replay.topic) as running:
             running.feed(replay)
         return self
 

@@ -5,18 +5,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampType
 
 from ordersieve.functions.times import micros
 from ordersieve.operators.dedup import first_per_key
 from ordersieve.operators.validation import split
-from ordersieve.schema import ORDER, RECEIVED_ORDER, pick, struct_of
+from ordersieve.schema import ORDER, RECEIVED_ORDER, pick
 from ordersieve.sources.tables import VersionedTable
-from ordersieve.streaming.cutoffs import CutoffJob, Delivery, is_late
+from ordersieve.streaming.cutoffs import LATE_ORDER, CutoffJob, Delivery, is_late
 from ordersieve.streaming.sinks import instant
 
-LATE_ORDER = struct_of(RECEIVED_ORDER, cutoff_time=TimestampType())
-
 
 class LateOrders(CutoffJob):
     """Keep the valid messages that the cut-off drops elsewhere, so they can be recovered."""

@@ -1,33 +1,50 @@
 """Jobs that watch the quality and the volume of the order stream."""
 
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import cached_property
-from typing import ClassVar
+from typing import ClassVar, Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import IntegerType, LongType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, TimestampType
 
-from ordersieve.functions.rules import MONITOR_FLAGS, Rule
+from ordersieve.functions.rules import LATENESS_ALLOWANCE, MONITOR_FLAGS, Rule
 from ordersieve.functions.sketches import id_sketch
 from ordersieve.functions.times import MINUTE, floor_time
 from ordersieve.maintenance.metrics import metrics_table
-from ordersieve.operators.quality import FLAG_COUNTERS, quality_counters, with_quality_flags
+from ordersieve.operators.quality import (
+    FLAG_COUNTERS,
+    lag_counters,
+    quality_counters,
+    with_quality_flags,
+)
 from ordersieve.operators.wire import parse_orders
 from ordersieve.schema import COUNTERS, RECEIVED_ORDER, pick, struct_of
 from ordersieve.sources.files import Location
 from ordersieve.sources.tables import KeyedTable, VersionedTable
 from ordersieve.sources.topics import Start
+from ordersieve.streaming.deliveries import DeliveryJob
 from ordersieve.streaming.job import StreamJob
-from ordersieve.streaming.sinks import cached, for_each_batch
+from ordersieve.streaming.progress import Bookmark, instant_of_delivery
+from ordersieve.streaming.sinks import cached, for_each_batch, instant
 
 _FLAGGED_MESSAGE = struct_of(
     pick(RECEIVED_ORDER, ["batch_id", "event_id", "order_id"]),
     **dict.fromkeys(FLAG_COUNTERS, IntegerType()),
 )
+_LAG_METRICS = struct_of(
+    batch_id=LongType(),
+    processed_at=TimestampType(),
+    raw_record_count=LongType(),
+    late_event_count=LongType(),
+    late_on_arrival_count=LongType(),
+    late_by_lag_count=LongType(),
+    max_lag_seconds=DoubleType(),
+)
 _ID_ESTIMATES = struct_of(
     window_start=TimestampType(),
     raw_record_count=LongType(),
@@ -37,7 +54,7 @@ _ID_ESTIMATES = struct_of(
 
 
 @dataclass(kw_only=True)
-class QualityMonitor(StreamJob):
+class QualityMonitor(DeliveryJob):
     """Record nine quality counters for every delivery.
 
     The latest are also kept in `metrics.json`, and in `metrics.prom` for Prometheus to collect.
@@ -61,9 +78,9 @@ class QualityMonitor(StreamJob):
     def table(self) -> KeyedTable:
         return metrics_table(self.spark, self.output("metrics"))
 
-    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+    def receive(self, messages: DataFrame, number: int) -> None:
         flagged = with_quality_flags(parse_orders(messages), self.flags)
-        return {"metrics": for_each_batch(flagged.select(*_FLAGGED_MESSAGE.names), self.record)}
+        self.record(flagged.select(*_FLAGGED_MESSAGE.names), number)
 
     def record(self, flagged: DataFrame, number: int) -> None:
         """Count the deliveries of one micro-batch and store their counters."""
@@ -89,9 +106,47 @@ class QualityMonitor(StreamJob):
         return VersionedTable(self.spark, self.state("flagged_messages"), _FLAGGED_MESSAGE)
 
     def _with_earlier_parts(self, flagged: DataFrame, number: int) -> DataFrame:
-        """All messages so far from the micro-batch's oldest delivery onwards."""
-        oldest = self._parts.append(flagged, number).agg(F.min("batch_id")).first()[0]
-        return self._parts.read().where(F.col("batch_id") >= F.lit(oldest))
+        """All messages so far of the deliveries that the micro-batch adds to, and no others."""
+        new = self._parts.append(flagged.sortWithinPartitions("batch_id"), number)
+        touched = [batch_id for (batch_id,) in new.select("batch_id").distinct().collect()]
+        return self._parts.read().where(F.col("batch_id").isin(touched))
+
+
+@dataclass(kw_only=True)
+class ConsumerLag(DeliveryJob):
+    """Tell events that arrived late from those that became late while waiting in the topic.
+
+    All messages of a delivery are judged by one reading of the `clock`. That is the time of day
+    for "wall". For "arrival" it is the latest arrival so far, which a replay reads the same.
+    """
+
+    clock: Literal["arrival", "wall"] = "wall"
+    allowance: timedelta = LATENESS_ALLOWANCE
+
+    @cached_property
+    def table(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.output("consumer_lag"), _LAG_METRICS)
+
+    def receive(self, messages: DataFrame, number: int) -> None:
+        times = parse_orders(messages, ["event_timestamp"])
+        with cached(times.select("batch_id", "arrived_at", "event_time")) as timed:
+            processed = timed.withColumn("processed_at", self._read_clock(timed, number))
+            metrics = lag_counters(processed, self.allowance).repartition(1)
+            self.show("consumer_lag", number, self.table.append(metrics, number))
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+    def _read_clock(self, messages: DataFrame, number: int) -> Column:
+        if self.clock == "wall":
+            return instant(time.time_ns() // 1000)
+        bookmark, readings = Bookmark(self, "latest_arrival", None), {}
+        latest = bookmark.after(number - 1)
+        arrivals = messages.groupBy("batch_id").agg(F.unix_micros(F.max("arrived_at")))
+        for batch_id, arrival in sorted(arrivals.collect()):
+            latest = readings[batch_id] = arrival if latest is None else max(latest, arrival)
+        bookmark.save(number, latest)
+        return instant_of_delivery(readings)
 
 
 @dataclass(kw_only=True)

@@ -8,26 +8,26 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import LongType, StringType, TimestampType
+from pyspark.sql.types import ArrayType, LongType, StringType, TimestampType
 
-from ordersieve.functions.times import shift
+from ordersieve.functions.times import HOUR, period_number
 from ordersieve.operators.payments import (
     BURST_GAP,
     SETTLEMENT_DEADLINE,
     current_status,
+    earliest_per_instant,
     failure_spans,
     merge_spans,
-    settlements,
+    settlement_candidates,
     status_events,
 )
-from ordersieve.operators.skew import join_lookup
 from ordersieve.operators.wire import parse_orders
 from ordersieve.schema import RECEIVED_ORDER, pick, struct_of
-from ordersieve.sources.tables import KeyedTable, VersionedTable
-from ordersieve.sources.workspace import stored
+from ordersieve.sources.tables import KeyedTable
 from ordersieve.streaming.clean_sales import CleanOrderJob
 from ordersieve.streaming.job import StreamJob
-from ordersieve.streaming.sinks import for_each_batch, time_range
+from ordersieve.streaming.progress import Queue
+from ordersieve.streaming.sinks import for_each_batch
 
 _STATUS_FIELDS = ("event_id", "order_id", "payment_status", "event_timestamp")
 _STATUS_EVENT = pick(
@@ -48,12 +48,8 @@ _SETTLEMENT = struct_of(
     settled_event_id=StringType(),
     settled_offset=LongType(),
 )
-_FAILURE_RUN = struct_of(
-    customer_id=StringType(),
-    first_time=TimestampType(),
-    last_time=TimestampType(),
-    failed_count=LongType(),
-)
+_RUN = struct_of(first_time=TimestampType(), last_time=TimestampType(), failed_count=LongType())
+_CUSTOMER_HOUR = struct_of(customer_id=StringType(), hour=LongType())
 
 
 class OrderStatus(StreamJob):
@@ -82,10 +78,10 @@ class OrderStatus(StreamJob):
 class PendingSettlement(StreamJob):
     """Match each order's pending payment with its outcome, or report it as UNSETTLED.
 
-    Either half may come arbitrarily late, so all status events are stored. A micro-batch matches
-    only the orders it touches, and only within one deadline of its own event times. A match made
-    from such a partial view is never earlier than the true one, and the true one is made when
-    its second half arrives. The table therefore keeps each order's earliest match.
+    Either half may come arbitrarily late, so the state store keeps, per order and period, the
+    earliest pending time and the outcomes. Re-sends are combined before they get there. A
+    micro-batch reads only the entries that it touches, and no stored table. A match made within
+    one period is never earlier than the true one, so the table keeps each order's earliest.
     """
 
     deadline: timedelta = SETTLEMENT_DEADLINE
@@ -101,31 +97,33 @@ class PendingSettlement(StreamJob):
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         events = status_events(parse_orders(messages, _STATUS_FIELDS))
-        return {"settlements": for_each_batch(events, self._match)}
+        candidates = settlement_candidates(self._events.stream(), self.deadline)
+        return {
+            "intake": for_each_batch(events, self._enqueue),
+            self._events.reader: for_each_batch(candidates, self._upsert, "update"),
+        }
 
     def result(self) -> DataFrame:
         return self.table.read().drop("settled_offset")
 
     @cached_property
-    def _events(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.state("status_events"), _STATUS_EVENT)
+    def _events(self) -> Queue:
+        return Queue(self, "status_events", _STATUS_EVENT, reader="settlements")
+
+    def _enqueue(self, events: DataFrame, number: int) -> None:
+        self._events.push(earliest_per_instant(events), number)
 
-    def _match(self, events: DataFrame, number: int) -> None:
-        new = self._events.append(events, number)
-        earliest, latest = time_range(new, "event_time")
-        reach = shift(earliest, -self.deadline), shift(latest, self.deadline)
-        nearby = self._events.read().where(F.col("event_time").between(*reach))
-        touched = join_lookup(nearby, new.select("order_id").distinct(), ["order_id"], "msg_offset")
-        matches = settlements(touched, self.deadline)
-        self.show("settlements", number, self.table.upsert(matches, number))
+    def _upsert(self, candidates: DataFrame, number: int) -> None:
+        self.show("settlements", number, self.table.upsert(self.table.best(candidates), number))
 
 
 @dataclass(kw_only=True)
 class FailureBursts(CleanOrderJob):
     """Detect customers whose payments fail again and again, at most `gap` apart.
 
-    Runs that are still too short are stored as well, since a late failure may extend one or join
-    two. A run that is absorbed by another stays behind with a count of zero.
+    The state store keeps the spans of failures per customer and hour. A micro-batch works out the
+    runs of the hours that it touches, and reads no stored table. Runs that are still too short are
+    stored as well, and those that go on into the next hour are joined when the result is read.
     """
 
     gap: timedelta = BURST_GAP
@@ -133,37 +131,40 @@ class FailureBursts(CleanOrderJob):
 
     @cached_property
     def table(self) -> KeyedTable:
-        keys = ["customer_id", "first_time"]
-        return KeyedTable(self.spark, self.output("failure_runs"), _FAILURE_RUN, keys)
+        schema = struct_of(_CUSTOMER_HOUR, runs=ArrayType(_RUN))
+        return KeyedTable(self.spark, self.output("failure_runs"), schema, _CUSTOMER_HOUR.names)
 
     def columns(self) -> Sequence[str]:
         return "customer_id", "payment_status", "event_time"
 
+    def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
+        touched = for_each_batch(_per_hour(self._spans.stream()), self._upsert, "update")
+        return super().writers(messages) | {self._spans.reader: touched}
+
     def accept(self, new_orders: DataFrame, number: int) -> None:
-        with stored(failure_spans(new_orders, self.gap), self.checkpoints) as spans:
-            neighbours = self._runs_near(spans, number)
-            runs = (
-                merge_spans(neighbours.unionByName(spans), self.gap)
-                .unionByName(neighbours.withColumn("failed_count", F.lit(0)))
-                .groupBy(*self.table.keys)
-                .agg(*[F.max(column).alias(column) for column in ("last_time", "failed_count")])
-            )
-            self.show("bursts", number, self._bursts(self.table.upsert(runs, number)))
+        spans = failure_spans(new_orders, self.gap)
+        self._spans.push(spans.withColumn("hour", period_number("first_time", HOUR)), number)
 
     def result(self) -> DataFrame:
         return self._bursts(self.table.read())
 
-    def _bursts(self, runs: DataFrame) -> DataFrame:
+    @cached_property
+    def _spans(self) -> Queue:
+        return Queue(self, "failure_spans", struct_of(_CUSTOMER_HOUR, _RUN), reader="bursts")
+
+    def _upsert(self, hours: DataFrame, number: int) -> None:
+        runs = merge_spans(_per_run(hours), self.gap, _CUSTOMER_HOUR.names)
+        self.show("bursts", number, self._bursts(self.table.upsert(_per_hour(runs), number)))
+
+    def _bursts(self, hours: DataFrame) -> DataFrame:
+        runs = merge_spans(_per_run(hours), self.gap)
         return runs.where(F.col("failed_count") >= self.min_failures)
 
-    def _runs_near(self, spans: DataFrame, number: int) -> DataFrame:
-        """The stored runs that `spans` could extend. A run's `last_time` only ever grows."""
-        earliest, latest = time_range(spans, "first_time", "last_time")
-        in_reach = (F.col("last_time") >= shift(earliest, -self.gap)) & (
-            F.col("first_time") <= shift(latest, self.gap)
-        )
-        runs = self.table.read(
-            before=number,
-            narrow=lambda rows: rows.where(in_reach).join(spans, "customer_id", "left_semi"),
-        )
-        return runs.where(F.col("failed_count") > 0)
+
+def _per_hour(runs: DataFrame) -> DataFrame:
+    gathered = F.collect_list(F.struct(*_RUN.names)).alias("runs")
+    return runs.groupBy(*_CUSTOMER_HOUR.names).agg(gathered)
+
+
+def _per_run(hours: DataFrame) -> DataFrame:
+    return hours.select(*_CUSTOMER_HOUR.names, F.inline("runs"))

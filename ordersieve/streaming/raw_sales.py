@@ -12,10 +12,10 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from ordersieve.functions.money import money_sum
 from ordersieve.functions.rules import LATENESS_ALLOWANCE
-from ordersieve.functions.times import MINUTE, interval_text
+from ordersieve.functions.times import HOUR, MINUTE, interval_text, micros, micros_between
 from ordersieve.operators.sales import revenue_by, windowed_revenue
 from ordersieve.operators.wire import parse_orders
-from ordersieve.schema import WINDOW, struct_of
+from ordersieve.schema import MESSAGE, WINDOW, struct_of
 from ordersieve.sources.tables import VersionedTable
 from ordersieve.streaming.job import StreamJob
 from ordersieve.streaming.sinks import cached, for_each_batch, to_files
@@ -74,18 +74,31 @@ class ClosedWindowSales(StreamJob):
 
     Unlike `RawWindowedSales` it can run forever, because only open windows are kept. Spark's
     watermark closes a window `allowance` after its end, and drops what comes for it afterwards.
+
+    A message dated more than `max_lead` after its arrival would close all windows up to that date.
+    It is set aside instead, by a second query.
     """
 
     window: timedelta = MINUTE
     allowance: timedelta = LATENESS_ALLOWANCE
+    max_lead: timedelta = HOUR
 
     needs_whole_deliveries: ClassVar[bool] = True
 
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         orders = parse_orders(messages, (*_SALES_FIELDS, "event_timestamp"))
-        watermarked = orders.withWatermark("event_time", interval_text(self.allowance))
-        totals = windowed_revenue(watermarked, "product_category", self.window)
-        return {"closed_windows": to_files(totals, self.output("closed_windows"))}
+        ahead = micros_between("arrived_at", "event_time") > micros(self.max_lead)
+        plausible = orders.where(~ahead).withWatermark("event_time", interval_text(self.allowance))
+        totals = windowed_revenue(plausible, "product_category", self.window)
+        aside = parse_orders(messages, ["event_timestamp"], keep_payload=True).where(ahead)
+        return {
+            "closed_windows": to_files(totals, self.output("closed_windows")),
+            "set_aside": to_files(aside.select(*MESSAGE.names), self.output("set_aside")),
+        }
+
+    def set_aside(self) -> DataFrame:
+        """The messages that were dated too far ahead."""
+        return self.spark.read.schema(MESSAGE).parquet(self.output("set_aside"))
 
     def result(self) -> DataFrame:
         return self.spark.read.schema(_WINDOW_TOTAL).parquet(self.output("closed_windows"))

@@ -3,23 +3,30 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ordersieve.functions.times import HOUR, micros, period_number
+
 BatchHandler = Callable[[DataFrame, int], object]
 
+_MAX_TIME_RANGES = 32
+
 
 @dataclass(frozen=True)
 class Console:
     """Prints the first rows of a result. Only those are fetched, however large it is."""
 
     rows: int = 20
-    truncate: bool = False
+    truncate: bool | int = False
 
     def show(self, title: str, result: DataFrame) -> None:
-        print(title)
+        print(f"{title} (a preview of up to {self.rows} rows)")
         result.show(self.rows, truncate=self.truncate)
 
 
@@ -44,7 +51,7 @@ def for_each_batch(
 def to_console(
     stream: DataFrame, mode: str = "append", console: Console = Console()
 ) -> DataStreamWriter:
-    """Print each micro-batch: its new rows in append mode, the whole result in complete mode."""
+    """Preview each micro-batch: its new rows in append mode, the whole result in complete."""
 
     def show(batch: DataFrame, number: int) -> None:
         with cached(batch):
@@ -62,13 +69,22 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def instant(micros: int | None) -> Column:
+def instant(epoch_micros: int | None) -> Column:
     """Microseconds since the epoch as a timestamp constant."""
-    return F.timestamp_micros(F.lit(micros).cast("long"))
+    return F.timestamp_micros(F.lit(epoch_micros).cast("long"))
 
 
-def time_range(rows: DataFrame, start: str, end: str | None = None) -> tuple[Column, Column]:
-    """The span of time that `rows` cover, as two constants with which a scan can skip files."""
-    bounds = F.min(start), F.max(end or start)
-    lowest, highest = rows.agg(*map(F.unix_micros, bounds)).first()
-    return instant(lowest), instant(highest)
+def in_hours_of(rows: DataFrame, column: str) -> Column:
+    """A filter on `column` that passes every hour which `rows` touch, and lets a scan skip files.
+
+    The hours are cut into ranges at their widest gaps, so a stray old row adds only its own hour.
+    """
+    touched = rows.select(period_number(column, HOUR)).distinct().collect()
+    hours = sorted(hour for (hour,) in touched)
+    gaps = sorted(pairwise(hours), key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1]
+    bounds = sorted([*hours[:1], *chain.from_iterable(gaps), *hours[-1:]])
+    ranges = (
+        F.col(column).between(instant(first * micros(HOUR)), instant((last + 1) * micros(HOUR) - 1))
+        for first, last in zip(bounds[::2], bounds[1::2])
+    )
+    return reduce(or_, ranges, F.lit(False))

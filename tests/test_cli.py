@@ -85,3 +85,28 @@ def test_options_that_do_not_fit_are_explained(run, small_data, capsys):
     with pytest.raises(SystemExit):
         run(f"rebuild-clean --orders @orders --clean @clean --rule-set {rules} unknown")
     assert "no rule set 'unknown'" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("job", "option"),
+    [
+        ("monitor", "--rule-set @rules routing"),
+        ("tap", "--max-lead 0"),
+        ("order-status", "--statuses SUCCESS"),
+        ("analytics", "--clock wall"),
+        ("quarantine", "--console"),
+    ],
+)
+def test_an_option_that_a_job_cannot_use_is_an_error(run, capsys, job, option):
+    with pytest.raises(SystemExit):
+        run(f"stream {job} --files @topic --output @out {option}")
+    assert f"cannot use {option.split()[0]}" in capsys.readouterr().err
+
+
+def test_the_monitors_can_judge_by_the_wall_clock(run, read, tmp_path):
+    run("publish @orders --files @topic")
+    for job in "monitor", "consumer-lag":
+        run(f"stream {job} --files @topic --output @{job} --finish --start earliest --clock wall")
+    assert json.loads((tmp_path / "monitor" / "metrics.json").read_text())["late_event_count"] == 4
+    lag = read("consumer-lag/consumer_lag", "late_on_arrival_count", "late_by_lag_count")
+    assert_same_rows(lag, [(0, 4)])

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from ordersieve.plans.catalog import PLANS
 from ordersieve.plans.inputs import recorded_messages
 from ordersieve.plans.plain_sql import plain_sql
-from ordersieve.sources.replay import EVERY_DELIVERY, Replay
+from ordersieve.sources.replay import Replay
 from ordersieve.sources.tables import VersionedTable
 from ordersieve.sources.topics import FileTopic
 from ordersieve.streaming.analytics import OrderAnalytics
@@ -61,7 +61,7 @@ def failing_writes(monkeypatch):
 def test_a_job_that_keeps_failing_loses_and_doubles_nothing(
     spark, tmp_path, awkward_data, job_class
 ):
-    with Replay(recorded_messages(spark, awkward_data), EVERY_DELIVERY) as replay:
+    with Replay(recorded_messages(spark, awkward_data)) as replay:
         for failures in count():
             job = job_class(spark, str(tmp_path))
             try:

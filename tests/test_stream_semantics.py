@@ -11,7 +11,7 @@ from ordersieve.operators.wire import parse_orders
 from ordersieve.plans.inputs import recorded_messages
 from ordersieve.schema import COUNTERS
 from ordersieve.session import defaults
-from ordersieve.sources.replay import EVERY_DELIVERY, Replay
+from ordersieve.sources.replay import Replay
 from ordersieve.sources.topics import FileTopic
 from ordersieve.streaming.analytics import CLEAN_TABLE, OrderAnalytics
 from ordersieve.streaming.job import StreamJob
@@ -54,7 +54,7 @@ def ids(orders):
 
 
 def test_late_messages_count_in_the_reports_and_nowhere_else(spark, tmp_path, timeline):
-    job = OrderAnalytics(spark, str(tmp_path)).replay(timeline, EVERY_DELIVERY)
+    job = OrderAnalytics(spark, str(tmp_path)).replay(timeline)
     assert ids(job.clean.read()) == "abcdfgh"
     assert rows_of(job.clean.read().where("event_id = 'd'"), "event_time") == [(at(4990),)]
     assert ("category_sales", "Maps", 8 * 25.0) in rows_of(job.result())
@@ -71,7 +71,7 @@ def test_late_messages_count_in_the_reports_and_nowhere_else(spark, tmp_path, ti
 
 def test_the_queue_inside_the_analytics_job_does_not_grow(spark, tmp_path, timeline):
     job = OrderAnalytics(spark, str(tmp_path), outputs=[CLEAN_TABLE])
-    with Replay(timeline, EVERY_DELIVERY) as replay:
+    with Replay(timeline) as replay:
         with job.start(replay.topic) as running:
             for _ in range(4):
                 running.feed(replay, steps=1)
@@ -84,13 +84,13 @@ def test_the_queue_inside_the_analytics_job_does_not_grow(spark, tmp_path, timel
 def test_the_cut_off_agrees_with_sparks_watermark(spark, tmp_path, small_data):
     recorded = recorded_messages(spark, small_data)
     with defaults(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        native = NativeWatermark(spark, str(tmp_path / "native")).replay(recorded, EVERY_DELIVERY)
+        native = NativeWatermark(spark, str(tmp_path / "native")).replay(recorded)
     job = OrderAnalytics(spark, str(tmp_path / "own"), outputs=[CLEAN_TABLE]).replay(recorded)
     assert_same_rows(job.clean.read().select("event_id"), rows_of(native.result(), "event_id"))
 
 
 def test_late_messages_are_kept_with_their_cut_off(spark, tmp_path, timeline):
-    late = LateOrders(spark, str(tmp_path)).replay(timeline, EVERY_DELIVERY).result()
+    late = LateOrders(spark, str(tmp_path)).replay(timeline).result()
     assert_same_rows(late.select("event_id", "cutoff_time"), [(i, at(880)) for i in "bde"])
 
 
@@ -103,7 +103,7 @@ def test_a_clock_far_ahead_can_be_kept_from_moving_the_cut_off(spark, tmp_path,
 
 
 def test_a_forgotten_id_leaves_the_state_and_passes_again(spark, tmp_path, timeline):
-    job = ExpiringDedup(spark, str(tmp_path)).replay(timeline, EVERY_DELIVERY)
+    job = ExpiringDedup(spark, str(tmp_path)).replay(timeline)
     assert ids(job.result()) == "aabcdfgh"
     assert ids(job.memory.read()) == "adgh"
 
@@ -149,7 +149,7 @@ def test_a_late_pending_event_can_undo_or_change_a_settlement(spark, tmp_path):
         [event("undone", "PENDING", 0), event("moved", "PENDING", 0), event("early", "PENDING", 2)],
         [event("undone", "FAILED", 3700)],
     )
-    job = PendingSettlement(spark, str(tmp_path)).replay(recorded, EVERY_DELIVERY)
+    job = PendingSettlement(spark, str(tmp_path)).replay(recorded)
     assert_same_rows(
         job.result(),
         [
@@ -166,5 +166,5 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path):
 
     two_bursts_and_a_straggler = failures(0, 10, 20, 620, 630, 640, 941)
     recorded = messages(spark, two_bursts_and_a_straggler, failures(320), failures(-300))
-    job = FailureBursts(spark, str(tmp_path)).replay(recorded, EVERY_DELIVERY)
+    job = FailureBursts(spark, str(tmp_path)).replay(recorded)
     assert rows_of(job.result()) == [("CUST-1", at(-300), at(640), 8)]

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 
 from ordersieve.operators.wire import parse_orders
 from ordersieve.schema import MESSAGE, ORDER_FIELDS
-from ordersieve.sources.replay import EVERY_DELIVERY, Replay
+from ordersieve.sources.replay import Replay
 from ordersieve.sources.topics import (
     FileTopic,
     JsonLinesFolder,
@@ -81,22 +81,14 @@ def test_each_micro_batch_of_kafka_records_is_a_delivery(spark, tmp_path):
     assert_same_rows(clean, [("a", at(1000)), ("b", at(0))])
 
 
-@pytest.mark.parametrize(
-    ("max_steps", "steps"),
-    [
-        (EVERY_DELIVERY, [[5], [6], [8], [9], [10], [11]]),
-        (None, [[5], [6, 8], [9, 10, 11]]),
-        (2, [[5], [6, 8, 9, 10, 11]]),
-    ],
-)
-def test_a_replay_releases_whole_deliveries_in_order(spark, max_steps, steps):
+def test_a_replay_releases_one_whole_delivery_at_a_time(spark):
     deliveries = [[] if batch_id == 7 else [order()] * 3 for batch_id in range(5, 12)]
-    with Replay(messages(spark, *deliveries, first_batch=5), max_steps) as replay:
-        assert replay.remaining == len(steps)
+    with Replay(messages(spark, *deliveries, first_batch=5)) as replay:
+        assert replay.remaining == 6
         released = []
-        for step in steps:
+        for batch_id in 5, 6, 8, 9, 10, 11:
             replay.release()
-            released += [(batch_id, 3) for batch_id in step]
+            released.append((batch_id, 3))
             assert_same_rows(replay.topic.read(spark).groupBy("batch_id").count(), released)
 
 
@@ -105,7 +97,7 @@ def test_a_step_from_a_single_task_is_cut_into_several_files(spark):
     one_delivery_per_task = spark.range(25_000 * cores, numPartitions=cores).selectExpr(
         "id AS msg_offset", "id div 25000 AS batch_id", "now() AS arrived_at", "X'00' AS payload"
     )
-    with Replay(one_delivery_per_task) as replay:
+    with Replay(one_delivery_per_task, messages_per_file=10_000) as replay:
         replay.release()
         assert len(replay.topic.read(spark).inputFiles()) == 3
 
@@ -126,6 +118,22 @@ def test_a_stream_of_orders_is_published_once_even_if_a_batch_is_retried(spark,
     assert_same_rows(published.select(*ORDER_FIELDS), rows_of(orders))
 
 
+def test_offsets_and_deliveries_rise_from_one_publication_to_the_next(spark, topic):
+    for event_id in "abc":
+        publish_orders(archive(spark, *[order(event_id)] * 3).select(*ORDER_FIELDS), topic)
+    published = parse_orders(topic.read(spark)).orderBy("msg_offset")
+    offsets, batch_ids, event_ids = zip(*rows_of(published, "msg_offset", "batch_id", "event_id"))
+    assert "".join(event_ids) == "aaabbbccc" and len(set(offsets)) == 9
+    assert batch_ids[2] < batch_ids[3] == batch_ids[5] < batch_ids[6]
+
+
+def test_a_tap_with_a_console_still_stores_every_payload(spark, tmp_path, topic, capsys):
+    topic.publish(messages(spark, [b"%d" % number for number in range(100)]))
+    tap = PayloadTap(spark, str(tmp_path / "tap"), console=Console()).run(topic)
+    assert tap.result().count() == 100
+    assert "a preview of up to 20 rows" in capsys.readouterr().out
+
+
 def test_a_tail_skips_the_backlog_only_at_its_first_start(spark, tmp_path, topic):
     tap = PayloadTap(spark, str(tmp_path / "tap"))
     topic.publish(messages(spark, [b"backlog"]))
