@@ -23,8 +23,10 @@ from ordersieve.llm.batches import balanced_by_bytes, offsets_of, run_edges
 from ordersieve.llm.kneser_ney.hash_arrays import hash_columns, write_shard
 from ordersieve.llm.kneser_ney.ngrams import BATCH_BYTES, Layout, Tokens, pivot_row
 from ordersieve.llm.workers import publish_file
+from ordersieve.session import defaults
 
 _BLOCK = pa.schema({"shard": pa.int64(), "size": pa.int64(), "block": pa.binary()})
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SUMMARY = ("distinct", "total", "n1", "n2", "n3", "n4")
 
 
@@ -49,7 +51,9 @@ def count_ngrams(texts: DataFrame, layout: Layout) -> dict[int, Row]:
 
 
 def _run(step: DataFrame) -> None:
-    step.write.format("noop").mode("append").save()
+    """Run a step that returns no rows. Its shuffles are as large as the model, so they go too."""
+    with defaults(step.sparkSession, _RELEASE_SHUFFLES):
+        step.write.format("noop").mode("append").save()
 
 
 def _per_shard(blocks: DataFrame, layout: Layout, length: int) -> DataFrame:
