@@ -25,7 +25,7 @@ from ordersieve.llm.kneser_ney.ngrams import BATCH_BYTES, Layout, Tokens, pivot_
 from ordersieve.llm.workers import publish_file
 from ordersieve.session import defaults
 
-_BLOCK = pa.schema({"shard": pa.int64(), "size": pa.int64(), "block": pa.binary()})
+_BLOCK = pa.schema({"shard": pa.int32(), "size": pa.int64(), "block": pa.binary()})
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SUMMARY = ("distinct", "total", "n1", "n2", "n3", "n4")
 
@@ -69,9 +69,11 @@ def _per_shard(blocks: DataFrame, layout: Layout, length: int) -> DataFrame:
         _store(layout, length, shard, hashes, values, values[0])
         return pa.Table.from_batches(_for_shorter(layout, grams, values[0]), _BLOCK)
 
-    every_shard = blocks.sparkSession.range(layout.shards, numPartitions=1).toDF("shard")
+    numbers = blocks.sparkSession.range(layout.shards, numPartitions=1)
+    every_shard = numbers.select(F.col("id").cast("int").alias("shard"))
     padded = blocks.unionByName(every_shard, allowMissingColumns=True)
-    return padded.groupBy("shard").applyInArrow(store, blocks.schema)
+    one_task_each = padded.repartitionById(layout.shards, "shard")
+    return one_task_each.groupBy("shard").applyInArrow(store, blocks.schema)
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
