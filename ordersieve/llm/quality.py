@@ -17,11 +17,14 @@ from ordersieve.sources.workspace import materialize
 
 WINDOW_WORDS = 5
 
+# A text has less than 2 GB, and so fewer words than this.
+_START_MASK = 2**30 - 1
+
 # The characters that count as symbols, and how lines begin or end.
-_SYMBOLS = "#*$%&|<>"
-_BULLET_LINE = r"^\s*+[-*•‣◦▪]\s"
-_ELLIPSIS_LINE = r"(\.\.\.|…)\s*+$"
-_FINISHED_LINE = r"""[.!?"'”»。！？।؟]\s*+$"""
+_SYMBOL = "[#*$%&|<>]"
+_BULLET_START = r"^[-*•‣◦▪]\s"
+_ELLIPSIS_END = r"(\.\.\.|…)$"
+_SENTENCE_END = r"""[.!?"'”»。！？।؟]$"""
 
 
 @dataclass(frozen=True)
@@ -196,7 +199,7 @@ def _measure(text: Column) -> Column:
     """All measurements. Lengths count code points, and only lines with a word are lines."""
 
     def chars_in(char_class: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{char_class}]+", ""))
+        return F.length(text) - F.length(F.regexp_replace(text, f"{char_class}+", ""))
 
     def total_length(parts: Column) -> Column:
         return F.length(F.concat_ws("", parts))
@@ -205,35 +208,45 @@ def _measure(text: Column) -> Column:
         words, lines = parts["words"], parts["lines"]
 
         def lines_like(pattern: str) -> Column:
-            return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+            return F.size(F.filter(parts["edges"], lambda edges: edges.rlike(pattern)))
 
         values = {
             "n_words": F.size(words),
             "word_chars": total_length(words),
-            "n_symbols": chars_in(_SYMBOLS),
+            "n_symbols": chars_in(_SYMBOL),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _words_in_repeated_windows(words),
-            "n_letters": chars_in(r"\p{L}\p{M}"),
+            "n_letters": chars_in(r"[\p{L}\p{M}]"),
             "n_capitals": chars_in(r"\p{Lu}"),
             "n_broken_chars": F.length(text) - F.length(F.replace(text, F.lit("\ufffd"))),
             "n_lines": F.size(lines),
             "line_chars": total_length(lines),
             "dup_line_chars": total_length(lines) - total_length(F.array_distinct(lines)),
-            "n_bullet_lines": lines_like(_BULLET_LINE),
-            "n_ellipsis_lines": lines_like(_ELLIPSIS_LINE),
-            "n_finished_lines": lines_like(_FINISHED_LINE),
+            "n_bullet_lines": lines_like(_BULLET_START),
+            "n_ellipsis_lines": lines_like(_ELLIPSIS_END),
+            "n_finished_lines": lines_like(_SENTENCE_END),
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in values.items()])
 
-    parts = F.struct(
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-    )
-    return bind(parts, measurements)
+    def edges(line: Column) -> Column:
+        """The first and last three characters, so that no pattern has to scan a whole line."""
+        bare = F.btrim(line, F.lit(" \t\r"))
+        return F.concat(F.substring(bare, 1, 3), F.lit("_"), F.substring(bare, -3, 3))
+
+    def with_words(lines: Column) -> Column:
+        words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+        of_lines = lines.alias("lines"), F.transform(lines, edges).alias("edges")
+        return bind(F.struct(words.alias("words"), *of_lines), measurements)
+
+    return bind(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), with_words)
 
 
 def _words_in_repeated_windows(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more, its first occurrence included."""
+    """How many words lie in a window that occurs twice or more, its first occurrence included.
+
+    Each window's hash and start are packed into one number, and these sort fast. Only the windows
+    that share a hash are then compared as text.
+    """
 
     def covered(starts: Column) -> Column:
         gains = F.transform(
@@ -241,23 +254,42 @@ def _words_in_repeated_windows(words: Column) -> Column:
         )
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def repeated_starts(ranked: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["text"].isin(F.get(ranked, at - 1)["text"], F.get(ranked, at + 1)["text"])
-
-        return F.sort_array(F.filter(ranked, has_twin)["start"])
+    def with_next_word(hashes: Column, following: Column) -> Column:
+        return F.zip_with(hashes, following, lambda a, b: F.shiftleft(a, 1).bitwiseXOR(b))
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(
-            windows, lambda window, at: F.struct(window.alias("text"), at.alias("start"))
-        )
-        # Most texts repeat nothing, which a hash set finds out far faster than a sort.
-        return F.when(F.size(F.array_distinct(windows)) == F.size(windows), 0).otherwise(
-            bind(bind(F.sort_array(placed), repeated_starts), covered)
+    def packed(word_hashes: Column) -> Column:
+        windows = F.size(words) - WINDOW_WORDS + 1
+        shifted = (F.slice(word_hashes, k + 1, windows) for k in range(WINDOW_WORDS))
+        # Spark sorts an array as plain numbers only if it knows that none is null.
+        return F.transform(
+            reduce(with_next_word, shifted),
+            lambda hashed, start: F.coalesce(hashed.bitwiseOR(start), F.lit(0)),
         )
 
-    windows = F.transform(
-        F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1),
-        lambda first: F.concat_ws(" ", F.slice(words, first, WINDOW_WORDS)),
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(_START_MASK).cast("int")
+        text = F.concat_ws(" ", F.slice(words, start + 1, WINDOW_WORDS))
+        return F.struct(number - start, text.alias("text"), start.alias("start"))
+
+    word_hashes = F.transform(words, lambda word: F.xxhash64(word).bitwiseAND(~_START_MASK))
+    suspects = _twins(
+        bind(word_hashes, packed), lambda a, b: a.bitwiseXOR(b).bitwiseAND(~_START_MASK) == 0
     )
-    return F.when(F.size(words) > WINDOW_WORDS, bind(windows, count)).otherwise(0)
+    confirmed = _twins(F.transform(suspects, spelled_out), lambda a, b: a["text"] == b["text"])
+    count = bind(F.sort_array(confirmed["start"]), covered)
+    return F.when(F.size(words) > WINDOW_WORDS, count).otherwise(0)
+
+
+def _twins(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The values that are `alike` one of their neighbours in sorted order."""
+
+    def select(ranked: Column) -> Column:
+        return bind(
+            F.zip_with(ranked, F.slice(ranked, 2, F.size(ranked)), alike),
+            lambda like_next: F.when(
+                F.array_contains(like_next, True),
+                F.filter(ranked, lambda _, at: F.get(like_next, at) | F.get(like_next, at - 1)),
+            ).otherwise(F.array()),
+        )
+
+    return bind(F.sort_array(values), select)
