@@ -92,6 +92,8 @@ def block_features(page: Page) -> list[list[str]]:
         names += [f"{own.nearest_cue}:{tag}"] if element.tag in _HEADINGS else []
         if parent is not core and parent.last - parent.first > 1 and twins[_likeness(parent)] > 1:
             names.append(f"repeated:{parent.tag}")
+        if plain[at] == plain_before[-1] > 0:
+            names.append(f"only_text:{zone}:{tag}")
         if at in beside_core:
             names.append(f"beside_core:{zone}:{bool(core.names)}")
         if len(text) < _STOCK_PHRASE_CHARS and _STOCK_PHRASE.search(text.lower()):
