@@ -71,10 +71,10 @@ class SimHash:
         )
         key, copy = unique_name("rank"), unique_name("copy")
         leaders = self._leaders(self._fingerprints(docs, rank, text))
-        keepers = leaders.where(F.col("rank") == F.col("leader")).select(F.col("rank").alias(key))
+        keepers = leaders.where("rank = leader").select(_as_text(F.col("rank")).alias(key))
         # Spark drops this window's surplus rows before its shuffle, which the join then shares.
         return (
-            docs.withColumn(key, rank)
+            docs.withColumn(key, _as_text(rank))
             .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
             .where(F.col(copy) == 1)
             .join(keepers, key, "left_semi")
@@ -156,6 +156,11 @@ class SimHash:
         return [fixed | one | other for one, other in combinations(hands, 2)]
 
 
+def _as_text(rank: Column) -> Column:
+    """A rank as a join key. Spark would cast a struct to match its stored copy, and reshuffle."""
+    return F.concat_ws(":", rank["text_hash"], rank["id"].cast("string"))
+
+
 def _into_buckets(members: DataFrame, masks: Column) -> DataFrame:
     """Copy each fingerprint into one `bucket` per mask, that of its bits which the mask `fixed`."""
     copies = members.select("fingerprint", F.explode(masks.cast("array<long>")).alias("fixed"))

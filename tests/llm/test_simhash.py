@@ -9,6 +9,7 @@ from xxhash import xxh64_intdigest
 
 from ordersieve.llm.bit_slices import near_pairs
 from ordersieve.llm.simhash import SimHash
+from ordersieve.session import defaults
 from tests.llm.samples import ODD_TEXTS, by_id, docs_of, lower_ascii, prose, words_of
 
 UNSIGNED = 2**64 - 1
@@ -83,3 +84,11 @@ def test_one_row_of_each_class_stays_despite_null_and_repeated_ids(spark):
     assert kept == sorted([(2, a), (None, b), (7, c), (7, d), (8, None)], key=repr)
     classes = SimHash().classes(docs).where("doc_id IS NULL").collect()
     assert sorted((row["component_id"] for row in classes), key=repr) == [2, None, None]
+
+
+def test_dropping_copies_shuffles_the_texts_only_once(spark, small_data):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = SimHash().deduplicate(docs)._jdf.queryExecution().executedPlan().toString()
+    texts_and_keepers = plan.count("Exchange hashpartitioning(_rank_")
+    assert texts_and_keepers == 2 and "hashpartitioning(cast" not in plan
