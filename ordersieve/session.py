@@ -1,8 +1,8 @@
 """Session set-up.
 
 Results never depend on session settings such as the time zone or ANSI mode, so the library
-runs in any session. The settings here only concern speed and memory, and each one gives way to
-a value that the user has chosen.
+runs in any session. The settings here only concern speed and memory, and each default gives way
+to a value that the user has chosen.
 """
 
 from collections.abc import Iterator, Mapping
@@ -35,13 +35,17 @@ PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Spark starts a job to list more than 32 folders, which a stream would pay for at every trigger.
 LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
 
+# PySpark tells the JVM where in the source each expression was built, which takes more calls than
+# building it, and jobs build expressions at every trigger. A running session cannot change this.
+STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(app_name: str = "ordersieve", master: str | None = None) -> SparkSession:
     """A session that shows times in UTC; without `master`, spark-submit's choice stands."""
     builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
     if master:
         builder = builder.master(master)
-    spark = builder.getOrCreate()
+    spark = builder.config(map=STARTUP_SETTINGS).getOrCreate()
     _set_if_unset(spark, LISTING_DEFAULTS)
     return spark
 
