@@ -6,8 +6,9 @@ word costs the same whether it occurs once in the batch or a million times.
 """
 
 import hashlib
+import sys
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import cache, lru_cache, partial
 from itertools import chain
 from typing import Self
 
@@ -38,6 +39,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BATCH_BYTES = 8 * 2**20
 _BYTES_PER_SPLIT = 2**18
 _ROWS_PER_DECODE = 256
+_NEVER_ASSIGNED = "\uffff"
 _ROUND_TRIP = "token_ids array<int>, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 _parse_vocabulary = lru_cache(maxsize=4)(Vocabulary.from_rank_file)
@@ -46,7 +48,8 @@ _parse_vocabulary = lru_cache(maxsize=4)(Vocabulary.from_rank_file)
 class BytePairCodec:
     """Encodes texts to token ids and back. There are no special tokens.
 
-    Each match of `pattern`, as the `regex` package reads it, is encoded on its own.
+    Each match of `pattern` is encoded on its own. Characters that are newer than Arrow's Unicode
+    tables belong to none of the pattern's classes of letters or digits, as in tiktoken.
     """
 
     def __init__(
@@ -149,11 +152,25 @@ def _split(chunks: pa.Array, pattern: str) -> Iterator[pa.Array]:
     if compiled.groups or compiled.fullmatch(""):
         raise ValueError("a split pattern must neither capture groups nor match the empty text")
     for part in balanced_by_bytes(chunks, _BYTES_PER_SPLIT):
-        matches = list(map(compiled.findall, part.to_pylist()))
+        texts = part.to_pylist()
+        matches = list(map(compiled.findall, texts))
+        is_familiar = pc.utf8_is_printable(pc.utf8_trim_whitespace(part))
+        for at in np.flatnonzero(pc.invert(pc.or_(is_familiar, pc.string_is_ascii(part)))):
+            masked = texts[at].translate(_masks_of_recent_characters())
+            matches[at] = [texts[at][slice(*match.span())] for match in compiled.finditer(masked)]
         words = pa.array(list(chain.from_iterable(matches)), pa.large_string())
         yield pa.LargeListArray.from_arrays(offsets_of(list(map(len, matches))), words)
 
 
+@cache
+def _masks_of_recent_characters() -> dict[int, str]:
+    """An unassigned character in place of each that `regex` knows and Arrow does not yet."""
+    code_points = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes()
+    visible = pa.array(regex.findall(r"[^\p{C}\p{Z}]", code_points.decode("utf-32-le", "ignore")))
+    recent = visible.filter(pc.invert(pc.utf8_is_printable(visible)))
+    return dict.fromkeys(map(ord, recent.to_pylist()), _NEVER_ASSIGNED)
+
+
 def _join(lists: pa.Array, codes: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """For each stretch of `codes` between two `offsets`, the `lists` that it names, end to end."""
     named = lists.cast(pa.list_(pa.int32())).take(codes)

@@ -59,6 +59,17 @@ def test_overlapping_pairs_and_unreachable_tokens_follow_tiktoken(texts, pattern
     assert decode_ids(ids, vocabulary).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("neighbour", ["a", "1"])
+def test_every_code_point_is_a_letter_or_digit_exactly_where_tiktoken_says_so(neighbour):
+    # The neighbour merges with any next byte, so the ids show whether a word ends after it.
+    ranks = BYTES | {neighbour.encode() + byte: 256 + rank for byte, rank in BYTES.items()}
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
+    texts = [neighbour.join(map(chr, points[at : at + 999])) for at in range(0, len(points), 998)]
+    ids = encode_texts(pa.array(texts), Vocabulary(ranks)).to_pylist()
+    encode = library_encoder(ranks)
+    assert [hex(ord(text[0])) for text, own in zip(texts, ids) if own != encode(text)] == []
+
+
 def test_unknown_and_null_ids_decode_to_null(spark):
     lists = [[104, 105], [], None, [104, None], [256], [-1], [195]]
     ids = spark.createDataFrame([(row,) for row in lists], "ids array<int>").coalesce(1)
