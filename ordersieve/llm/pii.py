@@ -31,6 +31,23 @@ _HOST_WORDS = ("ip", "ipv4", "ipv6", "address", "host", "server", "client")
 _MAILBOX_CHAR = "[A-Za-z0-9._%+-]"
 _CARD_SHAPE = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])"
 
+# The countries whose IBANs end in a full group of four, by their length. Only that length tells
+# such an IBAN from a following word in capitals, such as a currency.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+_IBAN_SHAPES = (
+    *(
+        rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+        for length, countries in _IBAN_COUNTRIES.items()
+    ),
+    r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?",
+)
+
 
 @dataclass(frozen=True)
 class Recognizer:
@@ -80,7 +97,7 @@ RECOGNIZERS = (
     Recognizer(
         "iban",
         "[0-9]",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(_IBAN_SHAPES)})\b",
         checksums.is_iban,
         0.8,
         ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),

@@ -47,6 +47,8 @@ def test_checksums_confirm_and_context_decides(spark):
         "pay GB82 WEST 1234 5698 7654 32 now": [("iban", 0.8)],
         "IBAN DE89370400440532013000": [("iban", 1.0)],
         "pay GB83 WEST 1234 5698 7654 32 now": [],
+        "pay BE68 5390 0754 7034 EUR 20": [("iban", 0.8)],
+        "pay AT611904300234573201 BIC unknown": [("iban", 0.8)],
         "card 4111111111111112": [],
         f"{CARD} 12/29": [("adjoining_card", 0.6)],
         "10.0.0.1": [("ip", 0.7)],
