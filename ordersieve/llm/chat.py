@@ -93,55 +93,63 @@ def _positions(normalised: DataFrame) -> DataFrame:
     place = F.col("place")
     stretch = F.coalesce(F.shiftright(place["turn"], _CHUNK_BITS), F.shiftright(place["low"], 48))
     distinct = normalised.select("conv", "place").distinct()
-    counted = _accumulate(
-        distinct.withColumn("position", F.lit(1).cast("long")),
+    counted = _total_before(
+        distinct.withColumn("turns", F.lit(1).cast("long")),
+        "place",
         F.struct(place["unnumbered"], stretch),
         F.sum,
-        ["position"],
+        ["turns"],
     )
-    return materialize(counted)
+    position = (F.zeroifnull("turns") + 1).alias("position")
+    return materialize(counted.select("conv", "place", position))
 
 
 def _maximal(positions: DataFrame) -> DataFrame:
     """A prefix's hash is the XOR of its turns' hashes, each of which depends on its position."""
-    own = {lane: F.xxhash64("position", F.col("place")[lane]) for lane in _LANES}
-    rolled = _accumulate(
-        positions.withColumns(own), F.shiftright("position", _CHUNK_BITS), F.bit_xor, _LANES
+    own = [F.xxhash64("position", F.col("place")[lane]).alias(lane) for lane in _LANES]
+    hashed = positions.select("conv", "position", *own)
+    chunk = F.shiftright("position", _CHUNK_BITS)
+    before_turns = _total_before(hashed, "position", chunk, F.bit_xor, _LANES)
+    continued = before_turns.select(*_LANES).dropna().distinct()
+    snapshots = hashed.groupBy("conv").agg(
+        *[F.bit_xor(lane).alias(lane) for lane in _LANES], F.max("position").alias("n_turns")
     )
-    before = F.struct(*[F.col(lane).bitwiseXOR(own[lane]).alias(lane) for lane in _LANES])
-    continued = rolled.select(before.alias("prefix")).distinct()
-    snapshots = rolled.groupBy("conv").agg(
-        F.max_by(F.struct(*_LANES), "position").alias("prefix"), F.max("position").alias("n_turns")
-    )
-    distinct = snapshots.groupBy("prefix").agg(
+    distinct = snapshots.groupBy(*_LANES).agg(
         F.struct(F.min("conv.conv_id").alias("conv_id")).alias("conv"),
         F.max("n_turns").alias("n_turns"),
         F.count("*").alias("n_copies"),
     )
-    return distinct.join(continued, "prefix", "left_anti")
+    return distinct.join(continued, list(_LANES), "left_anti")
 
 
-def _accumulate(
-    turns: DataFrame, chunk: Column, total: Callable[[str], Column], columns: Sequence[str]
+def _total_before(
+    turns: DataFrame,
+    order: str,
+    chunk: Column,
+    total: Callable[[str], Column],
+    columns: Sequence[str],
 ) -> DataFrame:
-    """Replace `columns` by their running `total` within each conversation.
+    """Replace `columns` by their `total` over the conversation's earlier turns; null if none.
 
     A huge conversation is not sorted in one task. Each `chunk` of it starts from an extra row
-    with the total of the chunks before, which has no `place` and so sorts first.
+    with the total of the chunks before, whose `order` is null and so sorts first.
     """
+
+    def over_earlier(keys: Sequence[str], by: str) -> dict[str, Column]:
+        earlier = Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return {column: total(column).over(earlier) for column in columns}
+
     chunked = turns.withColumn("chunk", chunk)
-    earlier = Window.partitionBy("conv").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         chunked.groupBy("conv", "chunk")
         .agg(*[total(column).alias(column) for column in columns])
-        .withColumns({column: total(column).over(earlier) for column in columns})
+        .withColumns(over_earlier(["conv"], "chunk"))
         .dropna(subset=columns)
     )
-    so_far = Window.partitionBy("conv", "chunk").orderBy("place")
     return (
         chunked.unionByName(carried, allowMissingColumns=True)
-        .withColumns({column: total(column).over(so_far) for column in columns})
-        .where(F.isnotnull("place"))
+        .withColumns(over_earlier(["conv", "chunk"], order))
+        .where(F.isnotnull(order))
         .drop("chunk")
     )
 
