@@ -1,8 +1,8 @@
 """Finding benchmark text in training documents with an Aho-Corasick automaton.
 
 Items and documents are normalised alike: A to Z are lower-cased, and every ASCII character that
-is no letter or digit separates words. The automaton holds every window of consecutive words of
-every item, so one scan of a document finds them all. Documents are not shuffled.
+is no letter or digit separates words. One automaton holds all items, so one scan of a document
+finds every place where a window of an item can lie. Documents are not shuffled.
 """
 
 import re
@@ -39,22 +39,22 @@ _OVERLAP = pa.struct(
 
 
 class WindowMatcher:
-    """The automaton over the windows of `(item id, text)` pairs.
+    """The automaton over `(item id, text)` pairs.
 
-    It reads normalised UTF-8 byte by byte. A space on either side holds a window to whole words.
+    It reads normalised UTF-8 byte by byte. A space on either side holds a pattern to whole words.
+    An item that is shorter than a window is one pattern. A longer one is cut into pieces of half a
+    window: each of its windows then contains a whole piece, and yet each word is stored only once.
     """
 
     def __init__(self, items: Iterable[tuple[str | None, str]], window_words: int) -> None:
-        owners = defaultdict(set)
-        for item_id, text in items:
-            words = _normalise(text.encode()).split()
-            for start in range(max(len(words) - window_words + 1, bool(words))):
-                owners[b" ".join(words[start : start + window_words])].add(item_id)
-        self._item_ids = [ids - {None} for ids in owners.values()]
-        self._lengths = np.array([window.count(b" ") + 1 for window in owners])
+        self._window_words = window_words
+        self._piece_words = (window_words + 1) // 2
+        self._first_owner: dict[bytes, str | None] = {}
+        self._further_owners: dict[bytes, set[str | None]] = defaultdict(set)
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(owners):
-            self._automaton.add_word(f" {window.decode('latin-1')} ", number)
+        for item_id, text in items:
+            if words := _normalise(text.encode()).split():
+                self._add(item_id, words)
         self._automaton.make_automaton()
 
     def overlap(self, text: bytes, earlier: dict | None = None) -> dict:
@@ -66,32 +66,57 @@ class WindowMatcher:
             "item_ids": [],
             "hit_spans": [],
         }
-        matches = self._automaton.iter(normal.decode("latin-1")) if self._item_ids else ()
-        found = np.fromiter(chain.from_iterable(matches), np.int64)
-        if not len(found):
+        is_hit, windows = np.zeros(overlap["n_words"], bool), set()
+        for start, stop, window in self._occurrences(normal):
+            is_hit[start:stop] = True
+            windows.add(window)
+        if not windows:
             return overlap
-        closing_spaces, windows = found.reshape(-1, 2).T
-        spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == _SPACE)
-        stops = spaces.searchsorted(closing_spaces)
 
         # Word `i` of the normalised text is word `i` of the original.
         word_spans = chain.from_iterable(map(re.Match.span, _WORD.finditer(text.decode())))
         starts, ends = np.fromiter(word_spans, np.int64).reshape(-1, 2).T.copy()
-        opened = np.bincount(stops - self._lengths[windows], minlength=len(starts) + 1)
-        is_hit = np.cumsum(opened - np.bincount(stops, minlength=len(opened)))[:-1] > 0
         for span in overlap["hit_spans"]:
             is_hit[starts.searchsorted(span["start"]) : starts.searchsorted(span["end"])] = True
         first, after = np.flatnonzero(np.diff(is_hit, prepend=False, append=False)).reshape(-1, 2).T
-        owners = (self._item_ids[window] for window in np.unique(windows))
+        owners = {*overlap["item_ids"], *map(self._first_owner.get, windows)}
+        owners.update(*(self._further_owners.get(window, ()) for window in windows))
         return overlap | {
             "n_hit": int(is_hit.sum()),
-            "item_ids": sorted(set(overlap["item_ids"]).union(*owners)),
+            "item_ids": sorted(owners - {None}),
             "hit_spans": [
                 {"start": start, "end": end}
                 for start, end in zip(starts[first].tolist(), ends[after - 1].tolist())
             ],
         }
 
+    def _add(self, item_id: str | None, words: list[bytes]) -> None:
+        size = min(self._window_words, len(words))
+        for window in map(b" ".join, zip(*[words[skipped:] for skipped in range(size)])):
+            if self._first_owner.setdefault(window, item_id) != item_id:
+                self._further_owners[window].add(item_id)
+        step = self._piece_words if size == self._window_words else size
+        for stop in range(step, len(words) + 1, step):
+            pattern = b" %b " % b" ".join(words[stop - step : stop])
+            self._automaton.add_word(pattern.decode("latin-1"), step)
+
+    def _occurrences(self, normal: bytes) -> Iterator[tuple[int, int, bytes]]:
+        """Each window in a normalised text, after the numbers of its first word and the next."""
+        matches = self._automaton.iter(normal.decode("latin-1")) if self._first_owner else ()
+        found = np.fromiter(chain.from_iterable(matches), np.int64)
+        if not len(found):
+            return
+        closing_spaces, sizes = found.reshape(-1, 2).T
+        spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == _SPACE)
+        stops = spaces.searchsorted(closing_spaces)
+        reach = np.arange(self._piece_words, self._window_words + 1)
+        starts = np.unique(stops[sizes == self._piece_words, None] - reach)
+        starts = starts[(starts >= 0) & (starts + self._window_words < len(spaces))]
+        around_pieces = zip(starts, starts + self._window_words)
+        for start, stop in chain(zip(stops - sizes, stops), around_pieces):
+            if (window := normal[spaces[start] + 1 : spaces[stop]]) in self._first_owner:
+                yield start, stop, window
+
 
 def _normalise(text: bytes) -> bytes:
     """The words in lower case, with one space before, between and after them."""
@@ -110,7 +135,7 @@ class Benchmark:
     listed. A document is contaminated if it has hits, and in `hit_percent` of its words or more.
 
     The items are measured before they are broadcast. Beyond `max_automaton_bytes` of their text,
-    documents are scanned in several passes with the same result. A worker needs about 400 times
+    documents are scanned in several passes with the same result. A worker needs about 60 times
     that size for the automaton.
     """
 
@@ -119,7 +144,7 @@ class Benchmark:
     text_columns: Sequence[str] = ("text",)
     window_words: int = 13
     hit_percent: int = 5
-    max_automaton_bytes: int = 2**20
+    max_automaton_bytes: int = 6 * 2**20
 
     def find_overlap(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add `n_words`, `n_hit`, `item_ids`, `hit_spans` and `contaminated`.

@@ -1,10 +1,11 @@
 """Benchmark overlap against trying every window at every word."""
 
 import re
+from itertools import combinations
 
 import pytest
 
-from ordersieve.llm.decontamination import Benchmark
+from ordersieve.llm.decontamination import Benchmark, WindowMatcher
 from tests.llm.samples import ODD_TEXTS, by_id, docs_of, jumbles, lower_ascii, prose
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -46,6 +47,20 @@ def test_overlap_equals_brute_force_in_one_pass_or_several(spark, max_automaton_
         assert len(re.findall(WORD, lower_ascii(covered))) == row["n_hit"]
 
 
+@pytest.mark.parametrize("window", [1, 2, 4, 7, 13])
+def test_a_window_is_found_wherever_it_lies_in_its_item(window):
+    words = [f"w{n}" for n in range(31)]
+    items = [("long", " ".join(words)), ("tail", " ".join(words[9:]))]
+    items += [(f"short{size}", " ".join(words[7 : 7 + size])) for size in (1, 7, 12, 13)]
+    matcher = WindowMatcher(items, window)
+    for start, stop in combinations(range(len(words) + 1), 2):
+        passage = " ".join(words[start:stop])
+        for text in passage, f"x {passage} y {passage}z":
+            expected = plain_overlap(text, items, window)
+            del expected["contaminated"]
+            assert expected.items() <= matcher.overlap(text.encode()).items(), text
+
+
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
     items = spark.createDataFrame([("q1", "What is 2+2?", "It is four")], ["item_id", "q", "a"])
     text = "🙂 Quiz:  WHAT is 2 + 2 ??? Well, it_is\nfour."
