@@ -5,8 +5,10 @@ runs in any session. The settings here only concern speed and memory, and each d
 to a value that the user has chosen.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -35,9 +37,18 @@ PARQUET_DEFAULTS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Spark starts a job to list more than 32 folders, which a stream would pay for at every trigger.
 LISTING_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
 
-# PySpark tells the JVM where in the source each expression was built, which takes more calls than
-# building it, and jobs build expressions at every trigger. A running session cannot change this.
-STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# What a running session cannot change. Each saves work that a job would do at every trigger.
+STARTUP_SETTINGS = {
+    # Telling the JVM where in the source an expression was built takes more calls than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is cached per class loader, and an isolated copy of a session has its own.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# How many open `defaults` blocks rely on each setting of each session.
+_default_users: Counter[tuple[SparkSession, str]] = Counter()
+_default_users_lock = Lock()
 
 
 def build_session(app_name: str = "ordersieve", master: str | None = None) -> SparkSession:
@@ -75,13 +86,23 @@ def streaming_defaults(spark: SparkSession, checkpoint_scheme: str) -> dict[str,
 
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of `settings` that the session leaves unset."""
-    applied = _set_if_unset(spark, settings)
+    """Within the block, apply those of `settings` that the session leaves unset.
+
+    Where the blocks of several threads overlap, a setting stays until the last of them ends.
+    """
+    with _default_users_lock:
+        applied = _set_if_unset(spark, settings)
+        held = [key for key in settings if key in applied or (spark, key) in _default_users]
+        _default_users.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _default_users_lock:
+            for key in held:
+                _default_users[spark, key] -= 1
+                if not _default_users[spark, key]:
+                    del _default_users[spark, key]
+                    spark.conf.unset(key)
 
 
 def _set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:

@@ -1,12 +1,12 @@
 """The order analytics job: one pass over the topic, three tables and four sales reports."""
 
 import sys
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType
@@ -29,7 +29,7 @@ from ordersieve.streaming.clean_sales import RunningReports
 from ordersieve.streaming.cutoffs import LATE_ORDER, CutoffJob, Delivery, Horizon, is_late
 from ordersieve.streaming.dedup import FirstArrivals
 from ordersieve.streaming.job import StreamJob
-from ordersieve.streaming.sinks import instant
+from ordersieve.streaming.sinks import instant, side_by_side
 
 CLEAN_TABLE = "clean_table"
 QUARANTINE_TABLE = "quarantine_table"
@@ -59,19 +59,22 @@ class MinuteCounts:
             .groupBy(*WINDOW.names)
             .agg(F.sum("orders_count").alias("orders_count"))
         )
-        self._open.replace(self._emit(counts, horizon, number), number)
+        keep_open = partial(self._open.replace, counts.where(~_is_over(horizon)), number)
+        side_by_side(self._job.spark, [partial(self._emit, counts, horizon, number), keep_open])
 
     def close(self, horizon: Horizon) -> None:
         """Emit the last minutes of a stream that has ended."""
         self._emit(self._open.read(), horizon, _AFTER_ALL_BATCHES)
 
-    def _emit(self, counts: DataFrame, horizon: Horizon, number: int) -> DataFrame:
-        """Store the minutes that end at or before the cut-off, and return the others."""
-        over = F.coalesce(F.col("window_end") <= instant(horizon.cutoff), F.lit(False))
+    def _emit(self, counts: DataFrame, horizon: Horizon, number: int) -> None:
         closed_after = F.lit(horizon.batch_id).cast("long")
-        closing = counts.where(over).withColumn("closed_after_batch_id", closed_after)
+        closing = counts.where(_is_over(horizon)).withColumn("closed_after_batch_id", closed_after)
         self._job.show(ORDERS_PER_MINUTE, number, self.closed.append(closing, number))
-        return counts.where(~over)
+
+
+def _is_over(horizon: Horizon) -> Column:
+    """Whether a minute ends at or before the cut-off."""
+    return F.coalesce(F.col("window_end") <= instant(horizon.cutoff), F.lit(False))
 
 
 @dataclass(kw_only=True)
@@ -109,12 +112,11 @@ class OrderAnalytics(CutoffJob):
 
     def take_in(self, validated: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
         valid, rejected = split(validated)
-        if QUARANTINE_TABLE in self.outputs:
-            self.quarantine.append(rejected, number)
-        if LATE_TABLE in self.outputs:
-            late = self.late.append(valid.where(is_late()), number)
-            self.show("late messages", number, _per_delivery(late))
-        self._dedup.offer(valid, number)
+        writes = {
+            QUARANTINE_TABLE: lambda: self.quarantine.append(rejected, number),
+            LATE_TABLE: lambda: self._keep_late(valid.where(is_late()), number),
+        }
+        side_by_side(self.spark, [partial(self._dedup.offer, valid, number), *self._wanted(writes)])
 
     def late_drops(self) -> DataFrame:
         """For each delivery with late messages, its `cutoff_time` and their `count`."""
@@ -151,12 +153,22 @@ class OrderAnalytics(CutoffJob):
         return FirstArrivals(self, [*columns, *self.totals.columns], contests)
 
     def _deliver(self, winners: DataFrame, number: int) -> None:
-        if CLEAN_TABLE in self.outputs:
-            self.clean.append(winners.where("on_time"), number)
-        if ORDERS_PER_MINUTE in self.outputs:
-            self.minutes.add(winners.where("on_time"), self.horizon(after=number), number)
+        on_time, horizon = winners.where("on_time"), self.horizon(after=number)
+        writes = self._wanted(
+            {
+                CLEAN_TABLE: lambda: self.clean.append(on_time, number),
+                ORDERS_PER_MINUTE: lambda: self.minutes.add(on_time, horizon, number),
+            }
+        )
         if self.totals.reports:
-            self.totals.add(winners.where("any_time"), number)
+            writes.append(lambda: self.totals.add(winners.where("any_time"), number))
+        side_by_side(self.spark, writes)
+
+    def _keep_late(self, late: DataFrame, number: int) -> None:
+        self.show("late messages", number, _per_delivery(self.late.append(late, number)))
+
+    def _wanted(self, writes: Mapping[str, Callable[[], object]]) -> list[Callable[[], object]]:
+        return [write for output, write in writes.items() if output in self.outputs]
 
 
 def _per_delivery(late: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Ways to write a stream out. Each returns a writer that still has to be started."""
 
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain, pairwise
 from operator import or_
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,6 +19,7 @@ from ordersieve.functions.times import HOUR, micros, period_number
 BatchHandler = Callable[[DataFrame, int], object]
 
 _MAX_TIME_RANGES = 32
+_PRINTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -26,8 +30,9 @@ class Console:
     truncate: bool | int = False
 
     def show(self, title: str, result: DataFrame) -> None:
-        print(f"{title} (a preview of up to {self.rows} rows)")
-        result.show(self.rows, truncate=self.truncate)
+        with _PRINTING:
+            print(f"{title} (a preview of up to {self.rows} rows)")
+            result.show(self.rows, truncate=self.truncate)
 
 
 def to_files(
@@ -69,6 +74,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def side_by_side(spark: SparkSession, writes: Sequence[Callable[[], object]]) -> None:
+    """Run independent writes at once, so that one's tasks fill the time in which another commits.
+
+    All have ended when this returns or raises, so a retry never meets one that is still going.
+    They keep the caller's job group, by which stopping a query cancels them.
+    """
+    with ThreadPoolExecutor() as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+    for outcome in outcomes:
+        outcome.result()
+
+
 def instant(epoch_micros: int | None) -> Column:
     """Microseconds since the epoch as a timestamp constant."""
     return F.timestamp_micros(F.lit(epoch_micros).cast("long"))

@@ -1,6 +1,8 @@
 """The skew-proof joins, chunked scans and connected components, against brute force."""
 
+from contextlib import ExitStack
 from random import Random
+from threading import Barrier
 
 import pyarrow as pa
 import pytest
@@ -12,6 +14,7 @@ from ordersieve.operators.components import connected_components
 from ordersieve.operators.sequences import with_next_position, with_run_number
 from ordersieve.operators.skew import join_lookup, with_group_aggregates
 from ordersieve.session import defaults
+from ordersieve.streaming.sinks import side_by_side
 from tests.results import assert_same_rows, rows_of
 
 ROWS = 30_000
@@ -94,3 +97,34 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     components = connected_components(spark.createDataFrame(table), "a", "b")
     expected = [(node, min(group)) for group in (chain, spokes, ring) for node in group]
     assert_same_rows(components, expected)
+
+
+def test_a_default_stays_until_the_last_overlapping_block_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first:
+        first.enter_context(defaults(spark, {key: "7"}))
+        with defaults(spark, {key: "7"}):
+            first.close()
+            assert spark.conf.get(key, None) == "7"
+    assert spark.conf.get(key, None) is None
+
+
+def test_writes_run_at_once_in_the_callers_job_group_and_all_end_before_an_error(spark):
+    context, both_running, groups = spark.sparkContext, Barrier(2, timeout=60), []
+
+    def fail():
+        both_running.wait()
+        raise RuntimeError("made to fail")
+
+    def write():
+        both_running.wait()
+        spark.range(9).count()
+        groups.append(context.getLocalProperty("spark.jobGroup.id"))
+
+    context.setLocalProperty("spark.jobGroup.id", "caller")
+    try:
+        with pytest.raises(RuntimeError, match="made to fail"):
+            side_by_side(spark, [fail, write])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert groups == ["caller"]
