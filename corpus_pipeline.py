@@ -5,6 +5,9 @@ last return the columns that they were given, whatever these are called, and an
 an empty table. Only `doc_id` and `text` are read; nulls in other columns pass through.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,12 @@ from ordersieve.llm.quality import keep_passing
 from ordersieve.llm.queries import BYTE_PAIR_RANKS
 from ordersieve.llm.simhash import SimHash
 from ordersieve.llm.tokenizer_files import tokenizer_path
-from ordersieve.sources.workspace import materialize, new_workspace
+from ordersieve.session import build_session
+from ordersieve.sources.dataset import table_path
+from ordersieve.sources.files import Draft, Location
+from ordersieve.sources.workspace import new_workspace
+
+_INPUT_TABLES = ("documents", "benchmark")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,14 +77,53 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents.
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents, and return the last one's result."""
+    *_, last = run_stages(spark, sf_dir, output_dir).values()
+    return last
+
+
+def run_stages(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None
+) -> dict[str, DataFrame]:
+    """Each stage's result by name, stored in `output_dir` or in a new part of the shared folder.
 
-    Each stage's result is written as Parquet to the shared folder and read again, so a lost
-    executor never costs the work of an earlier stage.
+    A result is written as Parquet and read again, so a lost executor never costs the work of an
+    earlier stage. It appears whole or not at all, and a run with the same `output_dir` goes on
+    after the last stage that finished. That folder is refused if its inputs were others.
     """
-    workspace = new_workspace(spark, "corpus")
-    docs = corpus.documents(spark, sf_dir)
+    output = Location(spark, output_dir or new_workspace(spark, "corpus"))
+    _tie_to_inputs(output, sf_dir)
+    docs, results = corpus.documents(spark, sf_dir), {}
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"{workspace}/{name}")
-    return docs
+        target = output / name
+        if not target.exists():
+            with Draft(target) as draft:
+                stage(spark, docs, sf_dir).write.parquet(draft.path)
+        docs = results[name] = spark.read.parquet(target.path)
+    return results
+
+
+def _tie_to_inputs(output: Location, sf_dir: str) -> None:
+    """Note the place and size of each input table in `output`, or confirm what is noted there."""
+    tables = (Location(output.spark, table_path(sf_dir, name)) for name in _INPUT_TABLES)
+    inputs = {table.uri: table.size() for table in tables}
+    noted = output / "_inputs.json"
+    if not any((output / name).exists() for name, _ in STAGES):
+        noted.write_json(inputs)
+    elif not noted.exists() or noted.read_json() != inputs:
+        raise ValueError(f"{output.path} holds the results of other inputs")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many documents each stage has kept."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder with the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="folder for the result of each stage")
+    args = parser.parse_args(arguments)
+    for name, docs in run_stages(build_session("corpus pipeline"), args.data, args.output).items():
+        print(f"{name}: {docs.count()} documents")
+
+
+if __name__ == "__main__":
+    main()

@@ -28,6 +28,31 @@ def test_each_stage_takes_effect(spark, tmp_path):
         assert row["decoded_sha256"] == hashlib.sha256(row["text"].encode()).hexdigest()
 
 
+def test_a_failed_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    calls = []
+
+    def keep_texts(_spark, docs, _data):
+        calls.append("keep_texts")
+        return docs.dropna(subset="text")
+
+    def fail_once(_spark, docs, _data):
+        calls.append("fail_once")
+        text = F.when(F.lit(len(calls) > 2), F.col("text")).otherwise(F.raise_error("made to fail"))
+        return docs.withColumn("text", text)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keep_texts), ("second", fail_once)])
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda *_: spark)
+    data, output = write_folder(tmp_path, [(1, "a"), (2, None)]), str(tmp_path / "output")
+    with pytest.raises(Exception, match="made to fail"):
+        corpus_pipeline.run(spark, data, output)
+    corpus_pipeline.main(["--data", data, "--output", output])
+    assert calls == ["keep_texts", "fail_once", "fail_once"]
+    assert capsys.readouterr().out.endswith("first: 1 documents\nsecond: 1 documents\n")
+
+    with pytest.raises(ValueError, match="other inputs"):
+        corpus_pipeline.run(spark, write_folder(tmp_path, [(1, prose(1, 100))]), output)
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(tmp_path)).isEmpty()
 
