@@ -1,7 +1,7 @@
 """Reading and writing UTF-8 JSON payloads. No input, however damaged, raises an error."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,11 +39,21 @@ def object_fields(text: Column, schema: StructType) -> Column:
 
 def _quote_numbers(text: Column, schema: StructType) -> Column:
     """Put quotes around numbers in text fields, which Spark would round to doubles."""
-    keys = "|".join(re.escape(field.name) for field in schema if field.dataType == StringType())
-    if not keys:
+    names = [field.name for field in schema if field.dataType == StringType()]
+    if not names:
         return text
-    member = rf'"({keys})"\s*+:\s*+({_JSON_NUMBER})(?=\s*+[,}}])'
-    return F.regexp_replace(text, member, '"$1":"$2"')
+
+    def quoted(spell: Callable[[str], str]) -> Column:
+        keys = "|".join(map(spell, names))
+        member = rf'"({keys})"\s*+:\s*+({_JSON_NUMBER})(?=\s*+[,}}])'
+        return F.regexp_replace(text, member, '"$1":"$2"')
+
+    return F.when(text.contains(r"\u"), quoted(_plain_or_escaped)).otherwise(quoted(re.escape))
+
+
+def _plain_or_escaped(key: str) -> str:
+    """A pattern for a JSON key in which any character may be written as its code."""
+    return "".join(rf"(?:{re.escape(char)}|\\u(?i:{ord(char):04x}))" for char in key)
 
 
 def is_json_object(text: Column) -> Column:

@@ -54,6 +54,12 @@ def test_a_number_in_a_text_field_keeps_its_spelling(spark):
     assert parsed(spark, lookalikes, "event_id") == [('{"order_id": 1e3}',), (None,)]
 
 
+def test_a_number_keeps_its_spelling_under_a_key_with_escapes(spark):
+    keys = rb"\u0065vent_id", rb"event\u005Fid", rb"eve\u006et\u005fi\u0064"
+    payloads = [rb'{"%b": 1e3, "\u0075nit_price": 1e3}' % key for key in keys]
+    assert parsed(spark, payloads, "event_id", "unit_price") == [("1e3", 1000.0)] * len(keys)
+
+
 def test_amounts_take_each_spelling_of_infinity_bare_or_quoted(spark):
     spellings = b"Infinity", b"+Infinity", b"+INF", b"-Infinity", b"-INF"
     payloads = [b'{"unit_price": %b, "total_amount": "%b"}' % (s, s) for s in spellings]
