@@ -104,9 +104,14 @@ class VersionedTable:
         self._mark = uuid.uuid4().hex
         self._mark_file = self.root / "_writer.json"
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
-        """Add `rows` to the table, and return them as stored."""
-        return self._publish(rows, "commit", batch)
+    def append(
+        self, rows: DataFrame, batch: int | None = None, hold: Callable[[], None] | None = None
+    ) -> DataFrame:
+        """Add `rows` to the table, and return them as stored.
+
+        `hold` is called once they are written. They appear when it returns, and not if it raises.
+        """
+        return self._publish(rows, "commit", batch, hold)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
@@ -162,12 +167,13 @@ class VersionedTable:
         matches = filter(None, map(_VERSION_FOLDER.fullmatch, self.root.names()))
         return sorted(_Version(int(m[2]), m[1], int(m[3]) if m[3] else None) for m in matches)
 
-    def _publish(self, rows: DataFrame, kind: str, batch: int | None) -> DataFrame:
+    def _publish(
+        self, rows: DataFrame, kind: str, batch: int | None, hold: Callable[[], None] | None = None
+    ) -> DataFrame:
         versions = self._versions()
         if not self._is_writer():
             self._mark_file.write_json(self._mark)
-        # Until the write has ended well, only a listing can tell whether its folder is there.
-        self._known = None
+        self._known = versions
         retried = [version for version in versions if batch is not None and version.batch == batch]
         version = retried[0] if retried else _Version(_number_after(versions), kind, batch)
         target = self.root / version.folder
@@ -175,6 +181,10 @@ class VersionedTable:
         # A retry runs the write too: Spark saves a micro-batch's state while its rows are read.
         with draft as folder:
             write_parquet(rows.select(*self.schema.names), folder)
+            if hold:
+                hold()
+            # Until the rename has ended well, only a listing can tell whether the folder is there.
+            versions, self._known = self._known, None
         if draft.published:
             self._written[version] = draft
         self._known = versions if retried else [*versions, version]

@@ -40,8 +40,8 @@ class Bookmark:
 class Queue:
     """Hands each micro-batch of one query to the job's query `reader`, under the same number.
 
-    The writer waits until the reader has finished the batch before. The reader therefore never
-    falls behind or merges batches, and the queue holds one batch at a time.
+    A batch is written while the reader works on the one before, but appears only when that is
+    finished. The reader therefore never falls behind or merges batches.
     """
 
     def __init__(self, job: StreamJob, name: str, schema: StructType, reader: str) -> None:
@@ -54,9 +54,12 @@ class Queue:
 
     def push(self, rows: DataFrame, number: int) -> None:
         """Call this in every micro-batch of the writer, also in an empty one."""
-        self._job.running.await_query(self.reader)
-        self._table.forget_before(number)
-        self._table.append(rows, number)
+
+        def make_room() -> None:
+            self._job.running.await_query(self.reader)
+            self._table.forget_before(number)
+
+        self._table.append(rows, number, hold=make_room)
 
     def batch(self, number: int) -> DataFrame:
         """The rows that the reader's micro-batch `number` is working on."""

@@ -72,6 +72,25 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "old")])
 
 
+def test_held_rows_appear_only_after_the_hold_has_ended_well(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA)
+    table.append(rows(spark, "old", 1), batch=0)
+
+    def refuse():
+        raise RuntimeError("made to fail")
+
+    def make_room():
+        assert list(tmp_path.glob("_drafts/*/*.parquet"))
+        assert_same_rows(table.read(), [(1, "old")])
+        table.forget_before(1)
+
+    with pytest.raises(RuntimeError, match="made to fail"):
+        table.append(rows(spark, "refused", 2), batch=1, hold=refuse)
+    table.append(rows(spark, "new", 2), batch=1, hold=make_room)
+    assert_same_rows(table.read(), [(2, "new")])
+    assert version_folders(tmp_path) == ["commit=1-batch1"]
+
+
 def test_a_table_retires_its_own_old_snapshots_but_not_those_of_another_run(spark, tmp_path):
     VersionedTable(spark, str(tmp_path), SCHEMA).replace(rows(spark, "earlier run", 0))
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
