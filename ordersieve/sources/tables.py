@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from itertools import takewhile
 from typing import NamedTuple
@@ -27,10 +27,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def write_parquet(rows: DataFrame, target: Location) -> None:
+def write_parquet(
+    rows: DataFrame, target: Location, options: Mapping[str, str] | None = None
+) -> None:
     """Write `rows` to a folder that does not exist yet."""
     with defaults(rows.sparkSession, PARQUET_DEFAULTS):
-        rows.write.parquet(target.path)
+        rows.write.options(**(options or {})).parquet(target.path)
 
 
 class PartitionedTable:

@@ -20,6 +20,10 @@ from ordersieve.sources.tables import write_parquet
 
 Start = Literal["earliest", "latest"]
 
+# Tasks cannot share a Parquet row group. One of the usual size holds about a million messages,
+# which a single core would parse while the others wait for the micro-batch to end.
+MESSAGE_FILE_OPTIONS = {"parquet.block.row.count.limit": "10000"}
+
 _KAFKA_PARTITION_BITS = 16
 
 
@@ -166,7 +170,7 @@ class FileTopic:
             {column: value for column, value in envelope.items() if column not in messages.columns}
         )
         with Draft(target) as draft:
-            write_parquet(stamped.select(*MESSAGE.names), draft)
+            write_parquet(stamped.select(*MESSAGE.names), draft, MESSAGE_FILE_OPTIONS)
             highest = [F.greatest(F.max(key), F.lit(end[key])).alias(key) for key in end]
             written = spark.read.schema(MESSAGE).parquet(draft.path)
             end_file.write_json(written.agg(*highest).first().asDict())

@@ -1,7 +1,8 @@
 """Deduplication across micro-batches, with nothing but ids and positions in the state store."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,9 @@ from ordersieve.streaming.job import StreamJob
 from ordersieve.streaming.progress import Queue
 from ordersieve.streaming.sinks import BatchHandler, cached, for_each_batch
 
+# The masks of up to 32 million messages take a few dozen megabytes. More are joined by a shuffle.
+MAX_BROADCAST_BLOCKS = 500_000
+
 
 class FirstArrivals:
     """Finds each event id's first message, once, in a query of its own.
@@ -23,7 +27,8 @@ class FirstArrivals:
     `dropDuplicates` would keep an arbitrary one of the copies within a micro-batch, and would send
     all of them to one task. An aggregate keeps the earliest position and combines copies before
     the shuffle. A winner is new if its position lies in the current batch of the queue, and its
-    `columns` are fetched from there.
+    `columns` are fetched from there. Winners are named by one bit per message, so that the bits can
+    travel to the queued rows, and these need be neither shuffled nor sorted.
     """
 
     def __init__(
@@ -47,25 +52,38 @@ class FirstArrivals:
         self._queue.push(orders.withColumns(self._contests | place), number)
 
     def writers(self, handle: BatchHandler) -> dict[str, DataStreamWriter]:
-        """The query that hands on the new winners, with a column per contest that says if won."""
+        """The query that hands on the new winners, with a column per contest that says if won.
+
+        Each pass over the winners reads the columns that it uses from the queue's files.
+        """
         position = F.struct("intake_batch", *ARRIVAL_ORDER, "intake_row")
         leads = [F.min(F.when(F.col(name), position)).alias(name) for name in self._contests]
         leaders = self._queue.stream().groupBy("event_id").agg(*leads).drop("event_id")
         return {self._queue.reader: for_each_batch(leaders, partial(self._fetch, handle), "update")}
 
     def _fetch(self, handle: BatchHandler, leaders: DataFrame, number: int) -> None:
-        def new_row(contest: str) -> Column:
-            lead = F.col(contest)
-            return F.when(lead["intake_batch"] == number, lead["intake_row"])
-
-        rows = leaders.select(*[new_row(name).alias(name) for name in self._contests])
-        winning = F.explode(F.array_distinct(F.array(*self._contests)))
-        wins = rows.withColumn("intake_row", winning).withColumns(
-            {name: F.col(name).eqNullSafe(F.col("intake_row")) for name in self._contests}
-        )
-        offered = self._queue.batch(number).drop(*self._contests)
-        with cached(wins):
-            # Spark saves the state while all of it is read, and learns the size for the join.
-            wins.count()
-            with cached(offered.join(wins, "intake_row")) as winners:
-                handle(winners, number)
+        block, bit = _block_and_bit(F.col("intake_row"))
+        won = {name: F.col(name).bitwiseAND(bit) != 0 for name in self._contests}
+        offered = self._queue.batch(number).drop(*self._contests).withColumn("block", block)
+        with cached(self._new_wins(leaders, number)) as wins:
+            # Spark saves the state while all of it is read.
+            is_small = wins.count() <= MAX_BROADCAST_BLOCKS
+            judged = offered.join(F.broadcast(wins) if is_small else wins, "block").withColumns(won)
+            handle(judged.where(reduce(or_, map(F.col, won))).drop("block"), number)
+
+    def _new_wins(self, leaders: DataFrame, number: int) -> DataFrame:
+        """Per `block` of the queue's batch and contest, a mask with the bits of the winning rows."""
+        leads = leaders.select(F.posexplode(F.array(*self._contests)).alias("contest", "lead"))
+        block, bit = _block_and_bit(F.col("lead.intake_row"))
+        masks = [
+            F.bit_or(F.when(F.col("contest") == index, bit).otherwise(0)).alias(name)
+            for index, name in enumerate(self._contests)
+        ]
+        new = leads.where(F.col("lead.intake_batch") == number)
+        return new.groupBy(block.alias("block")).agg(*masks)
+
+
+def _block_and_bit(row: Column) -> tuple[Column, Column]:
+    """The block of 64 consecutive rows that holds `row`, and the bit that stands for it there."""
+    place = (row % 64).cast("int")
+    return F.shiftright(row, 6), F.call_function("shiftleft", F.lit(1).cast("long"), place)
