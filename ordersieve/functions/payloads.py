@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from ordersieve.schema import pick
+
 _READ_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 _UNREADABLE = "_unreadable"
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -26,15 +28,25 @@ def decode_utf8(payload: Column) -> Column:
     return F.make_valid_utf8(payload.cast("string"))
 
 
-def object_fields(text: Column, schema: StructType) -> Column:
-    """A JSON object as one column per field of `schema`, for use in a `select`.
+def object_fields(text: Column, schema: StructType, fields: Sequence[str] | None = None) -> Column:
+    """A JSON object as one column per field of `schema`, or just `fields`, for use in a `select`.
 
     A value of the wrong type nulls its own field. Text that is not a complete object nulls all.
     A number in a text field keeps its spelling, so that `1e3` and `1000.0` stay different ids.
     """
+    wanted = schema if fields is None else pick(schema, fields)
+    # Quoting costs more than parsing, and hardly any text needs it.
+    exact = F.when(_has_stray_number(text, schema), _quote_numbers(text, wanted)).otherwise(text)
     # The optimizer would copy a plain projection into every predicate of a later filter, and
     # parse the text once for each. It does not look through a generator.
-    return F.inline(F.array(F.from_json(_quote_numbers(text, schema), schema, _READ_OPTIONS)))
+    return F.inline(F.array(F.from_json(exact, wanted, _READ_OPTIONS)))
+
+
+def _has_stray_number(text: Column, schema: StructType) -> Column:
+    """False if numbers stand only under keys that `schema` does not declare as text."""
+    names = [field.name for field in schema if field.dataType != StringType()]
+    under_other_key = "".join(f'(?<!"{re.escape(name)}":)' for name in names)
+    return text.rlike(rf':(?=\s*+[-\d])(?<=["\s]:){under_other_key}')
 
 
 def _quote_numbers(text: Column, schema: StructType) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordersieve.functions.payloads import decode_utf8, encode_object, object_fields
 from ordersieve.functions.times import parse_instant
-from ordersieve.schema import ENVELOPE_COLUMNS, ORDER_FIELDS, ORDER_PAYLOAD, pick
+from ordersieve.schema import ENVELOPE_COLUMNS, ORDER_FIELDS, ORDER_PAYLOAD
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def parse_orders(
     An unreadable payload gives a row of nulls. Asking for fewer fields makes parsing cheaper.
     """
     text = decode_utf8(F.col("payload"))
-    parsed = messages.select("*", object_fields(text, pick(ORDER_PAYLOAD, fields)))
+    parsed = messages.select("*", object_fields(text, ORDER_PAYLOAD, fields))
     if "event_timestamp" in fields:
         parsed = with_event_time(parsed)
     return parsed if keep_payload else parsed.drop("payload")

@@ -20,9 +20,16 @@ from ordersieve.sources.tables import write_parquet
 
 Start = Literal["earliest", "latest"]
 
+# A reader divides whole files among its tasks. If it wants only some of a large file's deliveries,
+# most of those tasks find nothing to do.
+MESSAGES_PER_FILE = 250_000
+
 # Tasks cannot share a Parquet row group. One of the usual size holds about a million messages,
 # which a single core would parse while the others wait for the micro-batch to end.
-MESSAGE_FILE_OPTIONS = {"parquet.block.row.count.limit": "10000"}
+MESSAGE_FILE_OPTIONS = {
+    "parquet.block.row.count.limit": "10000",
+    "maxRecordsPerFile": str(MESSAGES_PER_FILE),
+}
 
 _KAFKA_PARTITION_BITS = 16
 

@@ -5,6 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from ordersieve.functions import payloads
+from ordersieve.operators.wire import parse_orders
+from ordersieve.schema import ORDER_FIELDS
 from ordersieve.session import defaults
 from ordersieve.sources.topics import FileTopic
 from ordersieve.streaming import dedup
@@ -37,6 +40,17 @@ def test_several_tasks_share_a_published_file(spark, tmp_path):
     assert messages_per_task(spark, topic) == [LARGE_DELIVERY // 4] * 4
 
 
+def test_a_delivery_shares_its_files_with_few_others(spark, tmp_path):
+    deliveries = spark.range(600_000, numPartitions=1).selectExpr(
+        "id AS msg_offset", "id div 125000 AS batch_id", "now() AS arrived_at", "X'00' AS payload"
+    )
+    topic = FileTopic(str(tmp_path))
+    topic.publish(deliveries)
+    batch_ids = F.sort_array(F.collect_set("batch_id")).alias("ids")
+    files = topic.read(spark).groupBy("_metadata.file_path").agg(batch_ids).collect()
+    assert sorted(file.ids for file in files) == [[0, 1], [2, 3], [4]]
+
+
 @pytest.mark.parametrize("join", ["BroadcastHashJoin", "SortMergeJoin"])
 def test_winners_are_shuffled_only_if_too_many_to_broadcast(
     spark, tmp_path, monkeypatch, capsys, join
@@ -60,3 +74,17 @@ def test_winners_are_shuffled_only_if_too_many_to_broadcast(
     firsts = [(offset, True, True) for offset in range(0, 900, 3)]
     assert sorted(found) == [*firsts, (2001, False, True), (2002, True, False)]
     assert set(re.findall(r"\w+Join", capsys.readouterr().out)) == {join}
+
+
+@pytest.mark.parametrize("fields", [ORDER_FIELDS, ["event_id"]])
+def test_only_payloads_with_a_stray_number_are_rewritten(spark, monkeypatch, fields):
+    monkeypatch.setattr(payloads, "_quote_numbers", lambda *_: F.lit('{"event_id": "rewritten"}'))
+    # These payloads are made up for the test.
+    ordinary = [order("a"), order("a", shipping_city="Tëstford", quantity=-1)]
+    stray = [
+        b'{"event_id":1e3}',
+        b'{"quantity": 1, "event_id"\n:\t-0}',
+        rb'{"event_i\u0064": 1.50}',
+    ]
+    parsed = parse_orders(messages(spark, [*ordinary, *stray]), fields).orderBy("msg_offset")
+    assert rows_of(parsed, "event_id") == [("a",)] * 2 + [("rewritten",)] * 3
