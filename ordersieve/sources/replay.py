@@ -9,13 +9,9 @@ from pyspark.sql import functions as F
 from ordersieve.schema import MESSAGE
 from ordersieve.sources.dataset import use_all_cores
 from ordersieve.sources.files import Scratch
-from ordersieve.sources.topics import FileTopic
+from ordersieve.sources.topics import MESSAGE_FILE_OPTIONS, MESSAGES_PER_FILE, FileTopic
 from ordersieve.sources.workspace import shared_folder
 
-# In a recording that is in order, a delivery comes from just a few tasks. Cutting their output
-# into smaller files lets more cores take part in its micro-batch.
-MESSAGES_PER_FILE = 250_000
-
 
 class Replay:
     """A topic into which recorded messages are released delivery by delivery.
@@ -36,7 +32,9 @@ class Replay:
 
         step = F.col("batch_id").alias("step")
         writer = use_all_cores(messages, "msg_offset").select(*MESSAGE.names, step).write
-        writer.option("maxRecordsPerFile", messages_per_file)
+        # In a recording that is in order, a delivery comes from just a few tasks. Cutting their
+        # output into small files and row groups lets all cores take part in its micro-batch.
+        writer.options(**MESSAGE_FILE_OPTIONS).option("maxRecordsPerFile", messages_per_file)
         writer.partitionBy("step").parquet(self._waiting.path)
         folders = [name for name in self._waiting.names() if name.startswith("step=")]
         self._folders = deque(sorted(folders, key=lambda name: int(name.removeprefix("step="))))

@@ -29,7 +29,7 @@ from ordersieve.streaming.clean_sales import RunningReports
 from ordersieve.streaming.cutoffs import LATE_ORDER, CutoffJob, Delivery, Horizon, is_late
 from ordersieve.streaming.dedup import FirstArrivals
 from ordersieve.streaming.job import StreamJob
-from ordersieve.streaming.sinks import instant, side_by_side
+from ordersieve.streaming.sinks import cached, instant, side_by_side
 
 CLEAN_TABLE = "clean_table"
 QUARANTINE_TABLE = "quarantine_table"
@@ -58,9 +58,12 @@ class MinuteCounts:
             .unionByName(orders_per_window(new_orders))
             .groupBy(*WINDOW.names)
             .agg(F.sum("orders_count").alias("orders_count"))
+            # The counts are one row per minute, which is not worth more than one file.
+            .repartition(1)
         )
         keep_open = partial(self._open.replace, counts.where(~_is_over(horizon)), number)
-        side_by_side(self._job.spark, [partial(self._emit, counts, horizon, number), keep_open])
+        with cached(counts):
+            side_by_side(self._job.spark, [partial(self._emit, counts, horizon, number), keep_open])
 
     def close(self, horizon: Horizon) -> None:
         """Emit the last minutes of a stream that has ended."""

@@ -9,20 +9,22 @@ from ordersieve.functions import payloads
 from ordersieve.operators.wire import parse_orders
 from ordersieve.schema import ORDER_FIELDS
 from ordersieve.session import defaults
+from ordersieve.sources.replay import Replay
 from ordersieve.sources.topics import FileTopic
 from ordersieve.streaming import dedup
 from ordersieve.streaming.analytics import OrderAnalytics
+from ordersieve.streaming.cutoffs import Horizon
 from tests.builders import messages, order
 from tests.results import rows_of
 
 LARGE_DELIVERY = 40_000
 
 
-def large_delivery(spark):
-    """One delivery in one partition. Its payloads are made up, and hardly compress."""
-    return spark.range(LARGE_DELIVERY, numPartitions=1).select(
+def large_deliveries(spark, count):
+    """Deliveries of one partition each. Their payloads are made up, and hardly compress."""
+    return spark.range(count * LARGE_DELIVERY, numPartitions=count).select(
         F.col("id").alias("msg_offset"),
-        F.lit(0).cast("long").alias("batch_id"),
+        F.floor(F.col("id") / LARGE_DELIVERY).alias("batch_id"),
         F.timestamp_seconds("id").alias("arrived_at"),
         F.unhex(F.sha2(F.col("id").cast("string"), 512)).alias("payload"),
     )
@@ -36,10 +38,16 @@ def messages_per_task(spark, topic):
 
 def test_several_tasks_share_a_published_file(spark, tmp_path):
     topic = FileTopic(str(tmp_path))
-    topic.publish(large_delivery(spark))
+    topic.publish(large_deliveries(spark, 1))
     assert messages_per_task(spark, topic) == [LARGE_DELIVERY // 4] * 4
 
 
+def test_several_tasks_share_a_replayed_delivery(spark):
+    with Replay(large_deliveries(spark, spark.sparkContext.defaultParallelism)) as replay:
+        replay.release()
+        assert messages_per_task(spark, replay.topic) == [LARGE_DELIVERY // 4] * 4
+
+
 def test_a_delivery_shares_its_files_with_few_others(spark, tmp_path):
     deliveries = spark.range(600_000, numPartitions=1).selectExpr(
         "id AS msg_offset", "id div 125000 AS batch_id", "now() AS arrived_at", "X'00' AS payload"
@@ -88,3 +96,21 @@ def test_only_payloads_with_a_stray_number_are_rewritten(spark, monkeypatch, fie
     ]
     parsed = parse_orders(messages(spark, [*ordinary, *stray]), fields).orderBy("msg_offset")
     assert rows_of(parsed, "event_id") == [("a",)] * 2 + [("rewritten",)] * 3
+
+
+def test_open_and_closed_minutes_come_from_one_pass_over_the_orders(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(second):
+        reads.add(1)
+        return second
+
+    seconds = spark.range(90).select(counted.asNondeterministic()("id").alias("second"))
+    orders = seconds.select(F.timestamp_seconds("second").alias("event_time"))
+    minutes = OrderAnalytics(spark, str(tmp_path)).minutes
+    minutes.add(orders, Horizon(0, cutoff=60_000_000), 0)
+    assert reads.value == 90
+    assert rows_of(minutes.closed.read(), "orders_count") == [(60,)]
+    minutes.close(Horizon(0, cutoff=120_000_000))
+    assert sorted(rows_of(minutes.closed.read(), "orders_count")) == [(30,), (60,)]
