@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
@@ -176,11 +176,12 @@ class FileTopic:
         stamped = messages.withColumns(
             {column: value for column, value in envelope.items() if column not in messages.columns}
         )
+        new_end = Observation()
+        highest = [F.greatest(F.max(key), F.lit(end[key])).alias(key) for key in end]
+        observed = stamped.select(*MESSAGE.names).observe(new_end, *highest)
         with Draft(target) as draft:
-            write_parquet(stamped.select(*MESSAGE.names), draft, MESSAGE_FILE_OPTIONS)
-            highest = [F.greatest(F.max(key), F.lit(end[key])).alias(key) for key in end]
-            written = spark.read.schema(MESSAGE).parquet(draft.path)
-            end_file.write_json(written.agg(*highest).first().asDict())
+            write_parquet(observed, draft, MESSAGE_FILE_OPTIONS)
+            end_file.write_json(new_end.get)
 
     def _starting_point(
         self, spark: SparkSession, start: Start, checkpoint_dir: str

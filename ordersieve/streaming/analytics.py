@@ -38,6 +38,7 @@ ORDERS_PER_MINUTE = "orders_per_minute"
 TABLES = (CLEAN_TABLE, QUARANTINE_TABLE, LATE_TABLE)
 ALL_OUTPUTS = (*TABLES, ORDERS_PER_MINUTE, *(report.name for report in SALES_REPORTS))
 
+_INTAKE_TABLES = {QUARANTINE_TABLE, LATE_TABLE}
 _CLEAN_ORDER = struct_of(pick(RECEIVED_ORDER, ARRIVAL_ORDER), ORDER)
 _MINUTE_COUNT = struct_of(WINDOW, orders_count=LongType())
 _CLOSED_MINUTE = struct_of(_MINUTE_COUNT, closed_after_batch_id=LongType())
@@ -111,7 +112,9 @@ class OrderAnalytics(CutoffJob):
     def writers(self, messages: DataFrame) -> dict[str, DataStreamWriter]:
         if self._finished.exists():
             raise RuntimeError(f"the job in {self.output_dir} has closed its last minutes")
-        return super().writers(messages) | self._dedup.writers(self._deliver)
+        fed_by_winners = set(self.outputs) - _INTAKE_TABLES
+        dedup = self._dedup.writers(self._deliver, one_pass=fed_by_winners == {CLEAN_TABLE})
+        return super().writers(messages) | dedup
 
     def take_in(self, validated: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
         valid, rejected = split(validated)

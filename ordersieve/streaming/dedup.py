@@ -4,12 +4,13 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, LongType
 
 from ordersieve.schema import ARRIVAL_ORDER, RECEIVED_ORDER, pick, struct_of
+from ordersieve.session import defaults
 from ordersieve.streaming.job import StreamJob
 from ordersieve.streaming.progress import Queue
 from ordersieve.streaming.sinks import BatchHandler, cached, for_each_batch
@@ -17,6 +18,9 @@ from ordersieve.streaming.sinks import BatchHandler, cached, for_each_batch
 # The masks of up to 32 million messages take a few dozen megabytes. More are joined by a shuffle.
 MAX_BROADCAST_BLOCKS = 500_000
 
+# A broadcast that has to wait for the state store may take as long as a whole micro-batch.
+_NO_BROADCAST_TIMEOUT = {"spark.sql.broadcastTimeout": "-1"}
+
 
 class FirstArrivals:
     """Finds each event id's first message, once, in a query of its own.
@@ -35,13 +39,14 @@ class FirstArrivals:
         self, job: StreamJob, columns: Sequence[str], contests: Mapping[str, Column]
     ) -> None:
         self._contests = dict(contests)
-        schema = struct_of(
+        self._schema = struct_of(
             pick(RECEIVED_ORDER, dict.fromkeys(["event_id", *ARRIVAL_ORDER, *columns])),
             **dict.fromkeys(contests, BooleanType()),
             intake_batch=LongType(),
             intake_row=LongType(),
         )
-        self._queue = Queue(job, "valid_messages", schema, reader="dedup")
+        self._queue = Queue(job, "valid_messages", self._schema, reader="dedup")
+        self._small_batch: int | None = None
 
     def offer(self, orders: DataFrame, number: int) -> None:
         """Enter the orders of micro-batch `number` into the contests."""
@@ -49,27 +54,46 @@ class FirstArrivals:
             "intake_batch": F.lit(number).cast("long"),
             "intake_row": F.monotonically_increasing_id(),
         }
-        self._queue.push(orders.withColumns(self._contests | place), number)
+        entries = orders.withColumns(self._contests | place).select(*self._schema.names)
+        size = Observation()
+
+        def note_size() -> None:
+            is_small = size.get["messages"] <= 64 * MAX_BROADCAST_BLOCKS
+            self._small_batch = number if is_small else None
 
-    def writers(self, handle: BatchHandler) -> dict[str, DataStreamWriter]:
+        self._queue.push(entries.observe(size, F.count("*").alias("messages")), number, note_size)
+
+    def writers(self, handle: BatchHandler, one_pass: bool = False) -> dict[str, DataStreamWriter]:
         """The query that hands on the new winners, with a column per contest that says if won.
 
-        Each pass over the winners reads the columns that it uses from the queue's files.
+        Each pass over the winners reads the columns that it uses from the queue's files. With
+        `one_pass`, `handle` promises to read them exactly once, so their bits need not be cached.
         """
         position = F.struct("intake_batch", *ARRIVAL_ORDER, "intake_row")
         leads = [F.min(F.when(F.col(name), position)).alias(name) for name in self._contests]
         leaders = self._queue.stream().groupBy("event_id").agg(*leads).drop("event_id")
-        return {self._queue.reader: for_each_batch(leaders, partial(self._fetch, handle), "update")}
-
-    def _fetch(self, handle: BatchHandler, leaders: DataFrame, number: int) -> None:
+        fetch = partial(self._fetch, handle, one_pass)
+        return {self._queue.reader: for_each_batch(leaders, fetch, "update")}
+
+    def _fetch(self, handle: BatchHandler, one_pass: bool, leaders: DataFrame, number: int) -> None:
+        # Spark saves the state while all of the wins are read, by the broadcast or by the count.
+        wins = self._new_wins(leaders, number)
+        if one_pass and self._small_batch == number:
+            winners = self._winners(F.broadcast(wins), number)
+            with defaults(winners.sparkSession, _NO_BROADCAST_TIMEOUT):
+                handle(winners, number)
+        else:
+            with cached(wins):
+                is_small = wins.count() <= MAX_BROADCAST_BLOCKS
+                handle(self._winners(F.broadcast(wins) if is_small else wins, number), number)
+
+    def _winners(self, wins: DataFrame, number: int) -> DataFrame:
+        """The rows of the queue's batch whose bit is set in `wins` for any contest."""
         block, bit = _block_and_bit(F.col("intake_row"))
         won = {name: F.col(name).bitwiseAND(bit) != 0 for name in self._contests}
         offered = self._queue.batch(number).drop(*self._contests).withColumn("block", block)
-        with cached(self._new_wins(leaders, number)) as wins:
-            # Spark saves the state while all of it is read.
-            is_small = wins.count() <= MAX_BROADCAST_BLOCKS
-            judged = offered.join(F.broadcast(wins) if is_small else wins, "block").withColumns(won)
-            handle(judged.where(reduce(or_, map(F.col, won))).drop("block"), number)
+        judged = offered.join(wins, "block").withColumns(won)
+        return judged.where(reduce(or_, map(F.col, won))).drop("block")
 
     def _new_wins(self, leaders: DataFrame, number: int) -> DataFrame:
         """Per `block` of the queue's batch and contest, a mask with the bits of the winning rows."""

@@ -1,6 +1,6 @@
 """What a job carries from one micro-batch to the next, besides Spark's own state."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from threading import RLock
 from typing import Any
 
@@ -52,12 +52,17 @@ class Queue:
     def stream(self) -> DataFrame:
         return self._table.stream()
 
-    def push(self, rows: DataFrame, number: int) -> None:
-        """Call this in every micro-batch of the writer, also in an empty one."""
+    def push(self, rows: DataFrame, number: int, hold: Callable[[], None] | None = None) -> None:
+        """Call this in every micro-batch of the writer, also in an empty one.
+
+        `hold` is called once the rows are written and the reader is idle, just before they appear.
+        """
 
         def make_room() -> None:
             self._job.running.await_query(self.reader)
             self._table.forget_before(number)
+            if hold:
+                hold()
 
         self._table.append(rows, number, hold=make_room)
 
