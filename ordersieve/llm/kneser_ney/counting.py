@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordersieve.llm.batches import balanced_by_bytes, offsets_of, run_edges
-from ordersieve.llm.kneser_ney.hash_arrays import hash_columns, write_shard
+from ordersieve.llm.kneser_ney.hash_arrays import hash_columns, hash_order, radix_order, write_shard
 from ordersieve.llm.kneser_ney.ngrams import BATCH_BYTES, Layout, Tokens, pivot_row
 from ordersieve.llm.workers import publish_file
 from ordersieve.session import defaults
@@ -84,7 +84,9 @@ def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
 def _count_words(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tokens in _tokenize(batches):
         columns = np.stack([tokens.word_hashes.view(np.int64), np.bincount(tokens.codes)])
-        yield _pack(layout.home_of(tokens.word_hashes), columns, 0)
+        homes = layout.home_of(tokens.word_hashes)
+        order = radix_order(homes, tokens.word_hashes & 0xFFFFFFFF)
+        yield _pack(homes[order], columns.take(order, axis=1), 0)
 
 
 def _store_words(layout: Layout, shard: int, word_hashes: np.ndarray, counts: np.ndarray) -> None:
@@ -130,33 +132,46 @@ def _store(
 def _sum_equal(grams: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct n-grams in the order of their hashes, these hashes, and their summed values."""
     hashes = hash_columns(grams)
-    order = hashes.argsort()
-    firsts = run_edges(hashes[order])[:-1]
-    sums = np.stack([np.add.reduceat(row[order], firsts) for row in values])
-    return grams.take(order[firsts], axis=1), hashes[order[firsts]], sums
+    firsts, sums = _sum_runs(hashes, values, hash_order(hashes))
+    return grams.take(firsts, axis=1), hashes.take(firsts), sums
+
+
+def _sum_runs(
+    hashes: np.ndarray, values: np.ndarray, order: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of equal hashes in `order`, the place of its first and its summed values."""
+    starts = run_edges(hashes.take(order))[:-1]
+    sums = np.stack([np.add.reduceat(row.take(order), starts) for row in values])
+    return order.take(starts), sums
 
 
 def _send(
     layout: Layout, grams: np.ndarray, values: np.ndarray, first_statistic: int = 0
 ) -> pa.RecordBatch:
-    """Blocks that add `values` to the statistics of n-grams, from `first_statistic` on."""
-    grams, hashes, sums = _sum_equal(grams, values)
-    length = len(grams)
-    columns = np.zeros((length + layout.width(length), len(hashes)), np.int64)
-    columns[:length] = grams
+    """Blocks that add `values` to the statistics of n-grams, from `first_statistic` on.
+
+    One sort both lays out the blocks and brings equal n-grams together.
+    """
+    length, hashes = len(grams), hash_columns(grams)
+    shards, pivot = layout.shard_of(grams, hashes), pivot_row(length)
+    firsts, sums = _sum_runs(hashes, values, radix_order(shards, *grams[pivot:], *grams[:pivot]))
+    columns = np.zeros((length + layout.width(length), len(firsts)), np.int64)
+    columns[:length] = grams.take(firsts, axis=1)
     columns[length + first_statistic :][: len(sums)] = sums
-    return _pack(layout.shard_of(grams, hashes), columns, length)
+    return _pack(shards.take(firsts), columns, length)
 
 
 def _pack(shards: np.ndarray, columns: np.ndarray, length: int) -> pa.RecordBatch:
-    """One block per shard. The pivot word is sorted and kept as differences, and each byte of
-    each column is compressed on its own, as most of them are nearly always zero."""
+    """One block per shard, from columns in the order of shard and pivot word.
+
+    The pivot word is kept as differences, and each byte of each column is compressed on its own,
+    as most of them are nearly always zero.
+    """
     pivot = pivot_row(length)
-    order = np.argsort(shards << 32 | columns[pivot] & 0xFFFFFFFF)
-    edges = run_edges(shards[order])
+    edges = run_edges(shards)
     compressor, blocks = zstandard.ZstdCompressor(level=1), []
     for start, stop in pairwise(edges):
-        part = columns.take(order[start:stop], axis=1).view(np.uint64)
+        part = columns[:, start:stop].astype(np.uint64)
         part[pivot, 1:] = np.diff(part[pivot])
         narrow = part.astype(np.min_scalar_type(part.max()))
         planes = narrow.view(np.uint8).reshape(*part.shape, -1).transpose(0, 2, 1).copy()
@@ -164,7 +179,7 @@ def _pack(shards: np.ndarray, columns: np.ndarray, length: int) -> pa.RecordBatc
         for plane in planes.reshape(-1, stop - start):
             pieces += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
         blocks.append(b"".join(pieces) + stream.flush())
-    return pa.record_batch([shards[order[edges[:-1]]], np.diff(edges), blocks], _BLOCK)
+    return pa.record_batch([shards[edges[:-1]], np.diff(edges), blocks], _BLOCK)
 
 
 def _unpack(rows: pa.Table, length: int, width: int) -> np.ndarray:

@@ -27,6 +27,25 @@ def hash_columns(columns: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def radix_order(*keys: np.ndarray) -> np.ndarray:
+    """The stable order by non-negative integer `keys`, of which the first matters most.
+
+    NumPy sorts 16-bit numbers by counting, in linear time, and wider ones by comparing them.
+    """
+    digits = [
+        (key >> shift).astype(np.uint16)
+        for key in reversed(keys)
+        for shift in range(0, int(key.max(initial=1)).bit_length(), 16)
+    ]
+    return np.lexsort(digits)
+
+
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The order of ascending hashes. Their upper halves leave little for the second sort to do."""
+    nearly = radix_order(hashes >> 32)
+    return nearly.take(hashes.take(nearly).argsort(kind="stable"))
+
+
 def write_shard(table: str, shard: int, hashes: np.ndarray, values: np.ndarray) -> None:
     """Store ascending, distinct `hashes` with the columns `values`."""
     coded = pa.array(hash_columns(values)).dictionary_encode()
@@ -45,7 +64,7 @@ def look_up(table: str, shards: np.ndarray, hashes: np.ndarray, width: int) -> n
 
     The searches are sorted, so each shard is opened once and read from front to back.
     """
-    order = np.argsort(shards.astype(np.uint64) << 32 | hashes >> 32)
+    order = radix_order(shards, hashes >> 48)
     shards, hashes = shards[order], hashes[order]
     values = np.zeros((len(hashes), width), np.int64)
     for start, stop in pairwise(run_edges(shards)):

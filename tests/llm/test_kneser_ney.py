@@ -5,9 +5,11 @@ import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 
+from ordersieve.llm.kneser_ney import counting, hash_arrays
 from ordersieve.llm.kneser_ney.hash_arrays import hash_columns, look_up, write_shard
 from ordersieve.llm.kneser_ney.model import FALLBACK_DISCOUNTS, LanguageModel
 from ordersieve.llm.kneser_ney.ngrams import Layout
@@ -92,6 +94,45 @@ def test_a_model_of_nothing_knows_only_the_unknown_word(spark):
     assert [row[name] for name in ("n_tokens", "n_known", "log10_prob")] == [3, 0, 0]
 
 
+def test_null_empty_and_repeated_rows_all_count(spark):
+    # These rows are made up for the test.
+    rows = [(1, "de fi go"), (1, "de fi go"), (1, "go de"), (None, "fi"), (2, None), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    plain = PlainModel([text for _, text in rows], 3)
+    scored = LanguageModel.train(docs).score(docs).collect()
+    assert Counter((row["doc_id"], row["text"]) for row in scored) == Counter(rows)
+    for row in scored:
+        assert row["log10_prob"] == pytest.approx(plain.log10_prob(row["text"]), rel=1e-10)
+
+
+def test_one_order_both_sums_ngrams_and_lays_out_their_blocks():
+    ids = [*range(20), 2**16, 2**16 + 1, 2**32, 2**40 + 1]
+    grams = np.random.default_rng(5).choice(ids, (3, 30_000))
+    blocks = counting._send(Layout("", 3, 7), grams, np.ones((1, 30_000), np.int64))
+    sent = []
+    for place in range(len(blocks)):
+        entries = counting._unpack(pa.table(blocks.slice(place, 1)), 3, 4).T.tolist()
+        assert entries == sorted(entries, key=lambda entry: (entry[1], entry[2], entry[0]))
+        sent += [(tuple(gram), count) for *gram, count in entries]
+    assert sorted(sent) == sorted(Counter(map(tuple, grams.T.tolist())).items())
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+@pytest.mark.parametrize("highest", [0, 2**16 - 1, 2**16, 2**63 - 1])
+def test_radix_order_equals_sorting_by_comparison(size, highest):
+    random = np.random.default_rng(3)
+    first = random.choice([0, highest // 2, highest], size)
+    second = random.integers(0, highest, size, endpoint=True)
+    expected = sorted(range(size), key=lambda place: (first[place], second[place]))
+    assert hash_arrays.radix_order(first, second).tolist() == expected
+
+
+def test_hashes_that_share_their_upper_half_are_ordered_too():
+    hashes = hash_columns(np.arange(1000)[None])
+    hashes = np.concatenate([hashes, hashes ^ 1, hashes, hashes >> 32])
+    assert (hashes[hash_arrays.hash_order(hashes)] == np.sort(hashes)).all()
+
+
 def test_a_very_frequent_phrase_is_spread_over_all_shards():
     followers = np.arange(64_000)
     grams = np.stack([np.full_like(followers, 3), np.full_like(followers, 5), followers])
