@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from ordersieve.llm.batches import text_function
 from ordersieve.llm.columns import text_of, with_fields
 from ordersieve.llm.kneser_ney.counting import count_ngrams
-from ordersieve.llm.kneser_ney.ngrams import BATCH_BYTES, Layout, Tokens
+from ordersieve.llm.kneser_ney.ngrams import BATCH_BYTES, Layout, Tokens, small_slices
 from ordersieve.llm.workers import ship_package
 from ordersieve.sources.files import Location
 from ordersieve.sources.workspace import new_workspace
@@ -24,6 +25,9 @@ _TEXT_BYTES_PER_SHARD = 4 * 2**20
 _MANIFEST = "model.json"
 _SCORES = "n_tokens long, n_known long, log10_prob double, unigram_log10_prob double"
 
+# A lookup maps every shard and touches most of its pages, however few n-grams it asks for.
+_TOKENS_PER_LOOKUP = 2**20
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -93,10 +97,11 @@ class LanguageModel:
         tokens = Tokens(texts)
         ids, counts = self.layout.words(tokens.word_hashes)
         baseline = np.log10((counts + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
-        steps = tokens.ngrams(self.layout.order)
-        singles = self.layout.statistics(ids[None])
+        singles = self.layout.statistics(ids, np.arange(len(ids))[None])
         end = tokens.codes[-1]
-        modelled = [np.log10(self._probabilities(codes, ids, singles, end)) for codes in steps]
+        ngrams = tokens.ngrams(self.layout.order, _TOKENS_PER_LOOKUP)
+        steps = map(partial(_with_first_contexts, end), ngrams)
+        modelled = [np.log10(self._probabilities(grams, ids, singles, end)) for grams in steps]
 
         def per_text(per_token: np.ndarray) -> np.ndarray:
             return np.add.reduceat(per_token, tokens.offsets[:-1])
@@ -110,34 +115,56 @@ class LanguageModel:
         return pa.record_batch(scores).to_struct_array()
 
     def _probabilities(
-        self, codes: np.ndarray, ids: np.ndarray, singles: np.ndarray, end: int
+        self, grams: np.ndarray, ids: np.ndarray, singles: np.ndarray, end: int
     ) -> np.ndarray:
-        """The probability of the last word of each of consecutive n-grams, given the others.
+        """The probability of the last word of each of `grams` but the first two, given the others.
 
         A token's context is the shorter n-gram that ends at the token before, so one lookup serves
-        both. Two n-grams are put in front: the context at a text's start, and the first token's.
+        both. Single words are worked out once per distinct word.
         """
-        before_first = np.roll(codes[:, :1], 1)
-        grams = np.hstack([np.full_like(before_first, end), before_first, codes])
-        previous = np.where(grams[-1, 1:-1] == end, 0, np.arange(1, codes.shape[1] + 1))
-
-        probabilities = 1 / (self.n_words + 1)
-        context, of_token = np.array(self.empty_context)[:, None], 0
-        for length, discounts in enumerate(self.discounts, start=1):
-            total = context[0][of_token]
-            reserved = sum(d * n for d, n in zip(discounts, context[1:]))[of_token]
-            if length == 1:
-                statistics = singles.take(grams[-1], axis=1)
-            else:
-                statistics = self.layout.statistics(ids[grams[-length:]])
-            counts = statistics[0, 2:]
-            discounted = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
-            interpolated = (discounted + reserved * probabilities) / np.maximum(total, 1)
-            probabilities = np.where(total > 0, interpolated, probabilities)
-            context, of_token = statistics[1:], previous
+        first, *longer = self.discounts
+        totals, reserved = _weigh(np.array(self.empty_context)[:, None], first)
+        per_word = _interpolate(singles[0], totals, reserved, first, 1 / (self.n_words + 1))
+        probabilities, statistics = per_word.take(grams[-1, 2:]), singles
+        before = grams[-1, 1:-1]
+        for length, discounts in enumerate(longer, start=2):
+            totals, reserved = _weigh(statistics[1:], discounts)
+            del statistics  # These are the largest arrays, so never hold two lengths' at once.
+            statistics = self.layout.statistics(ids, grams[-length:])
+            for part in small_slices(len(before)):
+                context = before[part]
+                if length > 2:
+                    context = np.where(context == end, 0, np.arange(len(context)) + part.start + 1)
+                weights = totals.take(context), reserved.take(context)
+                probabilities[part] = _interpolate(
+                    statistics[0, 2:][part], *weights, discounts, probabilities[part]
+                )
         return probabilities
 
 
+def _with_first_contexts(end: int, codes: np.ndarray) -> np.ndarray:
+    """Consecutive n-grams after two more: the context at a text's start, and the first token's."""
+    before_first = np.roll(codes[:, :1], 1)
+    return np.hstack([np.full_like(before_first, end), before_first, codes])
+
+
+def _weigh(contexts: np.ndarray, discounts: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Each context's total count, and how much of it is reserved for the shorter context."""
+    return contexts[0].copy(), sum(d * n for d, n in zip(discounts, contexts[1:]))
+
+
+def _interpolate(
+    counts: np.ndarray,
+    total: np.ndarray,
+    reserved: np.ndarray,
+    discounts: Sequence[float],
+    shorter: np.ndarray | float,
+) -> np.ndarray:
+    """Discounted counts mixed with the `shorter` probabilities, which an unseen context keeps."""
+    discounted = counts - np.array([0, *discounts]).take(np.minimum(counts, 3))
+    return np.where(total > 0, (discounted + reserved * shorter) / np.maximum(total, 1), shorter)
+
+
 def _discounts(summary: Row) -> list[float]:
     """The closed-form estimates of Chen and Goodman, from how many n-grams occur 1 to 4 times."""
     n = {count: summary[f"n{count}"] for count in range(1, 5)}

@@ -22,6 +22,7 @@ UNKNOWN_WORD = -1
 STATISTICS = ("count", "total", "ones", "twos", "more")
 
 _TOKENS_PER_STEP = 2**19
+_TOKENS_PER_SLICE = 2**14
 
 
 class Tokens:
@@ -40,13 +41,13 @@ class Tokens:
         self.codes = coded.indices.to_numpy()
         self.offsets = words.offsets.to_numpy()
 
-    def ngrams(self, order: int) -> Iterator[np.ndarray]:
+    def ngrams(self, order: int, per_step: int = _TOKENS_PER_STEP) -> Iterator[np.ndarray]:
         """The n-gram that ends at each token, as places in `word_hashes`, in bounded steps."""
         rows = [self.codes]
         for _ in range(order - 1):
             rows.insert(0, np.roll(rows[0], 1))
             rows[0][self.offsets[:-1]] = self.codes[-1]
-        steps = len(self.codes) // _TOKENS_PER_STEP + 1
+        steps = len(self.codes) // per_step + 1
         return map(np.stack, zip(*[np.array_split(row, steps) for row in rows]))
 
 
@@ -85,10 +86,20 @@ class Layout:
         ids, counts = look_up(self.table(0), self.home_of(word_hashes), word_hashes, 2)
         return np.where(counts > 0, ids, UNKNOWN_WORD), counts
 
-    def statistics(self, grams: np.ndarray) -> np.ndarray:
-        """The `STATISTICS` of n-grams, one row each; zeros for those never seen."""
-        hashes, length = hash_columns(grams), len(grams)
-        return look_up(self.table(length), self.shard_of(grams, hashes), hashes, self.width(length))
+    def statistics(self, ids: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The `STATISTICS` of the n-grams `ids[codes]`, one row each; zeros for unseen ones."""
+        length, size = codes.shape
+        hashes, shards = np.empty(size, np.uint64), np.empty(size, np.min_scalar_type(self.shards))
+        for part in small_slices(size):
+            grams = ids.take(codes[:, part])
+            hashes[part] = hash_columns(grams)
+            shards[part] = self.shard_of(grams, hashes[part])
+        return look_up(self.table(length), shards, hashes, self.width(length))
+
+
+def small_slices(size: int) -> Iterator[slice]:
+    """Slices that cover `size` tokens, so short that their arithmetic stays in the CPU's cache."""
+    return (slice(start, start + _TOKENS_PER_SLICE) for start in range(0, size, _TOKENS_PER_SLICE))
 
 
 def pivot_row(length: int) -> int:

@@ -1,6 +1,7 @@
 """What Python workers need in order to run the operators: the code, and access to shared files."""
 
 import io
+import mmap
 import uuid
 import zipfile
 from functools import cache
@@ -55,13 +56,14 @@ def map_file(uri: str) -> pa.Buffer:
     """A shared file that never changes, mapped into memory; a machine's workers share its pages.
 
     A mounted file is mapped where it lies. Any other is first fetched, once per executor, into
-    the folder in which Spark keeps the files that it distributes.
+    the folder in which Spark keeps the files that it distributes. It must not be empty.
     """
     store, path = fs.FileSystem.from_uri(uri)
     if not isinstance(store, fs.LocalFileSystem):
         path = fetch_once(store, path, Path(SparkFiles.getRootDirectory()))
-    with pa.memory_map(path) as mapped:
-        return mapped.read_buffer()
+    # PyArrow's own mapping asks the system for every page of the file, each time it is opened.
+    with open(path, "rb", buffering=0) as file:
+        return pa.py_buffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
 
 
 def fetch_once(store: fs.FileSystem, path: str, folder: Path) -> str:

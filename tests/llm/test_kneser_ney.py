@@ -105,6 +105,18 @@ def test_null_empty_and_repeated_rows_all_count(spark):
         assert row["log10_prob"] == pytest.approx(plain.log10_prob(row["text"]), rel=1e-10)
 
 
+def test_a_batch_maps_each_shard_once_and_a_longer_text_is_scored_in_steps(spark, monkeypatch):
+    model, plain = LanguageModel.train(docs_of(spark, TRAINING)), PlainModel(TRAINING, 3)
+    opened, map_file = [], hash_arrays.map_file
+    monkeypatch.setattr(hash_arrays, "map_file", lambda uri: opened.append(uri) or map_file(uri))
+    for repeats, mappings in (300_000, 1), (400_001, 2):
+        opened.clear()
+        texts = ["", "de fi go " * repeats, "never seen de fi"]
+        scores = model._score(pa.array(texts)).field("log10_prob").to_pylist()
+        assert scores == pytest.approx(list(map(plain.log10_prob, texts)), rel=1e-10)
+        assert max(Counter(opened).values()) == mappings
+
+
 def test_one_order_both_sums_ngrams_and_lays_out_their_blocks():
     ids = [*range(20), 2**16, 2**16 + 1, 2**32, 2**40 + 1]
     grams = np.random.default_rng(5).choice(ids, (3, 30_000))
@@ -150,6 +162,44 @@ def test_hash_arrays_return_what_was_stored(tmp_path, distinct_rows):
     assert not look_up(str(tmp_path), shards, absent, 2).any()
 
 
+@pytest.mark.parametrize("size", [1, 2, 33, 50_000])
+@pytest.mark.parametrize("kept_bits", [2**64 - 1, 2**63 + 2**20 - 1, 15 << 60, 0])
+def test_interpolation_search_equals_binary_search_however_entries_are_spread(size, kept_bits):
+    hashes = hash_columns(np.arange(2 * size)[None])
+    entries = np.sort(hashes[:size] & np.uint64(kept_bits))
+    extremes = np.array([0, 2**64 - 1], np.uint64)
+    wanted = np.concatenate([hashes, entries, entries + 1, entries - 1, extremes])
+    assert (hash_arrays.interpolation_search(entries, wanted) == entries.searchsorted(wanted)).all()
+
+
+def test_hardly_any_hash_needs_a_search_of_the_whole_shard():
+    searched = []
+
+    class Watched(np.ndarray):
+        def searchsorted(self, wanted):
+            searched.extend(wanted)
+            return super().searchsorted(wanted)
+
+    hashes = hash_columns(np.arange(1_000_000)[None])
+    hash_arrays.interpolation_search(np.sort(hashes[::2]).view(Watched), hashes)
+    assert len(searched) < len(hashes) / 100
+
+
+def test_lookups_over_several_shards_keep_their_order_with_repeats_and_misses(tmp_path):
+    hashes = hash_columns(np.arange(900)[None])
+    values = np.stack([np.arange(900) % 7 + 1, np.arange(900) % 2])
+    expected = np.zeros_like(values)
+    for shard, stop in enumerate([600, 2, 0]):
+        kept = np.arange(shard, stop, 3)
+        kept = kept[hashes[kept].argsort()]
+        write_shard(str(tmp_path), shard, hashes[kept], values[:, kept])
+        expected[:, kept] = values[:, kept]
+    for size in 0, 1, 5000:
+        asked = np.random.default_rng(1).integers(0, 900, size)
+        found = look_up(str(tmp_path), asked % 3, hashes[asked], 2)
+        assert found.tolist() == expected[:, asked].tolist()
+
+
 def test_a_file_of_a_remote_store_is_fetched_once(tmp_path):
     store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     for content in b"first", b"second":
