@@ -49,12 +49,13 @@ class FirstArrivals:
         self._small_batch: int | None = None
 
     def offer(self, orders: DataFrame, number: int) -> None:
-        """Enter the orders of micro-batch `number` into the contests."""
+        """Enter the orders of micro-batch `number` into the contests. Only entrants are queued."""
         place = {
             "intake_batch": F.lit(number).cast("long"),
             "intake_row": F.monotonically_increasing_id(),
         }
-        entries = orders.withColumns(self._contests | place).select(*self._schema.names)
+        entrants = orders.withColumns(self._contests).where(reduce(or_, map(F.col, self._contests)))
+        entries = entrants.withColumns(place).select(*self._schema.names)
         size = Observation()
 
         def note_size() -> None:

@@ -9,7 +9,7 @@ from ordersieve.sources.files import Location
 from ordersieve.sources.tables import empty_frame
 from ordersieve.sources.topics import FileTopic
 from ordersieve.streaming import dedup
-from ordersieve.streaming.analytics import TABLES, OrderAnalytics
+from ordersieve.streaming.analytics import ALL_OUTPUTS, TABLES, OrderAnalytics
 from tests.builders import messages, order
 from tests.results import assert_same_rows
 
@@ -76,6 +76,17 @@ def test_winners_of_the_clean_table_are_cached_only_in_large_batches(
     assert ("InMemoryTableScan" in plans[0]) == ("SortMergeJoin" in plans[0]) == too_large
 
 
+@pytest.mark.parametrize(("outputs", "queued"), [(TABLES, 12), (ALL_OUTPUTS, 18)])
+def test_late_messages_reach_deduplication_only_if_a_report_counts_them(
+    spark, tmp_path, outputs, queued
+):
+    job = OrderAnalytics(spark, str(tmp_path / "job"), outputs=outputs, deliveries_per_batch=3)
+    job.run(odd_topic(spark, tmp_path))
+    assert sum(batch.numInputRows for batch in job.running.queries[-1].recentProgress) == queued
+    assert_same_rows(job.clean.read().select("msg_offset", "event_id"), FIRST_ON_TIME)
+    assert (job.late.read().count(), job.quarantine.read().count()) == (6, 10)
+
+
 def test_a_restarted_job_delivers_the_batch_that_an_earlier_one_queued(spark, tmp_path):
     class Failing(OrderAnalytics):
         def _deliver(self, winners, number):
