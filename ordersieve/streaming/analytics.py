Take a delivery in one pass in stream_clean_orders_table

Symptom: Streaming 800,000 messages in seven deliveries took 58 stages and 14 cache scans.
Evidence: Each micro-batch was parsed into a cache, scanned and shuffled to find its cut-offs, and scanned again to be queued. The cut-off of a sole delivery is known before it is read.
Fix: While deliveries come one at a time and no quarantine or late table is kept, parse them straight into the queue and note the next cut-off during that write. If a micro-batch turns out to hold several, the unpublished write is discarded and the job goes back to the cache.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1273 -> 918 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 1.78 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3560 -> 3016 s, shuffle 0.90 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 19.04 -> 10.54 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1364 -> 1057 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 1.78 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Callable, Collection, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Self
@@ -26,7 +27,14 @@ from ordersieve.schema import (
 from ordersieve.sources.files import Location
 from ordersieve.sources.tables import VersionedTable
 from ordersieve.streaming.clean_sales import RunningReports
-from ordersieve.streaming.cutoffs import LATE_ORDER, CutoffJob, Delivery, Horizon, is_late
+from ordersieve.streaming.cutoffs import (
+    LATE_ORDER,
+    CutoffJob,
+    Delivery,
+    Horizon,
+    SeveralDeliveriesError,
+    is_late,
+)
 from ordersieve.streaming.dedup import FirstArrivals
 from ordersieve.streaming.job import StreamJob
 from ordersieve.streaming.sinks import cached, instant, side_by_side
@@ -116,6 +124,16 @@ class OrderAnalytics(CutoffJob):
         dedup = self._dedup.writers(self._deliver, one_pass=fed_by_winners == {CLEAN_TABLE})
         return super().writers(messages) | dedup
 
+    def receive(self, messages: DataFrame, number: int) -> None:
+        # Without a quarantine or late table, a sole delivery is parsed straight into the queue.
+        # A wrong guess costs one pass, and the job does not guess again.
+        if self.expects_one_delivery and _INTAKE_TABLES.isdisjoint(self.outputs):
+            validated, confirm = self.as_one_delivery(messages, number)
+            with suppress(SeveralDeliveriesError):
+                self._dedup.offer(split(validated).valid, number, confirm)
+                return
+        super().receive(messages, number)
+
     def take_in(self, validated: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
         valid, rejected = split(validated)
         writes = {

@@ -7,13 +7,13 @@ As a column, the cut-off lets a job keep late messages, and it only depends on t
 """
 
 from abc import abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import timedelta
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
@@ -24,7 +24,7 @@ from ordersieve.operators.wire import parse_orders
 from ordersieve.schema import RECEIVED_ORDER, struct_of
 from ordersieve.streaming.deliveries import DeliveryJob
 from ordersieve.streaming.progress import Bookmark, instant_of_delivery
-from ordersieve.streaming.sinks import cached
+from ordersieve.streaming.sinks import cached, instant
 
 LATE_ORDER = struct_of(RECEIVED_ORDER, cutoff_time=TimestampType())
 
@@ -48,6 +48,10 @@ class Horizon(NamedTuple):
         return Horizon(batch_id, self.next_cutoff, max(known, default=None))
 
 
+class SeveralDeliveriesError(Exception):
+    """A micro-batch that was taken for one delivery holds more."""
+
+
 def is_late() -> Column:
     """Whether a message is at or before its `cutoff_time`; never null."""
     return F.coalesce(F.col("event_time") <= F.col("cutoff_time"), F.lit(False))
@@ -68,6 +72,7 @@ class CutoffJob(DeliveryJob):
     allowance: timedelta = LATENESS_ALLOWANCE
     max_lead: timedelta | None = None
     close_when_idle: bool = False
+    _most_deliveries: int = field(default=0, init=False, repr=False)
 
     @abstractmethod
     def take_in(self, validated: DataFrame, deliveries: Sequence[Delivery], number: int) -> None:
@@ -79,22 +84,55 @@ class CutoffJob(DeliveryJob):
 
     def receive(self, messages: DataFrame, number: int) -> None:
         with cached(with_verdict(parse_orders(messages), self.rules)) as validated:
-            deliveries = self._advance(validated, number)
+            proposals = validated.groupBy("batch_id").agg(self._proposal()).collect()
+            deliveries = self._advance(proposals, number)
             cutoff_time = instant_of_delivery(dict(deliveries))
             self.take_in(validated.withColumn("cutoff_time", cutoff_time), deliveries, number)
 
+    @property
+    def expects_one_delivery(self) -> bool:
+        """Whether every micro-batch so far was one delivery, as on Kafka or while keeping up."""
+        return self._most_deliveries == 1
+
+    def as_one_delivery(
+        self, messages: DataFrame, number: int
+    ) -> tuple[DataFrame, Callable[[], None]]:
+        """The orders that `take_in` would get, for a single pass, and a function to call after it.
+
+        The next delivery's cut-off is known beforehand, so nothing is cached or read ahead. The
+        function moves the cut-off by what the pass has seen. If it raises `SeveralDeliveriesError`
+        instead, the result of the pass must be discarded.
+        """
+        seen = Observation()
+        validated = with_verdict(parse_orders(messages), self.rules).observe(
+            seen,
+            F.min("batch_id").alias("first"),
+            F.max("batch_id").alias("last"),
+            self._proposal().alias("proposal"),
+        )
+
+        def confirm() -> None:
+            first, last, proposal = seen.get.values()
+            if first != last:
+                raise SeveralDeliveriesError
+            self._advance([] if last is None else [(last, proposal)], number)
+
+        cutoff_time = instant(self.horizon(after=number - 1).cutoff)
+        return validated.withColumn("cutoff_time", cutoff_time), confirm
+
     @cached_property
     def _horizons(self) -> Bookmark:
         return Bookmark(self, "cutoffs", Horizon())
 
-    def _advance(self, validated: DataFrame, number: int) -> list[Delivery]:
-        """The deliveries of micro-batch `number`, in order. Only one row each is fetched."""
+    def _proposal(self) -> Column:
+        """The cut-off that a delivery's orders call for, as an aggregate."""
         trusted = ~F.col("is_bad_record")
         if self.max_lead is not None:
             trusted &= micros_between("arrived_at", "event_time") <= micros(self.max_lead)
-        highest = F.max(F.when(trusted, F.unix_micros("event_time")))
-        proposals = validated.groupBy("batch_id").agg(highest - micros(self.allowance)).collect()
+        return F.max(F.when(trusted, F.unix_micros("event_time"))) - micros(self.allowance)
 
+    def _advance(self, proposals: Iterable[tuple[int, int | None]], number: int) -> list[Delivery]:
+        """The deliveries of micro-batch `number` in order, from each one's id and proposal."""
         horizon, deliveries = self.horizon(after=number - 1), []
         for batch_id, proposal in sorted(proposals):
             deliveries.append(Delivery(batch_id, horizon.cutoff))
@@ -102,4 +140,5 @@ class CutoffJob(DeliveryJob):
         if self.close_when_idle and self.has_caught_up(number):
             horizon = horizon.after(horizon.batch_id)
         self._horizons.save(number, horizon)
+        self._most_deliveries = max(self._most_deliveries, len(deliveries))
         return deliveries

@@ -1,6 +1,6 @@
 """Deduplication across micro-batches, with nothing but ids and positions in the state store."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from operator import or_
 
@@ -48,8 +48,11 @@ class FirstArrivals:
         self._queue = Queue(job, "valid_messages", self._schema, reader="dedup")
         self._small_batch: int | None = None
 
-    def offer(self, orders: DataFrame, number: int) -> None:
-        """Enter the orders of micro-batch `number` into the contests. Only entrants are queued."""
+    def offer(self, orders: DataFrame, number: int, hold: Callable[[], None] | None = None) -> None:
+        """Enter the orders of micro-batch `number` into the contests. Only entrants are queued.
+
+        `hold` is called once they are written. They compete when it returns, and not if it raises.
+        """
         place = {
             "intake_batch": F.lit(number).cast("long"),
             "intake_row": F.monotonically_increasing_id(),
@@ -58,11 +61,13 @@ class FirstArrivals:
         entries = entrants.withColumns(place).select(*self._schema.names)
         size = Observation()
 
-        def note_size() -> None:
+        def written() -> None:
+            if hold:
+                hold()
             is_small = size.get["messages"] <= 64 * MAX_BROADCAST_BLOCKS
             self._small_batch = number if is_small else None
 
-        self._queue.push(entries.observe(size, F.count("*").alias("messages")), number, note_size)
+        self._queue.push(entries.observe(size, F.count("*").alias("messages")), number, written)
 
     def writers(self, handle: BatchHandler, one_pass: bool = False) -> dict[str, DataStreamWriter]:
         """The query that hands on the new winners, with a column per contest that says if won.

@@ -3,13 +3,14 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordersieve.functions.rules import order_rules
 from ordersieve.schema import MESSAGE
 from ordersieve.session import defaults
 from ordersieve.sources.files import Location
 from ordersieve.sources.tables import empty_frame
 from ordersieve.sources.topics import FileTopic
-from ordersieve.streaming import dedup
-from ordersieve.streaming.analytics import ALL_OUTPUTS, TABLES, OrderAnalytics
+from ordersieve.streaming import cutoffs, dedup
+from ordersieve.streaming.analytics import ALL_OUTPUTS, CLEAN_TABLE, TABLES, OrderAnalytics
 from tests.builders import messages, order
 from tests.results import assert_same_rows
 
@@ -97,3 +98,44 @@ def test_a_restarted_job_delivers_the_batch_that_an_earlier_one_queued(spark, tm
         Failing(spark, str(tmp_path / "job"), **settings).run(topic)
     job = OrderAnalytics(spark, str(tmp_path / "job"), **settings).run(topic)
     assert_same_rows(job.clean.read().select("msg_offset", "event_id"), FIRST_ON_TIME)
+
+
+@pytest.fixture
+def cached_batches(monkeypatch):
+    batches, cached = [], cutoffs.cached
+    monkeypatch.setattr(cutoffs, "cached", lambda rows: batches.append(rows) or cached(rows))
+    return batches
+
+
+def test_sole_deliveries_reach_the_clean_table_without_a_cache(spark, tmp_path, cached_batches):
+    recorded = messages(spark, *ODD_DELIVERIES)
+    job = OrderAnalytics(spark, str(tmp_path), outputs=[CLEAN_TABLE])
+    job.replay(recorded.union(recorded))
+    assert_same_rows(job.clean.read().select("msg_offset", "event_id"), FIRST_ON_TIME)
+    assert len(cached_batches) == 1
+
+
+def test_deliveries_that_suddenly_come_together_keep_their_own_cut_offs(
+    spark, tmp_path, cached_batches
+):
+    topic, recorded = FileTopic(str(tmp_path / "topic")), messages(spark, *ODD_DELIVERIES)
+    topic.publish(recorded.where("batch_id = 0"))
+    job = OrderAnalytics(spark, str(tmp_path / "job"), outputs=[CLEAN_TABLE])
+    with job.start(topic) as running:
+        running.catch_up()
+        horizons = [job.horizon()]
+        for batch_ids in [], [1, 2, 3], [4]:
+            topic.publish(recorded.where(recorded.batch_id.isin(batch_ids)))
+            running.catch_up()
+            horizons.append(job.horizon())
+    assert horizons[0] == horizons[1]
+    assert [horizon.batch_id for horizon in horizons] == [0, 0, 3, 4]
+    assert_same_rows(job.clean.read().select("msg_offset", "event_id"), FIRST_ON_TIME)
+    assert len(cached_batches) == 3
+
+
+def test_deliveries_are_counted_even_if_the_rules_pass_nothing(spark, tmp_path):
+    job = OrderAnalytics(spark, str(tmp_path), outputs=[CLEAN_TABLE], rules=order_rules([]))
+    job.replay(messages(spark, *ODD_DELIVERIES[:2]))
+    assert job.clean.read().isEmpty()
+    assert job.horizon() == (1, None, None)
